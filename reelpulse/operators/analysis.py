@@ -166,8 +166,15 @@ def _lagged_pairs(lead: DataFrame, follower: DataFrame, keys: list[str], lead_co
 
 
 def _correlation(x: str, y: str) -> Column:
-    n = F.count(F.lit(1))
-    return F.when(n >= 3, F.corr(F.col(x).cast("double"), F.col(y).cast("double")))
+    """Pearson correlation; null below three pairs or when either side has zero variance.
+
+    Built from population covariance and variances so that a constant side
+    yields null instead of a division by zero.
+    """
+    xd, yd = F.col(x).cast("double"), F.col(y).cast("double")
+    vx, vy = F.var_pop(xd), F.var_pop(yd)
+    ok = (F.count(F.lit(1)) >= 3) & (vx > 0) & (vy > 0)
+    return F.when(ok, F.try_divide(F.covar_pop(xd, yd), F.sqrt(vx * vy)))
 
 
 def comment_view_lead_lag(fact: DataFrame) -> DataFrame:
