@@ -41,7 +41,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     a shared folder itself.
     """
     sc = spark.sparkContext
-    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
         if not sc.master.startswith("local"):
             raise RuntimeError(
@@ -50,7 +50,7 @@ def checkpoint_root(spark: SparkSession) -> str:
         root = tempfile.mkdtemp(prefix="reelpulse-checkpoints-")
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
-    return sc.getCheckpointDir() or root
+    return root
 
 
 def workspace(spark: SparkSession, job: str, key: str | None = None) -> str:
