@@ -673,3 +673,29 @@ SELECT ids.label_id, s.label_name, coalesce(c.n_pairings, 0) AS n_pairings, coal
 FROM ids LEFT JOIN studio_labels s ON s.label_id = ids.label_id
 LEFT JOIN c ON c.label_id IS NOT DISTINCT FROM ids.label_id LEFT JOIN v ON v.label_id IS NOT DISTINCT FROM ids.label_id
 """
+
+
+# Models without a fixed output: clusters and forecasts.
+
+
+def franchise_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairings grouped into components connected through shared videos."""
+    from reelpulse.operators import clusters
+
+    return clusters.franchise_clusters(_t(spark, tables_dir, "pairing_registry"))
+
+
+def next_day_views_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each pairing's total views forecast for the day after its last snapshot."""
+    from reelpulse.operators import forecast
+
+    daily = engagement.pairing_day_totals(_fact(spark, tables_dir), ["total_views"])
+    return forecast.next_day_forecast(daily)
+
+
+def engagement_profile_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairings clustered by the shape of their view and comment growth."""
+    from reelpulse.operators import clusters
+
+    daily = engagement.pairing_day_totals(_fact(spark, tables_dir))
+    return clusters.profile_clusters(clusters.growth_profiles(daily))
