@@ -131,17 +131,24 @@ def keyword_trend(search: DataFrame, days: int = 7) -> DataFrame:
     )
 
 
+def _quoted(name: str):
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def unpivot_interest_frame(wide: DataFrame, ids: Sequence[str], keywords: Sequence[str]) -> DataFrame:
     """Wide series frame (one score column per keyword) -> long (ids..., keyword, score).
 
     Only requested keywords that are columns of the frame are taken; a
     requested keyword the service did not return is simply absent. Null
-    scores are kept so that the last-point rule can see them.
+    scores are kept so that the last-point rule can see them. Keyword
+    columns are referenced quoted, so any text (dots, spaces, Thai) works.
     """
     present = [k for k in dict.fromkeys(keywords) if k in wide.columns and k not in ids]
     if not present:
-        return wide.select(*ids, F.lit(None).cast("string").alias("keyword"), F.lit(None).cast("double").alias("score")).where(F.lit(False))
-    return wide.unpivot(list(ids), present, "keyword", "score")
+        empty = wide.select(*ids, F.lit(None).cast("string").alias("keyword"), F.lit(None).cast("double").alias("score"))
+        return empty.where(F.lit(False))
+    values = [_quoted(k).cast("double").alias(k) for k in present]
+    return wide.unpivot([_quoted(i) for i in ids], values, "keyword", "score")
 
 
 def coverage(pairings: DataFrame, search: DataFrame) -> DataFrame:

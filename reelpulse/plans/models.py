@@ -159,7 +159,7 @@ WITH last_point AS (
   FROM interest_points),
 owners AS ({KEYWORD_OWNERS_SQL})
 SELECT p.snapshot_date, o.pairing_id, o.label_id, o.genre, p.keyword, 'TH' AS country,
-       CAST(trunc(p.score) AS BIGINT) AS interest_score, p.fetched_at AS ingested_at
+       CASE WHEN NOT (CAST(p.score AS VARCHAR) ILIKE '%nan%') THEN CAST(trunc(p.score) AS BIGINT) END AS interest_score, p.fetched_at AS ingested_at
 FROM last_point p JOIN owners o ON p.keyword = o.keyword
-WHERE p.rn = 1 AND p.score IS NOT NULL AND NOT isnan(p.score)
+WHERE p.rn = 1 AND p.score IS NOT NULL AND NOT (CAST(p.score AS VARCHAR) ILIKE '%nan%')
 """

@@ -609,10 +609,10 @@ INTEREST_SERIES_QUALITY_SQL = """
 WITH last AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY run_id, keyword ORDER BY point_ts DESC) AS rn
                              FROM interest_points) WHERE rn = 1)
 SELECT l.run_id, d.snapshot_date, count(*) AS n_series,
-       count(*) FILTER (WHERE score IS NOT NULL AND NOT isnan(score)) AS n_scored,
+       count(*) FILTER (WHERE score IS NOT NULL AND NOT (CAST(score AS VARCHAR) ILIKE '%nan%')) AS n_scored,
        count(*) FILTER (WHERE score IS NULL) AS n_null_last,
-       count(*) FILTER (WHERE isnan(score)) AS n_nan_last,
-       count(*) FILTER (WHERE score IS NOT NULL AND NOT isnan(score) AND trunc(score) = 0) AS n_zero
+       count(*) FILTER (WHERE CAST(score AS VARCHAR) ILIKE '%nan%') AS n_nan_last,
+       count(*) FILTER (WHERE score IS NOT NULL AND NOT (CAST(score AS VARCHAR) ILIKE '%nan%') AND trunc(score) = 0) AS n_zero
 FROM last l JOIN (SELECT run_id, min(snapshot_date) AS snapshot_date FROM interest_points GROUP BY 1) d USING (run_id)
 GROUP BY 1, 2
 """
