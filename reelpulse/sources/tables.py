@@ -24,6 +24,27 @@ def read_parquet(spark: SparkSession, paths: str | list[str], schema: StructType
     return spark.read.schema(schema).parquet(*paths).select(*schema.fieldNames())
 
 
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer splits than the session has cores.
+
+    A table stored as one file with one row group is read by a single task,
+    which then also runs every map-side step (JSON parsing, partial
+    aggregation, sorting) alone. Such an input is small by construction, so
+    a round-robin repartition to the default parallelism is cheap; a large
+    table yields at least one split per core and is left untouched.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism)
+    return df
+
+
+# Fact tables whose rows carry heavy map-side work (JSON bodies, wide sorts);
+# dimensions and light tables are read as they are.
+SPREAD_TABLES = frozenset({"engagement_bronze", "video_responses"})
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Scan a stored table of ``tables_dir`` by name."""
-    return read_parquet(spark, table_path(tables_dir, name), schemas.TABLES[name])
+    df = read_parquet(spark, table_path(tables_dir, name), schemas.TABLES[name])
+    return spread_small_scan(df) if name in SPREAD_TABLES else df
