@@ -126,7 +126,7 @@ def gap_filled_totals(fact: DataFrame) -> DataFrame:
 
 def weekly_rollup(fact: DataFrame) -> DataFrame:
     """Per pairing and Monday-started week: totals of the week's last day and change since the previous week."""
-    daily = pairing_day_totals(fact).withColumn("week_start", F.to_date(F.date_trunc("week", "snapshot_date")))
+    daily = pairing_day_totals(fact).withColumn("week_start", F.trunc("snapshot_date", "week"))
     last_day = latest_row(daily, ["pairing_id", "week_start"], ["snapshot_date"], ["total_views", "total_comments"])
     w = Window.partitionBy("pairing_id").orderBy("week_start")
     return last_day.select(

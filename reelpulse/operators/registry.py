@@ -8,7 +8,7 @@ which pairing owns each search keyword.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelpulse.functions.text import clean_artist, pairing_keyword
@@ -17,30 +17,19 @@ from reelpulse.functions.text import clean_artist, pairing_keyword
 MAX_IDS_PER_REQUEST = 50
 
 
-def _fail_on(df: DataFrame, bad, message: str) -> DataFrame:
-    """Filter that raises ``message`` when a row satisfies ``bad``.
-
-    A filter cannot be pruned away by the optimizer, so the check runs
-    whenever the result is computed.
-    """
-    return df.where(F.when(bad, F.raise_error(F.lit(message))).otherwise(F.lit(True)))
-
-
 def require_unique_key(df: DataFrame, key: str, what: str) -> DataFrame:
     """Pass ``df`` through, failing the job if ``key`` is null or repeated.
 
-    Counting per key is a window over the dimension table itself (one
-    shuffle by key), so no row is collected to the driver.
+    The number of offending keys is a scalar subquery over the whole table
+    (a pre-aggregating count per key), and every row passes through a filter
+    that raises when it is positive. Because the subquery is planned on its
+    own, filters that a later join infers (such as ``key IS NOT NULL``) can
+    never remove the offending rows before they are counted.
     """
-    n = F.count(F.lit(1)).over(Window.partitionBy(key))
-    checked = df.withColumn("_key_rows", n)
-    checked = _fail_on(checked, F.col(key).isNull(), f"{what}: {key} is null")
-    checked = _fail_on(
-        checked,
-        F.col("_key_rows") > 1,
-        f"{what}: {key} appears more than once",
-    )
-    return checked.drop("_key_rows")
+    per_key = df.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
+    offending = per_key.where(F.col(key).isNull() | (F.col("_rows") > 1)).select(F.count(F.lit(1))).scalar()
+    message = f"{what}: {key} is null or appears more than once"
+    return df.where(F.when(offending > 0, F.raise_error(F.lit(message))).otherwise(F.lit(True)))
 
 
 def validated_pairings(pairings: DataFrame) -> DataFrame:

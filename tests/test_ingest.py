@@ -199,3 +199,84 @@ def test_shared_video_gives_one_row_per_requesting_pairing(spark):
     df = df.withColumn("pairing_id", (df.request_id == 0).cast("string"))
     out = responses.ingest_engagement(df, _registry(spark, ("true", "false")))
     assert sorted(r.pairing_id for r in out.collect()) == ["false", "true"]
+
+
+@pytest.mark.parametrize("ids", [("pa", None), (None,)])
+def test_null_registry_pairing_fails_the_job(spark, ids):
+    df = _responses(spark, ['{"items":[{"id":"v1"}]}'])
+    with pytest.raises(Exception, match="is null or appears more than once"):
+        responses.ingest_engagement(df, _registry(spark, ids)).collect()
+
+
+def test_null_registry_pairing_fails_search_ingest(spark):
+    from reelpulse.operators import interest
+
+    points = spark.createDataFrame(
+        [(1, dt.date(2026, 1, 1), dt.datetime(2026, 1, 1, 1), dt.datetime(2025, 12, 31, 17), "a b", 5.0)],
+        schemas.INTEREST_POINTS,
+    )
+    with pytest.raises(Exception, match="is null or appears more than once"):
+        interest.ingest_search_interest(points, _registry(spark, ("pa", None))).collect()
+
+
+def _utc_date(ts):
+    return (ts.astimezone(dt.timezone.utc) if ts.tzinfo else ts).date()
+
+
+@pytest.mark.parametrize("data", ["sf001", "odd"])
+def test_vanished_videos_match_brute_force(spark, request, data):
+    tables_dir = request.getfixturevalue(data)
+    _, _, failed_runs, resp = brute_force(tables_dir)
+    reg = pq.read_table(os.path.join(tables_dir, "pairing_registry.parquet")).to_pylist()
+    lists = {r["pairing_id"]: {v for v in (r["youtube_video_ids"] or []) if v is not None} for r in reg}
+    run_date = {}
+    returned = {}
+    for r in resp:
+        run_date[r["run_id"]] = min(run_date.get(r["run_id"], r["snapshot_date"]), r["snapshot_date"])
+        if r["run_id"] in failed_runs:
+            continue
+        got = returned.setdefault((r["run_id"], r["pairing_id"]), set())
+        got.update(i["id"] for i in ((json.loads(r["body"]) or {}).get("items") or []))
+    expected = [
+        (run_id, pid, v, run_date[run_id])
+        for (run_id, pid), got in returned.items()
+        if pid in lists
+        for v in lists[pid] - got
+    ]
+    assert_same_rows(reports.vanished_video_report(spark, tables_dir), expected)
+
+
+@pytest.mark.parametrize("data", ["sf001", "odd"])
+def test_catch_up_runs_match_brute_force(spark, request, data):
+    tables_dir = request.getfixturevalue(data)
+    summary = {r.run_id: r for r in reports.ingest_run_summary(spark, tables_dir).collect()}
+    _, _, _, resp = brute_force(tables_dir)
+    expected = []
+    for run_id in {r["run_id"] for r in resp}:
+        mine = [r for r in resp if r["run_id"] == run_id]
+        fetch = _utc_date(min(r["fetched_at"] for r in mine))
+        snap = min(r["snapshot_date"] for r in mine)
+        if snap < fetch:
+            s = summary[run_id]
+            expected.append((run_id, snap, fetch, (fetch - snap).days, len(mine), s.loaded, s.n_rows))
+    assert_same_rows(reports.catch_up_runs(spark, tables_dir), expected)
+
+
+@pytest.mark.parametrize("data", ["sf001", "odd"])
+def test_payload_profile_matches_brute_force(spark, request, data):
+    tables_dir = request.getfixturevalue(data)
+    _, _, failed_runs, resp = brute_force(tables_dir)
+    per_day = {}
+    for r in resp:
+        if r["run_id"] in failed_runs:
+            continue
+        for item in (json.loads(r["body"]) or {}).get("items") or []:
+            c = per_day.setdefault(r["snapshot_date"], [0, 0, 0, 0, 0])
+            stats = item.get("statistics")
+            c[0] += 1
+            c[1] += stats is None
+            c[2] += stats is not None and stats.get("likeCount") is None
+            c[3] += stats is not None and stats.get("commentCount") is None
+            c[4] += any(_count(stats, k) > 2147483647 for k in COUNTERS)
+    expected = [(d, *c) for d, c in per_day.items()]
+    assert_same_rows(reports.response_payload_profile(spark, tables_dir), expected)
