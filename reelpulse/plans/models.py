@@ -74,6 +74,31 @@ def search_interest_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return interest.search_interest_dedup(_t(spark, tables_dir, "search_bronze"))
 
 
+
+def resolve_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per search keyword with the pairing that owns it (latest in registry order)."""
+    return registry.keyword_owners(_t(spark, tables_dir, "pairing_registry"))
+
+
+def daily_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silver counters summed per day, pairing, label and genre, before growth is added."""
+    return engagement.daily_totals(engagement.silver_engagement(_t(spark, tables_dir, "engagement_bronze")))
+
+
+def latest_interest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The usable last point of every landed series, before keyword attribution."""
+    return interest.latest_interest(_t(spark, tables_dir, "interest_points"))
+
+
+def parse_video_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every returned item of every response, counters parsed, with its response's failure reason.
+
+    Counters that do not parse are null here (their run fails as a whole);
+    absent counters are 0, as in bronze.
+    """
+    parsed = responses.parse_responses(_t(spark, tables_dir, "video_responses"))
+    return responses.parsed_items(parsed)
+
 # Reference SQL (DuckDB dialect, tables registered as views under their own
 # names) stating what each job above returns; tests compare the jobs with it.
 
@@ -163,3 +188,24 @@ SELECT p.snapshot_date, o.pairing_id, o.label_id, o.genre, p.keyword, 'TH' AS co
 FROM last_point p JOIN owners o ON p.keyword = o.keyword
 WHERE p.rn = 1 AND p.score IS NOT NULL AND NOT (CAST(p.score AS VARCHAR) ILIKE '%nan%')
 """
+
+DAILY_TOTALS_SQL = f"""
+WITH silver AS ({SILVER_ENGAGEMENT_SQL})
+SELECT snapshot_date, pairing_id, label_id, genre,
+       CAST(sum(view_count) AS BIGINT) AS total_views,
+       CAST(sum(like_count) AS BIGINT) AS total_likes,
+       CAST(sum(comment_count) AS BIGINT) AS total_comments
+FROM silver GROUP BY ALL
+"""
+
+RESOLVE_KEYWORDS_SQL = KEYWORD_OWNERS_SQL
+
+LATEST_INTEREST_SQL = """
+SELECT run_id, snapshot_date, fetched_at, keyword,
+       CASE WHEN NOT (CAST(score AS VARCHAR) ILIKE '%nan%') THEN CAST(trunc(score) AS BIGINT) END AS interest_score
+FROM (SELECT run_id, keyword, score, snapshot_date,
+             max(fetched_at) OVER (PARTITION BY run_id, keyword) AS fetched_at,
+             row_number() OVER (PARTITION BY run_id, keyword ORDER BY point_ts DESC) AS rn
+      FROM interest_points) p
+WHERE rn = 1 AND score IS NOT NULL AND NOT (CAST(score AS VARCHAR) ILIKE '%nan%')
+"""

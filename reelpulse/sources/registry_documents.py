@@ -1,0 +1,77 @@
+"""Read registry documents (YAML or JSON) into the label and pairing dimension tables.
+
+A registry document holds a ``labels`` list and a ``pairings`` list; the
+order of ``pairings`` is significant (a later pairing wins a shared search
+keyword), so it becomes ``registry_pos``. Each file is read whole with
+``spark.read.text(wholetext=True)``; the only Python step turns one YAML
+document into JSON text inside ``mapInPandas``, and ``from_json`` and
+``posexplode`` do the rest. Scalars that look like numbers or dates stay
+text, so ids such as ``007`` or ``1e5`` keep their exact spelling.
+"""
+
+from __future__ import annotations
+
+import json
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+REGISTRY_DOCUMENT = (
+    "labels array<struct<label_id: string, label_name: string, has_mascot_program: boolean, mascot_note: string>>, "
+    "pairings array<struct<pairing_id: string, label_id: string, genre: string, artist_1: string, artist_2: string, "
+    "trend_keyword: string, series: string, youtube_video_ids: array<string>>>"
+)
+
+_KEEP_AS_TEXT = {"tag:yaml.org,2002:int", "tag:yaml.org,2002:float", "tag:yaml.org,2002:timestamp"}
+
+
+def _text_loader():
+    import yaml
+
+    class TextLoader(yaml.SafeLoader):
+        """Safe YAML loading that resolves booleans and nulls but keeps numbers and dates as text."""
+
+    TextLoader.yaml_implicit_resolvers = {
+        first: [(tag, rx) for tag, rx in resolvers if tag not in _KEEP_AS_TEXT]
+        for first, resolvers in yaml.SafeLoader.yaml_implicit_resolvers.items()
+    }
+    return TextLoader
+
+
+def _documents_to_json(batches):
+    import yaml
+
+    loader = _text_loader()
+    for pdf in batches:
+        out = []
+        for text in pdf["value"]:
+            doc = yaml.load(text, Loader=loader) if text is not None else None
+            out.append(json.dumps(doc, ensure_ascii=False))
+        yield pd.DataFrame({"source": pdf["source"], "document": out})
+
+
+def read_registry_documents(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """Registry files under ``path`` -> (labels, pairings) with the table schemas.
+
+    Several files are read in file-name order, so ``registry_pos`` runs on
+    across them.
+    """
+    docs = spark.read.text(path, wholetext=True).select(F.input_file_name().alias("source"), "value")
+    as_json = docs.mapInPandas(_documents_to_json, "source string, document string")
+    parsed = as_json.select("source", F.from_json("document", REGISTRY_DOCUMENT).alias("d"))
+    labels = parsed.select(F.inline("d.labels"))
+    listed = parsed.select("source", F.posexplode("d.pairings").alias("pos", "p"))
+    order = Window.orderBy("source", "pos")
+    pairings = listed.select(
+        (F.row_number().over(order) - 1).cast("bigint").alias("registry_pos"),
+        "p.pairing_id",
+        "p.label_id",
+        "p.genre",
+        "p.artist_1",
+        "p.artist_2",
+        "p.trend_keyword",
+        "p.series",
+        "p.youtube_video_ids",
+    )
+    return labels, pairings

@@ -280,3 +280,36 @@ def test_payload_profile_matches_brute_force(spark, request, data):
             c[4] += any(_count(stats, k) > 2147483647 for k in COUNTERS)
     expected = [(d, *c) for d, c in per_day.items()]
     assert_same_rows(reports.response_payload_profile(spark, tables_dir), expected)
+
+
+@pytest.mark.parametrize("data", ["sf001", "odd"])
+def test_parsed_items_match_brute_force(spark, request, data):
+    tables_dir = request.getfixturevalue(data)
+    _, reasons, _, resp = brute_force(tables_dir)
+
+    def counter(stats, k):
+        v = (stats or {}).get(k)
+        if v is None:
+            return 0
+        text = (v if isinstance(v, str) else json.dumps(v)).strip(" ")
+        if re.fullmatch(r"[+-]?[0-9]+", text) and -(2**63) <= int(text) < 2**63:
+            return int(text)
+        return None
+
+    expected = []
+    for r in resp:
+        try:
+            doc = json.loads(r["body"]) if r["body"] and r["body"].strip() else None
+        except ValueError:
+            doc = None
+        if not isinstance(doc, dict) or not isinstance(doc.get("items"), list):
+            continue
+        for item in doc["items"]:
+            stats = item.get("statistics") if isinstance(item, dict) else None
+            expected.append(
+                (r["request_id"], r["run_id"], r["snapshot_date"], r["pairing_id"],
+                 item.get("id") if isinstance(item, dict) else None,
+                 counter(stats, "viewCount"), counter(stats, "likeCount"), counter(stats, "commentCount"),
+                 reasons[r["request_id"]])
+            )
+    assert_same_rows(models.parse_video_stats(spark, tables_dir), expected)

@@ -13,6 +13,9 @@ CASES = [
     (models.registry_load, models.REGISTRY_LOAD_SQL),
     (models.search_interest_dedup, models.SEARCH_INTEREST_DEDUP_SQL),
     (models.ingest_search_interest, models.INGEST_SEARCH_INTEREST_SQL),
+    (models.resolve_keywords, models.RESOLVE_KEYWORDS_SQL),
+    (models.daily_totals, models.DAILY_TOTALS_SQL),
+    (models.latest_interest, models.LATEST_INTEREST_SQL),
 ]
 
 
