@@ -107,20 +107,26 @@ def calendar_gaps(fact: DataFrame) -> DataFrame:
 
 
 def gap_filled_totals(fact: DataFrame) -> DataFrame:
-    """Every calendar day from each pairing's first to last date, missing days carrying the last known totals."""
+    """Every calendar day from each pairing's first to last date, missing days carrying the last known totals.
+
+    Each observed day expands to itself and the missing days up to the next
+    observed one (a lead window), so the calendar is built without a join.
+    """
     cols = ("total_views", "total_likes", "total_comments")
     daily = pairing_day_totals(fact, cols)
-    span = daily.groupBy("pairing_id").agg(F.min("snapshot_date").alias("_first"), F.max("snapshot_date").alias("_last"))
-    calendar = span.select("pairing_id", F.explode(F.sequence("_first", "_last")).alias("snapshot_date"))
-    present = daily.withColumn("_known", F.struct(*cols))
-    joined = calendar.join(present, ["pairing_id", "snapshot_date"], "left")
-    w = Window.partitionBy("pairing_id").orderBy("snapshot_date").rowsBetween(Window.unboundedPreceding, 0)
-    carried = F.last("_known", ignorenulls=True).over(w)
-    return joined.withColumn("_carried", carried).select(
+    w = Window.partitionBy("pairing_id").orderBy("snapshot_date")
+    until = F.coalesce(F.date_sub(F.lead("snapshot_date").over(w), 1), F.col("snapshot_date"))
+    expanded = daily.withColumn("_until", until).select(
+        "pairing_id",
+        F.col("snapshot_date").alias("_observed"),
+        *cols,
+        F.explode(F.sequence(F.col("snapshot_date"), F.col("_until"))).alias("snapshot_date"),
+    )
+    return expanded.select(
         "pairing_id",
         "snapshot_date",
-        *[F.col(f"_carried.{c}").alias(c) for c in cols],
-        F.col("_known").isNull().alias("filled"),
+        *cols,
+        (F.col("snapshot_date") != F.col("_observed")).alias("filled"),
     )
 
 
@@ -143,14 +149,17 @@ def weekly_rollup(fact: DataFrame) -> DataFrame:
 def one_day_deltas(daily: DataFrame, value: str) -> DataFrame:
     """``value(d) - value(d-1)`` for days d where both days exist with non-null values.
 
-    Found with an equi-join on (pairing_id, day) against the previous day,
-    so a gap never produces a delta.
+    One window pass over the pairing's days: the previous row counts only
+    when it is exactly the day before, so a gap never produces a delta.
     """
-    cur = daily.where(F.col(value).isNotNull()).select("pairing_id", "snapshot_date", F.col(value).alias("_v"))
-    prev = cur.select("pairing_id", F.date_add("snapshot_date", 1).alias("snapshot_date"), F.col("_v").alias("_p"))
-    return cur.join(prev, ["pairing_id", "snapshot_date"], "inner").select(
-        "pairing_id", "snapshot_date", (F.col("_v") - F.col("_p")).alias(f"{value}_delta")
-    )
+    rows = daily.where(F.col(value).isNotNull())
+    w = Window.partitionBy("pairing_id").orderBy("snapshot_date")
+    adjacent = F.datediff("snapshot_date", F.lag("snapshot_date").over(w)) == 1
+    return rows.select(
+        "pairing_id",
+        "snapshot_date",
+        F.when(adjacent, F.col(value) - F.lag(value).over(w)).alias(f"{value}_delta"),
+    ).where(F.col(f"{value}_delta").isNotNull())
 
 
 def _lagged_pairs(lead: DataFrame, follower: DataFrame, keys: list[str], lead_col: str, follow_col: str) -> DataFrame:
@@ -178,15 +187,39 @@ def _correlation(x: str, y: str) -> Column:
 
 
 def comment_view_lead_lag(fact: DataFrame) -> DataFrame:
-    """Per pairing and lag k in 0..7: Pearson correlation of comment growth on d with view growth on d+k."""
+    """Per pairing and lag k in 0..7: Pearson correlation of comment growth on d with view growth on d+k.
+
+    One pass over the pairing-day table: a lag window gives both one-day
+    deltas, and a look-ahead frame of the next seven calendar days collects
+    the view deltas that pair with each day's comment delta, so nothing is
+    joined back to itself.
+    """
     daily = pairing_day_totals(fact)
-    comments = one_day_deltas(daily, "total_comments")
-    views = one_day_deltas(daily, "total_views")
-    pairs = _lagged_pairs(comments, views, ["pairing_id"], "total_comments_delta", "total_views_delta")
+    w = Window.partitionBy("pairing_id").orderBy("snapshot_date")
+    adjacent = F.datediff("snapshot_date", F.lag("snapshot_date").over(w)) == 1
+    deltas = daily.select(
+        "pairing_id",
+        "snapshot_date",
+        F.when(adjacent, F.col("total_comments") - F.lag("total_comments").over(w)).alias("c"),
+        F.when(adjacent, F.col("total_views") - F.lag("total_views").over(w)).alias("v"),
+    )
+    ahead = Window.partitionBy("pairing_id").orderBy(F.unix_date("snapshot_date")).rangeBetween(0, MAX_LAG_DAYS)
+    future = F.collect_list(F.when(F.col("v").isNotNull(), F.struct(F.col("snapshot_date").alias("d"), "v"))).over(ahead)
+    pairs = (
+        deltas.withColumn("_future", future)
+        .where(F.col("c").isNotNull())
+        .select("pairing_id", "snapshot_date", "c", F.explode("_future").alias("_f"))
+        .select(
+            "pairing_id",
+            F.datediff("_f.d", "snapshot_date").cast("int").alias("lag_days"),
+            F.col("c").alias("total_comments_delta"),
+            F.col("_f.v").alias("total_views_delta"),
+        )
+    )
     return pairs.groupBy("pairing_id", "lag_days").agg(
         F.count(F.lit(1)).alias("n_pairs"),
         _correlation("total_comments_delta", "total_views_delta").alias("correlation"),
-    ).select("pairing_id", F.col("lag_days").cast("int").alias("lag_days"), "n_pairs", "correlation")
+    )
 
 
 def search_view_lead_lag(dedup_search: DataFrame, fact: DataFrame) -> DataFrame:
@@ -232,35 +265,40 @@ def label_genre_totals(silver: DataFrame) -> DataFrame:
 
     The video's row is the latest-loaded one, then the larger counters;
     rows that tie on all of these carry equal counters, so which pairing
-    supplied them does not change the totals.
+    supplied them does not change the totals. Video winners and distinct
+    pairings come from one grouping-sets aggregation, so silver is computed
+    once.
     """
-    per_video = latest_row(
-        silver,
-        ["snapshot_date", "genre", "label_id", "video_id"],
-        ["ingested_at_ict", "view_count", "like_count", "comment_count"],
-    )
-    totals = per_video.groupBy("snapshot_date", "genre", "label_id").agg(
-        F.sum("view_count").alias("total_views"),
-        F.sum("like_count").alias("total_likes"),
-        F.sum("comment_count").alias("total_comments"),
-        F.count(F.lit(1)).alias("n_videos"),
+    group = ["snapshot_date", "genre", "label_id"]
+    winner = F.struct("ingested_at_ict", "view_count", "like_count", "comment_count")
+    return two_level_totals(silver, group, "video_id", winner, ["view_count", "like_count", "comment_count"]).select(
+        *group,
+        F.col("total_view_count").alias("total_views"),
+        F.col("total_like_count").alias("total_likes"),
+        F.col("total_comment_count").alias("total_comments"),
+        "n_videos",
+        "n_pairings",
     )
-    pairings = (
-        silver.where(F.col("pairing_id").isNotNull())
-        .select("snapshot_date", "genre", "label_id", "pairing_id")
-        .distinct()
-        .groupBy("snapshot_date", "genre", "label_id")
-        .agg(F.count(F.lit(1)).alias("n_pairings"))
+
+
+def two_level_totals(rows: DataFrame, group: list[str], item: str, winner, summed: list[str]) -> DataFrame:
+    """Per ``group``: sums of ``summed`` over one winning row per ``item``, item count and distinct pairings.
+
+    Grouping sets (group + item) and (group + pairing_id) are aggregated in a
+    single pass (one Expand, one shuffle): the first set picks each item's
+    winner with ``max(winner)``, the second enumerates distinct pairings.
+    A second aggregate folds both per group.
+    """
+    keyed = rows.select(*group, item, "pairing_id", winner.alias("_w"))
+    sets = keyed.groupingSets([[*group, item], [*group, "pairing_id"]], *group, item, "pairing_id").agg(
+        F.max("_w").alias("_w"), F.grouping_id().alias("_gid")
     )
-    keys = ["snapshot_date", "genre", "label_id"]
-    cond = [totals[k].eqNullSafe(pairings[k]) for k in keys]
-    return totals.join(pairings, cond, "left").select(
-        *[totals[k] for k in keys],
-        "total_views",
-        "total_likes",
-        "total_comments",
-        "n_videos",
-        F.coalesce(pairings["n_pairings"], F.lit(0).cast("bigint")).alias("n_pairings"),
+    is_item = F.col("_gid") == 1
+    is_pairing = (F.col("_gid") == 2) & F.col("pairing_id").isNotNull()
+    return sets.groupBy(*group).agg(
+        *[F.sum(F.when(is_item, F.col(f"_w.{c}"))).alias(f"total_{c}") for c in summed],
+        F.count_if(is_item).alias("n_videos"),
+        F.count_if(is_pairing).alias("n_pairings"),
     )
 
 

@@ -16,34 +16,32 @@ RECENT_INTERVALS = 7
 
 
 def next_day_forecast(daily: DataFrame, recent: int = RECENT_INTERVALS) -> DataFrame:
-    """``daily``: (pairing_id, snapshot_date, total_views) with one row per pairing and day."""
+    """``daily``: (pairing_id, snapshot_date, total_views) with one row per pairing and day.
+
+    One window pass numbers each pairing's days from the latest and computes
+    growth per elapsed day; one aggregate then takes the last total and the
+    median growth of the latest ``recent`` intervals.
+    """
     rows = daily.where(F.col("total_views").isNotNull())
     w = Window.partitionBy("pairing_id").orderBy("snapshot_date")
-    steps = rows.select(
-        "pairing_id",
-        "snapshot_date",
-        "total_views",
-        ((F.col("total_views") - F.lag("total_views").over(w)) / F.datediff("snapshot_date", F.lag("snapshot_date").over(w))).alias(
-            "per_day"
-        ),
-        F.row_number().over(Window.partitionBy("pairing_id").orderBy(F.col("snapshot_date").desc())).alias("_back"),
-    )
-    last = steps.where(F.col("_back") == 1).select(
-        "pairing_id", F.col("snapshot_date").alias("last_snapshot_date"), F.col("total_views").alias("last_total_views")
+    per_day = (F.col("total_views") - F.lag("total_views").over(w)) / F.datediff(
+        "snapshot_date", F.lag("snapshot_date").over(w)
     )
-    growth = (
-        steps.where((F.col("_back") <= recent) & F.col("per_day").isNotNull())
-        .groupBy("pairing_id")
-        .agg(F.median("per_day").alias("daily_growth"), F.count(F.lit(1)).alias("n_intervals"))
+    back = F.row_number().over(Window.partitionBy("pairing_id").orderBy(F.col("snapshot_date").desc()))
+    steps = rows.select("pairing_id", "snapshot_date", "total_views", per_day.alias("per_day"), back.alias("_back"))
+    recent_growth = F.when((F.col("_back") <= recent), F.col("per_day"))
+    agg = steps.groupBy("pairing_id").agg(
+        F.max(F.struct("snapshot_date", "total_views")).alias("_last"),
+        F.median(recent_growth).alias("daily_growth"),
+        F.count(recent_growth).alias("n_intervals"),
     )
-    joined = last.join(growth, "pairing_id", "left")
     g = F.coalesce("daily_growth", F.lit(0.0))
-    return joined.select(
+    return agg.select(
         "pairing_id",
-        "last_snapshot_date",
-        F.date_add("last_snapshot_date", 1).alias("forecast_date"),
-        "last_total_views",
-        F.round(F.col("last_total_views") + g).cast("bigint").alias("forecast_views"),
+        F.col("_last.snapshot_date").alias("last_snapshot_date"),
+        F.date_add("_last.snapshot_date", 1).alias("forecast_date"),
+        F.col("_last.total_views").alias("last_total_views"),
+        F.round(F.col("_last.total_views") + g).cast("bigint").alias("forecast_views"),
         g.alias("daily_growth"),
-        F.coalesce("n_intervals", F.lit(0).cast("bigint")).alias("n_intervals"),
+        "n_intervals",
     )

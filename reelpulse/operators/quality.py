@@ -47,6 +47,43 @@ def not_null_audit(tables: dict[str, DataFrame], checks=NOT_NULL_CHECKS) -> Data
     return out
 
 
+def _count_rows(df: DataFrame, table: str, column: str) -> DataFrame:
+    return df.agg(F.count(F.lit(1)).alias("failures")).select(
+        F.lit(table).alias("table_name"),
+        F.lit(column).alias("column_name"),
+        F.col("failures").cast("bigint").alias("failures"),
+        (F.col("failures") == 0).alias("passed"),
+    )
+
+
+def not_null_audit_from_bronze(bronze: DataFrame, search: DataFrame) -> DataFrame:
+    """The not-null checks, with the silver and gold counts derived from filtered bronze.
+
+    Silver holds one row per distinct (snapshot_date, video_id, pairing_id),
+    so its rows with a null video_id are the distinct (snapshot_date,
+    pairing_id) of bronze rows with a null video_id. Gold rows with a null
+    pairing_id come only from silver rows with a null pairing_id, which come
+    only from bronze rows with a null pairing_id; deduplicating just those
+    gives the same (day, label, genre) groups. Both filters reach the
+    Parquet scan, so the audit never deduplicates all of bronze.
+    """
+    from reelpulse.operators.engagement import GOLD_KEYS, silver_engagement
+
+    bronze_part = null_counts(bronze, "engagement_bronze", ["snapshot_date", "video_id"])
+    search_part = null_counts(search, "search_bronze", ["snapshot_date"])
+    silver_null_video = (
+        bronze.where(F.col("video_id").isNull()).select("snapshot_date", "pairing_id").distinct()
+    )
+    gold_null_pairing = (
+        silver_engagement(bronze.where(F.col("pairing_id").isNull())).select(*GOLD_KEYS).distinct()
+    )
+    return (
+        bronze_part.unionByName(search_part)
+        .unionByName(_count_rows(silver_null_video, "silver_engagement", "video_id"))
+        .unionByName(_count_rows(gold_null_pairing, "content_engagement_fact", "pairing_id"))
+    )
+
+
 def _row_multiplicity(df: DataFrame) -> DataFrame:
     """Distinct whole rows with their number of copies ``_copies``."""
     return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
@@ -83,11 +120,16 @@ def _sum_if(cond: Column) -> Column:
 
 
 def quality_scorecard(bronze: DataFrame) -> DataFrame:
-    """Per snapshot_date: rows, repeats, superseded loads, missing keys and counters, late loads."""
+    """Per snapshot_date: rows, repeats, superseded loads, missing keys and counters, late loads.
+
+    A chain of pre-aggregating groupings, each over the previous one's
+    output: whole rows with their copies, then (date, video, pairing) keys,
+    then dates. Bronze is scanned and shuffled once.
+    """
     distinct_rows = _row_multiplicity(bronze)
     counters_null = F.col("view_count").isNull() | F.col("like_count").isNull() | F.col("comment_count").isNull()
     late = F.coalesce(utc_date("ingested_at") > F.col("snapshot_date"), F.lit(False))
-    per_day = distinct_rows.groupBy("snapshot_date").agg(
+    per_key = distinct_rows.groupBy("snapshot_date", "video_id", "pairing_id").agg(
         F.sum("_copies").alias("n_rows"),
         F.count(F.lit(1)).alias("n_distinct_rows"),
         _sum_if(F.col("video_id").isNull()).alias("n_null_video"),
@@ -95,22 +137,18 @@ def quality_scorecard(bronze: DataFrame) -> DataFrame:
         _sum_if(counters_null).alias("n_null_counter"),
         _sum_if(late).alias("n_late"),
     )
-    keys = (
-        distinct_rows.select("snapshot_date", "video_id", "pairing_id")
-        .distinct()
-        .groupBy("snapshot_date")
-        .agg(F.count(F.lit(1)).alias("n_keys"))
+    per_day = per_key.groupBy("snapshot_date").agg(
+        F.sum("n_rows").alias("n_rows"),
+        F.sum("n_distinct_rows").alias("n_distinct_rows"),
+        F.count(F.lit(1)).alias("n_keys"),
+        *[F.sum(c).alias(c) for c in ("n_null_video", "n_null_pairing", "n_null_counter", "n_late")],
     )
-    joined = per_day.join(keys, per_day["snapshot_date"].eqNullSafe(keys["snapshot_date"]), "inner")
-    return joined.select(
-        per_day["snapshot_date"],
+    return per_day.select(
+        "snapshot_date",
         "n_rows",
         (F.col("n_rows") - F.col("n_distinct_rows")).alias("n_repeated"),
         (F.col("n_rows") - F.col("n_keys")).alias("n_superseded"),
-        "n_null_video",
-        "n_null_pairing",
-        "n_null_counter",
-        "n_late",
+        *[F.col(c).cast("bigint").alias(c) for c in ("n_null_video", "n_null_pairing", "n_null_counter", "n_late")],
     )
 
 

@@ -15,24 +15,18 @@ _VIDEO_WINNER = ["ingested_at_ict", "view_count", "like_count", "comment_count"]
 
 
 def video_daily(silver: DataFrame) -> DataFrame:
-    """One row per (snapshot_date, video_id): counters of the latest-loaded row, pairings listing it."""
+    """One row per (snapshot_date, video_id): counters of the latest-loaded row, pairings listing it.
+
+    One aggregate: the winning row as ``max(struct)`` and the distinct
+    pairing count side by side.
+    """
     rows = silver.where(F.col("video_id").isNotNull())
-    latest = latest_row(rows, ["snapshot_date", "video_id"], _VIDEO_WINNER)
-    pairings = (
-        rows.where(F.col("pairing_id").isNotNull())
-        .select("snapshot_date", "video_id", "pairing_id")
-        .distinct()
-        .groupBy("snapshot_date", "video_id")
-        .agg(F.count(F.lit(1)).alias("n_pairings"))
+    agg = rows.groupBy("snapshot_date", "video_id").agg(
+        F.max(F.struct(*_VIDEO_WINNER)).alias("_w"),
+        F.count_distinct("pairing_id").alias("n_pairings"),
     )
-    cond = [latest["video_id"] == pairings["video_id"], latest["snapshot_date"].eqNullSafe(pairings["snapshot_date"])]
-    return latest.join(pairings, cond, "left").select(
-        latest["snapshot_date"],
-        latest["video_id"],
-        "view_count",
-        "like_count",
-        "comment_count",
-        F.coalesce("n_pairings", F.lit(0).cast("bigint")).alias("n_pairings"),
+    return agg.select(
+        "snapshot_date", "video_id", "_w.view_count", "_w.like_count", "_w.comment_count", "n_pairings"
     )
 
 
@@ -120,25 +114,21 @@ def artist_daily(silver: DataFrame, pairings: DataFrame) -> DataFrame:
     """Per day and artist: views with each video counted once, videos and pairings.
 
     The artist map holds one row per artist and pairing, so a silver row
-    fans out to at most two artists.
+    fans out to at most two artists; video winners and distinct pairings
+    come from one grouping-sets pass.
     """
+    from reelpulse.operators.analysis import two_level_totals
+
     links = artist_pairings(pairings)
     rows = silver.where(F.col("snapshot_date").isNotNull() & F.col("video_id").isNotNull()).select(
         "snapshot_date", "pairing_id", "video_id", "view_count", "ingested_at_ict"
     )
     by_artist = rows.join(links, "pairing_id", "inner")
-    per_video = latest_row(by_artist, ["snapshot_date", "artist", "video_id"], ["ingested_at_ict", "view_count"])
-    totals = per_video.groupBy("snapshot_date", "artist").agg(
-        F.sum("view_count").alias("total_views"), F.count(F.lit(1)).alias("n_videos")
-    )
-    pairing_counts = (
-        by_artist.select("snapshot_date", "artist", "pairing_id")
-        .distinct()
-        .groupBy("snapshot_date", "artist")
-        .agg(F.count(F.lit(1)).alias("n_pairings"))
+    totals = two_level_totals(
+        by_artist, ["snapshot_date", "artist"], "video_id", F.struct("ingested_at_ict", "view_count"), ["view_count"]
     )
-    return totals.join(pairing_counts, ["snapshot_date", "artist"], "inner").select(
-        "snapshot_date", "artist", "total_views", "n_videos", "n_pairings"
+    return totals.select(
+        "snapshot_date", "artist", F.col("total_view_count").alias("total_views"), "n_videos", "n_pairings"
     )
 
 

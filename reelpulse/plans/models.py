@@ -52,16 +52,8 @@ def recent_search_interest(spark: SparkSession, tables_dir: str, n: int = 20) ->
 
 
 def source_not_null_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The five not-null checks over bronze, silver and gold."""
-    bronze = _t(spark, tables_dir, "engagement_bronze")
-    silver = engagement.silver_engagement(bronze)
-    tables = {
-        "engagement_bronze": bronze,
-        "search_bronze": _t(spark, tables_dir, "search_bronze"),
-        "silver_engagement": silver,
-        "content_engagement_fact": engagement.content_engagement(silver),
-    }
-    return quality.not_null_audit(tables)
+    """The five not-null checks over bronze, silver and gold (silver and gold counts derived from bronze)."""
+    return quality.not_null_audit_from_bronze(_t(spark, tables_dir, "engagement_bronze"), _t(spark, tables_dir, "search_bronze"))
 
 
 def registry_load(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -24,3 +24,24 @@ CASES = [
 def test_job_matches_reference_sql(spark, request, data, job, sql):
     tables_dir = request.getfixturevalue(data)
     assert_same_rows(job(spark, tables_dir), duck_rows(sql, tables_dir))
+
+
+@pytest.mark.parametrize("data", ["sf001", "odd"])
+def test_audit_from_bronze_equals_audit_of_built_models(spark, request, data):
+    from reelpulse.operators import engagement, quality
+    from reelpulse.sources.tables import read_table
+
+    tables_dir = request.getfixturevalue(data)
+    bronze = read_table(spark, tables_dir, "engagement_bronze")
+    search = read_table(spark, tables_dir, "search_bronze")
+    silver = engagement.silver_engagement(bronze)
+    built = quality.not_null_audit(
+        {
+            "engagement_bronze": bronze,
+            "search_bronze": search,
+            "silver_engagement": silver,
+            "content_engagement_fact": engagement.content_engagement(silver),
+        }
+    )
+    derived = quality.not_null_audit_from_bronze(bronze, search)
+    assert sorted(built.collect()) == sorted(derived.collect())
