@@ -21,7 +21,7 @@ from reelpulse.operators.engagement import SILVER_KEYS, SILVER_ORDER
 from reelpulse.operators.interest import SEARCH_KEYS, SEARCH_ORDER
 from reelpulse.session import workspace
 from reelpulse.sources import storage
-from reelpulse.sources.tables import read_table
+from reelpulse.sources.tables import read_table, table_path
 
 QUARANTINE = schemas._struct(
     *[(f.name, f.dataType) for f in schemas.VIDEO_RESPONSES.fields if f.name in ("request_id", "run_id", "snapshot_date", "pairing_id", "status")],
@@ -71,28 +71,53 @@ class Warehouse:
         return cls(name, root)
 
 
-def ensure_bronze_tables(spark: SparkSession, wh: Warehouse) -> None:
-    storage.ensure_table(spark, wh.table("engagement_bronze"), schemas.ENGAGEMENT_BRONZE, wh.location("engagement_bronze"))
-    storage.ensure_table(spark, wh.table("search_bronze"), schemas.SEARCH_BRONZE, wh.location("search_bronze"))
+def _columns_sql(schema) -> str:
+    return ", ".join(f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema.fields)
+
+
+def ensure_bronze_tables(spark: SparkSession, wh: Warehouse, history: dict[str, str] | None = None) -> None:
+    """Create the append-only load tables and publish each bronze table as a view.
+
+    ``engagement_bronze`` and ``search_bronze`` are views over their load
+    tables, plus, when ``history`` names an existing Parquet dataset for a
+    table, that history read in place: earlier loads are attached, never
+    copied. Both are views defined by SQL text, so every read sees the
+    current files.
+    """
+    history = history or {}
+    for name, schema in (("engagement_bronze", schemas.ENGAGEMENT_BRONZE), ("search_bronze", schemas.SEARCH_BRONZE)):
+        loads = f"{name}_loads"
+        storage.ensure_table(spark, wh.table(loads), schema, wh.location(loads))
+        parts = [f"SELECT {_columns_sql(schema)} FROM {wh.table(loads)}"]
+        if name in history:
+            parts.insert(0, f"SELECT {_columns_sql(schema)} FROM parquet.`{history[name]}`")
+        storage.publish_view(spark, wh.table(name), " UNION ALL ".join(parts))
     storage.ensure_table(spark, wh.table("video_quarantine"), QUARANTINE, wh.location("video_quarantine"), partition_by=())
 
 
+def history_of(tables_dir: str) -> dict[str, str]:
+    """The bronze datasets of a tables folder, to attach as history."""
+    return {name: table_path(tables_dir, name) for name in ("engagement_bronze", "search_bronze")}
+
+
 def load_engagement(spark: SparkSession, wh: Warehouse, landed: DataFrame, pairings: DataFrame) -> DataFrame:
     """Validate landed runs, quarantine failed responses, append the load to bronze.
 
-    Returns the load report (rows appended per snapshot_date).
+    Bodies are parsed once; the parsed responses (without the raw bodies)
+    are checkpointed and feed both the quarantine and the load. Returns the
+    load report (rows appended per snapshot_date).
     """
-    parsed = responses.parse_responses(landed)
+    parsed = responses.parse_responses(landed).drop("body").checkpoint(eager=True)
     storage.append(responses.failed_responses(parsed), wh.table("video_quarantine"), QUARANTINE)
-    load = responses.ingest_engagement(landed, pairings).checkpoint(eager=True)
-    storage.append(load, wh.table("engagement_bronze"), schemas.ENGAGEMENT_BRONZE)
+    load = responses.ingest_parsed(parsed, pairings).select(*schemas.ENGAGEMENT_BRONZE.fieldNames()).checkpoint(eager=True)
+    storage.append(load, wh.table("engagement_bronze_loads"), schemas.ENGAGEMENT_BRONZE, wh.location("engagement_bronze_loads"))
     return storage.rows_per_date(load)
 
 
 def load_search_interest(spark: SparkSession, wh: Warehouse, points: DataFrame, pairings: DataFrame) -> DataFrame:
     """Append the usable last points of landed series to search bronze; returns the load report."""
     load = interest.ingest_search_interest(points, pairings).checkpoint(eager=True)
-    storage.append(load, wh.table("search_bronze"), schemas.SEARCH_BRONZE)
+    storage.append(load, wh.table("search_bronze_loads"), schemas.SEARCH_BRONZE, wh.location("search_bronze_loads"))
     return storage.rows_per_date(load)
 
 
@@ -114,22 +139,16 @@ def rebuild_models(spark: SparkSession, wh: Warehouse) -> DataFrame:
     return spark.table(wh.table("content_engagement_fact"))
 
 
-def seed_bronze(spark: SparkSession, wh: Warehouse, tables_dir: str) -> None:
-    """Bring existing bronze history into the warehouse tables (a one-off migration)."""
-    storage.append(read_table(spark, tables_dir, "engagement_bronze"), wh.table("engagement_bronze"), schemas.ENGAGEMENT_BRONZE)
-    storage.append(read_table(spark, tables_dir, "search_bronze"), wh.table("search_bronze"), schemas.SEARCH_BRONZE)
-
-
 def daily_engagement_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole daily job: load new statistics runs into bronze, rebuild silver and gold.
 
-    The warehouse starts from the bronze history in ``tables_dir``; landed
-    responses are validated (failed runs quarantined), appended, and the
-    models rebuilt over the enlarged bronze. Returns the stored gold table.
+    The bronze history in ``tables_dir`` is attached to the warehouse;
+    landed responses are validated (failed runs quarantined), appended, and
+    the models rebuilt over the enlarged bronze. Returns the stored gold
+    table.
     """
     wh = Warehouse.create(spark, workspace(spark, "daily_engagement_refresh"))
-    ensure_bronze_tables(spark, wh)
-    seed_bronze(spark, wh, tables_dir)
+    ensure_bronze_tables(spark, wh, history_of(tables_dir))
     load_engagement(
         spark, wh, read_table(spark, tables_dir, "video_responses"), read_table(spark, tables_dir, "pairing_registry")
     )
@@ -158,14 +177,18 @@ def silver_engagement_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     bronze is never re-ranked in full.
     """
     wh = Warehouse.create(spark, workspace(spark, "silver_engagement_upsert"))
-    ensure_bronze_tables(spark, wh)
-    seed_bronze(spark, wh, tables_dir)
+    ensure_bronze_tables(spark, wh, history_of(tables_dir))
     storage.ensure_table(spark, wh.table("silver_engagement_stored"), schemas.SILVER_ENGAGEMENT, wh.location("silver_engagement_stored"))
-    storage.append(silver_rows(spark.table(wh.table("engagement_bronze"))), wh.table("silver_engagement_stored"), schemas.SILVER_ENGAGEMENT)
+    storage.append(
+        silver_rows(spark.table(wh.table("engagement_bronze"))),
+        wh.table("silver_engagement_stored"),
+        schemas.SILVER_ENGAGEMENT,
+        wh.location("silver_engagement_stored"),
+    )
     landed = read_table(spark, tables_dir, "video_responses")
     pairings = read_table(spark, tables_dir, "pairing_registry")
     load = responses.ingest_engagement(landed, pairings).checkpoint(eager=True)
-    storage.append(load, wh.table("engagement_bronze"), schemas.ENGAGEMENT_BRONZE)
+    storage.append(load, wh.table("engagement_bronze_loads"), schemas.ENGAGEMENT_BRONZE, wh.location("engagement_bronze_loads"))
     upsert_silver(spark, wh, load)
     return spark.table(wh.table("silver_engagement_stored")).select(*schemas.SILVER_ENGAGEMENT.fieldNames())
 
@@ -183,6 +206,7 @@ def search_interest_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
         interest.search_interest_dedup(read_table(spark, tables_dir, "search_bronze")),
         wh.table("search_interest_dedup"),
         schemas.SEARCH_BRONZE,
+        wh.location("search_interest_dedup"),
     )
     load = interest.ingest_search_interest(
         read_table(spark, tables_dir, "interest_points"), read_table(spark, tables_dir, "pairing_registry")

@@ -11,9 +11,6 @@ text, so ids such as ``007`` or ``1e5`` keep their exact spelling.
 
 from __future__ import annotations
 
-import json
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -23,32 +20,36 @@ REGISTRY_DOCUMENT = (
     "trend_keyword: string, series: string, youtube_video_ids: array<string>>>"
 )
 
-_KEEP_AS_TEXT = {"tag:yaml.org,2002:int", "tag:yaml.org,2002:float", "tag:yaml.org,2002:timestamp"}
 
+def _yaml_to_json_step():
+    """The per-file conversion as a self-contained closure.
 
-def _text_loader():
-    import yaml
+    It is pickled by value, so Python workers need only PyYAML and pandas,
+    not this package.
+    """
+    keep_as_text = {"tag:yaml.org,2002:int", "tag:yaml.org,2002:float", "tag:yaml.org,2002:timestamp"}
 
-    class TextLoader(yaml.SafeLoader):
-        """Safe YAML loading that resolves booleans and nulls but keeps numbers and dates as text."""
+    def convert(batches):
+        import json
 
-    TextLoader.yaml_implicit_resolvers = {
-        first: [(tag, rx) for tag, rx in resolvers if tag not in _KEEP_AS_TEXT]
-        for first, resolvers in yaml.SafeLoader.yaml_implicit_resolvers.items()
-    }
-    return TextLoader
+        import pandas as pd
+        import yaml
 
+        class TextLoader(yaml.SafeLoader):
+            """Safe YAML loading that resolves booleans and nulls but keeps numbers and dates as text."""
 
-def _documents_to_json(batches):
-    import yaml
+        TextLoader.yaml_implicit_resolvers = {
+            first: [(tag, rx) for tag, rx in resolvers if tag not in keep_as_text]
+            for first, resolvers in yaml.SafeLoader.yaml_implicit_resolvers.items()
+        }
+        for pdf in batches:
+            out = [
+                json.dumps(yaml.load(text, Loader=TextLoader) if text is not None else None, ensure_ascii=False)
+                for text in pdf["value"]
+            ]
+            yield pd.DataFrame({"source": pdf["source"], "document": out})
 
-    loader = _text_loader()
-    for pdf in batches:
-        out = []
-        for text in pdf["value"]:
-            doc = yaml.load(text, Loader=loader) if text is not None else None
-            out.append(json.dumps(doc, ensure_ascii=False))
-        yield pd.DataFrame({"source": pdf["source"], "document": out})
+    return convert
 
 
 def read_registry_documents(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
@@ -58,7 +59,7 @@ def read_registry_documents(spark: SparkSession, path: str) -> tuple[DataFrame,
     across them.
     """
     docs = spark.read.text(path, wholetext=True).select(F.input_file_name().alias("source"), "value")
-    as_json = docs.mapInPandas(_documents_to_json, "source string, document string")
+    as_json = docs.mapInPandas(_yaml_to_json_step(), "source string, document string")
     parsed = as_json.select("source", F.from_json("document", REGISTRY_DOCUMENT).alias("d"))
     labels = parsed.select(F.inline("d.labels"))
     listed = parsed.select("source", F.posexplode("d.pairings").alias("pos", "p"))

@@ -59,10 +59,39 @@ def _in_table_order(spark: SparkSession, df: DataFrame, table: str) -> DataFrame
     return df.select(*spark.table(table).columns)
 
 
-def append(df: DataFrame, table: str, schema: StructType) -> None:
-    """Append rows under the table's fixed schema. A rerun adds the rows again by design."""
+def clustered_for_write(df: DataFrame, partition_by: Sequence[str] = (PARTITION_COLUMN,)) -> DataFrame:
+    """Group rows by their output partition before a partitioned write.
+
+    A ``REBALANCE`` by the partition columns lets adaptive execution pack
+    small dates into one task and split a large date across several, so
+    each date is written as a few files instead of one file per task, and a
+    heavy day never lands in a single task.
+    """
+    if not partition_by:
+        return df
+    return df.hint("rebalance", *partition_by)
+
+
+def append(df: DataFrame, table: str, schema: StructType, location: str | None = None) -> None:
+    """Append rows under the table's fixed schema. A rerun adds the rows again by design.
+
+    For a date-partitioned table at ``location`` the files are written to
+    the table's folder and the new date partitions registered in one
+    ``RECOVER PARTITIONS`` (registering them one by one through
+    ``insertInto`` costs about twice as long).
+    """
+    spark = df.sparkSession
     rows = conform(df, schema)
-    _in_table_order(rows.sparkSession, rows, table).write.insertInto(table, overwrite=False)
+    if location is not None and _is_partitioned(spark, table):
+        clustered_for_write(rows).write.mode("append").partitionBy(PARTITION_COLUMN).parquet(location)
+        spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
+        spark.catalog.refreshTable(table)
+        return
+    _in_table_order(spark, rows, table).write.insertInto(table, overwrite=False)
+
+
+def _is_partitioned(spark: SparkSession, table: str) -> bool:
+    return any(c.isPartition for c in spark.catalog.listColumns(table.replace("`", "")))
 
 
 def rows_per_date(df: DataFrame) -> DataFrame:
@@ -115,7 +144,7 @@ def upsert_latest_path(
     stored = read_path_table(spark, path, schema)
     existing = stored.join(touched, stored[PARTITION_COLUMN].eqNullSafe(touched[PARTITION_COLUMN]), "left_semi")
     merged = latest_row(existing.unionByName(updates), keys, order).select(*schema.fieldNames())
-    merged = merged.checkpoint(eager=True)
+    merged = clustered_for_write(merged.checkpoint(eager=True))
     (
         merged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
