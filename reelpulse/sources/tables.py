@@ -33,8 +33,13 @@ def spread_small_scan(df: DataFrame) -> DataFrame:
     a round-robin repartition to the default parallelism is cheap; a large
     table yields at least one split per core and is left untouched.
     """
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
+    try:
+        parallelism = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the scan as planned.
+        return df
+    if splits < parallelism:
         return df.repartition(parallelism)
     return df
 

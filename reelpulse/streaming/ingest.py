@@ -37,7 +37,8 @@ def ingest_engagement_stream(
     root: str,
     file_glob: str | None = None,
     max_files_per_trigger: int | None = None,
-) -> None:
+    processing_time: str | None = None,
+):
     """Process all responses landed so far, resuming from ``root``'s checkpoint."""
     ensure_output(spark, root, "staged", STAGED)
     ensure_output(spark, root, "quarantine", QUARANTINED)
@@ -52,7 +53,7 @@ def ingest_engagement_stream(
             parsed.unpersist()
 
     stream = file_stream(spark, source_dir, schemas.VIDEO_RESPONSES, file_glob, max_files_per_trigger)
-    run_available(stream, f"{root}/_checkpoint", handle)
+    return run_available(stream, f"{root}/_checkpoint", handle, processing_time)
 
 
 def released_engagement(spark: SparkSession, root: str) -> DataFrame:
@@ -72,7 +73,8 @@ def ingest_search_stream(
     root: str,
     file_glob: str | None = None,
     max_files_per_trigger: int | None = None,
-) -> None:
+    processing_time: str | None = None,
+):
     """Process all interest points landed so far, resuming from ``root``'s checkpoint."""
     ensure_output(spark, root, "series", schemas.INTEREST_POINTS)
 
@@ -80,7 +82,7 @@ def ingest_search_stream(
         write_batch(interest.last_points(batch).select(*schemas.INTEREST_POINTS.fieldNames()), root, "series", batch_id)
 
     stream = file_stream(spark, source_dir, schemas.INTEREST_POINTS, file_glob, max_files_per_trigger)
-    run_available(stream, f"{root}/_checkpoint", handle)
+    return run_available(stream, f"{root}/_checkpoint", handle, processing_time)
 
 
 def released_search_interest(spark: SparkSession, root: str, pairings: DataFrame) -> DataFrame:

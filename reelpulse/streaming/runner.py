@@ -42,12 +42,22 @@ def read_batches(spark: SparkSession, root: str, kind: str, schema: StructType)
     return spark.read.schema(schema).parquet(f"{root}/{kind}/batch_*").select(*schema.fieldNames())
 
 
-def run_available(stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame, int], None]) -> None:
-    """Process everything available now, resuming from ``checkpoint``, then stop."""
-    query = (
-        stream.writeStream.foreachBatch(handle)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
+def run_available(
+    stream: DataFrame,
+    checkpoint: str,
+    handle: Callable[[DataFrame, int], None],
+    processing_time: str | None = None,
+):
+    """Run the stream from ``checkpoint``.
+
+    By default everything available now is processed and the call returns
+    when done (scheduled incremental runs). With ``processing_time`` (for
+    example ``"5 minutes"``) the stream keeps running and the started query
+    is returned for the caller to manage.
+    """
+    writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
+    if processing_time:
+        return writer.trigger(processingTime=processing_time).start()
+    query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
+    return query

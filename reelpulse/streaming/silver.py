@@ -25,7 +25,8 @@ def maintain_silver_stream(
     root: str,
     file_glob: str | None = None,
     max_files_per_trigger: int | None = None,
-) -> None:
+    processing_time: str | None = None,
+):
     """Fold all bronze rows landed so far into the stored silver table under ``root``."""
     table = f"{root}/silver"
     storage.ensure_path_table(spark, table, schemas.SILVER_ENGAGEMENT)
@@ -34,7 +35,7 @@ def maintain_silver_stream(
         storage.upsert_latest_path(spark, table, silver_engagement(batch), schemas.SILVER_ENGAGEMENT, SILVER_KEYS, _ORDER)
 
     stream = file_stream(spark, source_dir, schemas.ENGAGEMENT_BRONZE, file_glob, max_files_per_trigger)
-    run_available(stream, f"{root}/_checkpoint", handle)
+    return run_available(stream, f"{root}/_checkpoint", handle, processing_time)
 
 
 def stored_silver(spark: SparkSession, root: str) -> DataFrame:

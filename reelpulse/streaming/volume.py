@@ -45,14 +45,15 @@ def monitor_hourly_volume(
     root: str,
     file_glob: str | None = None,
     max_files_per_trigger: int | None = None,
-) -> None:
+    processing_time: str | None = None,
+):
     ensure_output(spark, root, "partials", PARTIAL)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_batch(hourly_partials(batch).select(*PARTIAL.fieldNames()), root, "partials", batch_id)
 
     stream = file_stream(spark, source_dir, schemas.ENGAGEMENT_BRONZE, file_glob, max_files_per_trigger)
-    run_available(stream, f"{root}/_checkpoint", handle)
+    return run_available(stream, f"{root}/_checkpoint", handle, processing_time)
 
 
 def hourly_report(spark: SparkSession, root: str) -> DataFrame:
