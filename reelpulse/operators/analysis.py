@@ -346,3 +346,52 @@ def approx_growth_quantiles(fact: DataFrame, accuracy: int = 10000) -> DataFrame
         F.col("_q")[1].alias("p90"),
         F.col("_q")[2].alias("p99"),
     )
+
+
+def calendar_dimension(fact: DataFrame) -> DataFrame:
+    """One row per calendar day from the first to the last snapshot, with date parts and coverage.
+
+    ``n_pairings`` counts pairings with a fact row that day, so days the
+    feed missed entirely show 0.
+    """
+    dated = fact.where(F.col("snapshot_date").isNotNull())
+    per_day = dated.groupBy("snapshot_date").agg(F.count_distinct("pairing_id").alias("n_pairings"))
+    w = Window.orderBy("snapshot_date")
+    until = F.coalesce(F.date_sub(F.lead("snapshot_date").over(w), 1), F.col("snapshot_date"))
+    expanded = per_day.withColumn("_until", until).select(
+        F.col("snapshot_date").alias("_observed"),
+        "n_pairings",
+        F.explode(F.sequence(F.col("snapshot_date"), F.col("_until"))).alias("calendar_date"),
+    )
+    d = F.col("calendar_date")
+    return expanded.select(
+        "calendar_date",
+        F.year(d).alias("year"),
+        F.quarter(d).alias("quarter"),
+        F.month(d).alias("month"),
+        F.weekofyear(d).alias("iso_week"),
+        F.trunc(d, "week").alias("week_start"),
+        ((F.dayofweek(d) + 5) % 7 + 1).alias("iso_day_of_week"),
+        (F.dayofweek(d).isin(1, 7)).alias("is_weekend"),
+        F.when(d == F.col("_observed"), F.col("n_pairings")).otherwise(F.lit(0).cast("bigint")).alias("n_pairings"),
+    )
+
+
+def label_growth(label_totals: DataFrame) -> DataFrame:
+    """Per genre and label: views and comments growth since the label's previous observed day.
+
+    Label totals count a shared video once, so this growth is not the sum
+    of the pairings' growth.
+    """
+    rows = label_totals.where(F.col("snapshot_date").isNotNull())
+    w = Window.partitionBy("genre", "label_id").orderBy("snapshot_date")
+    return rows.select(
+        "snapshot_date",
+        "genre",
+        "label_id",
+        "total_views",
+        "total_comments",
+        F.datediff("snapshot_date", F.lag("snapshot_date").over(w)).cast("int").alias("days_since_previous"),
+        (F.col("total_views") - F.lag("total_views").over(w)).alias("views_growth"),
+        (F.col("total_comments") - F.lag("total_comments").over(w)).alias("comments_growth"),
+    )

@@ -308,6 +308,16 @@ def label_roster_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return registry.label_roster(_t(spark, tables_dir, "pairing_registry"), _t(spark, tables_dir, "studio_labels"))
 
 
+
+def calendar_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Calendar of the engagement history with date parts and pairings captured per day."""
+    return analysis.calendar_dimension(_fact(spark, tables_dir))
+
+
+def label_daily_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Label views and comments growth within each genre, from de-duplicated label totals."""
+    return analysis.label_growth(analysis.label_genre_totals(_silver(spark, tables_dir)))
+
 # Reference SQL (DuckDB dialect, tables registered as views under their own
 # names) stating what the jobs above return; tests compare the jobs with it.
 
@@ -699,3 +709,22 @@ def engagement_profile_clusters(spark: SparkSession, tables_dir: str) -> DataFra
 
     daily = engagement.pairing_day_totals(_fact(spark, tables_dir))
     return clusters.profile_clusters(clusters.growth_profiles(daily))
+
+CALENDAR_DIMENSION_SQL = f"""{_WITH_FACT},
+days AS (SELECT snapshot_date, count(DISTINCT pairing_id) AS n FROM fact WHERE snapshot_date IS NOT NULL GROUP BY 1),
+cal AS (SELECT CAST(unnest(generate_series(min(snapshot_date), max(snapshot_date), INTERVAL 1 DAY)) AS DATE) AS d FROM days)
+SELECT cal.d AS calendar_date, CAST(year(cal.d) AS INTEGER) AS year, CAST(quarter(cal.d) AS INTEGER) AS quarter,
+       CAST(month(cal.d) AS INTEGER) AS month, CAST(weekofyear(cal.d) AS INTEGER) AS iso_week,
+       CAST(date_trunc('week', cal.d) AS DATE) AS week_start, CAST(isodow(cal.d) AS INTEGER) AS iso_day_of_week,
+       isodow(cal.d) IN (6, 7) AS is_weekend, coalesce(days.n, 0) AS n_pairings
+FROM cal LEFT JOIN days ON days.snapshot_date = cal.d
+"""
+
+LABEL_DAILY_GROWTH_SQL = f"""WITH lg AS ({LABEL_GENRE_COMPARISON_SQL})
+SELECT snapshot_date, genre, label_id, total_views, total_comments,
+       CAST(snapshot_date - lag(snapshot_date) OVER w AS INTEGER) AS days_since_previous,
+       total_views - lag(total_views) OVER w AS views_growth,
+       total_comments - lag(total_comments) OVER w AS comments_growth
+FROM lg WHERE snapshot_date IS NOT NULL
+WINDOW w AS (PARTITION BY genre, label_id ORDER BY snapshot_date)
+"""

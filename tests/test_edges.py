@@ -96,3 +96,40 @@ def test_repeated_label_id_fails_the_registry_load(spark):
     labels = spark.createDataFrame([("la", "A", None, None), ("la", "B", None, None)], schemas.STUDIO_LABELS)
     with pytest.raises(Exception, match="label_id is null or appears more than once"):
         registry.registry_with_labels(reg, labels).collect()
+
+
+def test_stamp_snapshot_orders_columns_and_keeps_the_run_date(spark):
+    from reelpulse.operators import loads
+
+    fetched = dt.datetime(2026, 1, 3, 23, 30)
+    rows = spark.createDataFrame(
+        [("p", "l", "GL", "v", 1, 2, 3, fetched)],
+        "pairing_id string, label_id string, genre string, video_id string, view_count long, like_count long, comment_count long, fetched_at timestamp",
+    )
+    out = loads.stamp_snapshot(rows, "2025-12-30", "fetched_at").first()
+    assert list(out.asDict()) == schemas.ENGAGEMENT_BRONZE.fieldNames()
+    assert out.snapshot_date == dt.date(2025, 12, 30)
+    assert out.ingested_at == fetched
+    now = loads.stamp_snapshot(rows, dt.date(2026, 1, 1)).first()
+    assert now.ingested_at is not None
+
+
+def test_search_stamp_adds_the_country(spark):
+    from reelpulse.operators import loads
+
+    rows = spark.createDataFrame([("p", "l", "GL", "kw", 7)], "pairing_id string, label_id string, genre string, keyword string, interest_score long")
+    out = loads.stamp_search_snapshot(rows, "2026-01-02").first()
+    assert out.country == "TH" and out.interest_score == 7
+
+
+def test_combined_loads_keep_duplicates_and_silver_reconciles_them(spark):
+    from reelpulse.operators import engagement, loads
+
+    row = (dt.date(2026, 1, 1), "p", "l", "GL", "v", 1, 1, 1, dt.datetime(2026, 1, 1, 1))
+    later = (dt.date(2026, 1, 1), "p", "l", "GL", "v", 2, 1, 1, dt.datetime(2026, 1, 1, 5))
+    a = spark.createDataFrame([row], schemas.ENGAGEMENT_BRONZE)
+    b = spark.createDataFrame([row, later], schemas.ENGAGEMENT_BRONZE)
+    combined = loads.combine_loads(a, b)
+    assert combined.count() == 3
+    assert [tuple(r) for r in loads.load_summary(combined).collect()] == [(dt.date(2026, 1, 1), 3)]
+    assert [r.view_count for r in engagement.silver_engagement(combined).collect()] == [2]

@@ -45,6 +45,8 @@ NAMES = [
     "keyword_collision_report",
     "shared_video_pairings",
     "label_roster_summary",
+    "calendar_dimension",
+    "label_daily_growth",
 ]
 
 
