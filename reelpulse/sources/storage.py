@@ -122,6 +122,22 @@ def read_path_table(spark: SparkSession, path: str, schema: StructType) -> DataF
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
+def touched_partitions(stored: DataFrame, updates: DataFrame) -> DataFrame:
+    """Stored rows in the date partitions that ``updates`` touches.
+
+    Dated partitions come through a plain equality semi-join, which Spark
+    prunes dynamically at the scan (a null-safe join would read every
+    partition); the null-date partition is pruned statically and read only
+    when the updates hold null dates.
+    """
+    col = PARTITION_COLUMN
+    touched = updates.where(F.col(col).isNotNull()).select(col).distinct()
+    dated = stored.join(touched, stored[col] == touched[col], "left_semi")
+    has_null = updates.where(F.col(col).isNull()).select(F.count(F.lit(1))).scalar() > 0
+    undated = stored.where(F.col(col).isNull() & has_null)
+    return dated.unionByName(undated)
+
+
 def upsert_latest_path(
     spark: SparkSession,
     path: str,
@@ -140,9 +156,7 @@ def upsert_latest_path(
     written with dynamic partition overwrite.
     """
     updates = conform(updates, schema)
-    touched = updates.select(PARTITION_COLUMN).distinct()
-    stored = read_path_table(spark, path, schema)
-    existing = stored.join(touched, stored[PARTITION_COLUMN].eqNullSafe(touched[PARTITION_COLUMN]), "left_semi")
+    existing = touched_partitions(read_path_table(spark, path, schema), updates)
     merged = latest_row(existing.unionByName(updates), keys, order).select(*schema.fieldNames())
     merged = clustered_for_write(merged.checkpoint(eager=True))
     (
