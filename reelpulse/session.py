@@ -17,11 +17,19 @@ from pyspark.sql import SparkSession
 # from runtime sizes (broadcasting only sides measured below the threshold)
 # and splits skewed shuffle partitions; the session time zone does not
 # affect results because every time conversion is written zone-explicitly.
+# Adaptive execution coalesces small post-shuffle partitions (keeping the
+# cluster's parallelism) and splits partitions above the advisory size when
+# they are skewed, so one setting serves a test table and 100 TB alike. Set
+# spark.sql.shuffle.partitions high enough for the largest shuffle (a few
+# thousand at 100 TB); it is only the starting point.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256MB",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "32MB",
+    "spark.sql.files.maxPartitionBytes": "256MB",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
 }
 
