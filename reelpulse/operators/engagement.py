@@ -65,7 +65,17 @@ def content_engagement(silver: DataFrame) -> DataFrame:
     ).select(*CONTENT_ENGAGEMENT_FACT.fieldNames())
 
 
-def content_engagement_from_bronze(bronze: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
+def content_engagement_from_bronze(bronze: DataFrame, zone: str = LOCAL_ZONE, by_pairing: bool = False) -> DataFrame:
+    """Gold straight from bronze.
+
+    With ``by_pairing`` bronze is hash-partitioned by pairing_id once and
+    silver, the daily totals and the delta window all reuse that layout: one
+    exchange instead of three. That suits many pairings of similar size; the
+    default plan pre-aggregates before every shuffle instead, which keeps a
+    pairing holding a large share of the rows from landing in one task.
+    """
+    if by_pairing:
+        bronze = bronze.repartition("pairing_id")
     return content_engagement(silver_engagement(bronze, zone))
 
 

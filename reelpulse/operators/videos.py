@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelpulse.operators.registry import artist_pairings, validated_pairings
-from reelpulse.operators.snapshots import earliest_row, latest_row
+from reelpulse.operators.snapshots import earliest_row
 
 # View-count milestones, in views: 100 thousand up to 1 billion.
 VIEW_MILESTONES = (100_000, 1_000_000, 10_000_000, 100_000_000, 1_000_000_000)

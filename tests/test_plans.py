@@ -50,3 +50,16 @@ def test_date_filter_on_silver_reaches_the_scan(spark, sf001):
 def test_late_arrival_report_reads_only_three_columns(spark, sf001):
     plan = _plan(reports.late_arrival_report(spark, sf001))
     assert "ReadSchema: struct<snapshot_date:date,pairing_id:string,ingested_at:timestamp>" in plan
+
+
+def test_partitioning_by_pairing_gives_one_exchange_and_the_same_gold(spark, odd):
+    bronze = read_parquet(spark, table_path(odd, "engagement_bronze"), schemas.ENGAGEMENT_BRONZE)
+    one = engagement.content_engagement_from_bronze(bronze, by_pairing=True)
+    three = engagement.content_engagement_from_bronze(bronze)
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        assert _plan(one).count("Exchange hashpartitioning") == 1
+        assert _plan(three).count("Exchange hashpartitioning") == 3
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert one.exceptAll(three).count() == 0 and three.exceptAll(one).count() == 0
