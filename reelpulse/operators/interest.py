@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelpulse.operators.registry import keyword_owners
@@ -44,7 +44,8 @@ def last_points(points: DataFrame) -> DataFrame:
     )
 
 
-def usable_score(score) -> F.Column:
+def usable_score(score: Column) -> Column:
+    """A score that is neither null nor NaN."""
     return score.isNotNull() & ~F.isnan(score)
 
 

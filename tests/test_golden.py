@@ -139,3 +139,31 @@ def test_deltas_telescope_to_last_minus_first(spark, rows):
         rs.sort(key=lambda r: tuple((x is not None, x) for x in (r.snapshot_date, r.label_id, r.genre)))
         if all(r.total_views is not None for r in rs):
             assert sum(r.views_delta_1d or 0 for r in rs[1:]) == rs[-1].total_views - rs[0].total_views
+
+
+_search_rows = st.lists(
+    st.tuples(
+        st.sampled_from([D(2026, 7, 1), D(2026, 7, 2), None]),
+        st.sampled_from(["pa", None]),
+        st.sampled_from(["la", "lb", None]),
+        st.sampled_from(["GL", None]),
+        st.sampled_from(["kw", "Kw", "kw "]),
+        st.sampled_from(["TH", None]),
+        st.integers(0, 100),
+        st.sampled_from([T(2026, 7, 1, h) for h in (1, 2)]),
+    ),
+    min_size=1,
+    max_size=20,
+)
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=list(HealthCheck))
+@given(rows=_search_rows)
+def test_search_dedup_ignores_repeats_and_order(spark, rows):
+    from reelpulse.operators import interest
+
+    once = interest.search_interest_dedup(spark.createDataFrame(rows, schemas.SEARCH_BRONZE))
+    again = interest.search_interest_dedup(spark.createDataFrame(rows[::-1] + rows, schemas.SEARCH_BRONZE).repartition(3))
+    assert sorted(map(tuple, once.collect()), key=repr) == sorted(map(tuple, again.collect()), key=repr)
+    keys = [(r.snapshot_date, r.pairing_id, r.keyword, r.country) for r in once.collect()]
+    assert len(keys) == len(set(keys))

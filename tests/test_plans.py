@@ -63,3 +63,15 @@ def test_partitioning_by_pairing_gives_one_exchange_and_the_same_gold(spark, odd
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert one.exceptAll(three).count() == 0 and three.exceptAll(one).count() == 0
+
+
+def test_spread_leaves_multi_split_scans_alone(spark, tmp_path):
+    from reelpulse.sources.tables import spread_small_scan
+
+    parallelism = spark.sparkContext.defaultParallelism
+    wide = spark.range(0, 1000, numPartitions=parallelism * 2)
+    assert spread_small_scan(wide) is wide
+    path = str(tmp_path / "one")
+    spark.range(0, 1000, numPartitions=1).write.parquet(path)
+    narrow = spark.read.parquet(path)
+    assert spread_small_scan(narrow).rdd.getNumPartitions() == parallelism
