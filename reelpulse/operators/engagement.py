@@ -56,7 +56,11 @@ def content_engagement(silver: DataFrame) -> DataFrame:
     shuffle; the delta window then runs over the small daily table, one
     partition per pairing (null pairing_id rows form one pairing).
     """
-    totals = daily_totals(silver)
+    return content_engagement_from_totals(daily_totals(silver))
+
+
+def content_engagement_from_totals(totals: DataFrame) -> DataFrame:
+    """Add view and comment growth to daily totals (one row per day, pairing, label and genre)."""
     return with_previous_deltas(
         totals,
         ["pairing_id"],

@@ -147,3 +147,24 @@ def test_append_rejects_a_changed_shape(spark):
     df = spark.createDataFrame([(1,)], "x int")
     with pytest.raises(ValueError):
         storage.conform(df, schemas.ENGAGEMENT_BRONZE)
+
+
+@pytest.mark.parametrize("data", ["sf001", "odd"])
+def test_incremental_refresh_equals_full_rebuild(spark, request, data):
+    from reelpulse.plans import incremental
+
+    tables_dir = request.getfixturevalue(data)
+    root = tempfile.mkdtemp(prefix="stores-")
+    silver_path, gold_path = f"{root}/silver", f"{root}/gold"
+    bronze = read_table(spark, tables_dir, "engagement_bronze")
+    history, late = bronze.randomSplit([0.8, 0.2], seed=11)
+    history = history.checkpoint()
+    late = late.checkpoint()
+    incremental.build_stores(spark, history, silver_path, gold_path)
+    load = models.ingest_video_engagement(spark, tables_dir).unionByName(late)
+    incremental.apply_load(spark, load, silver_path, gold_path)
+    everything = bronze.unionByName(models.ingest_video_engagement(spark, tables_dir))
+    _same(incremental.stored_gold(spark, gold_path), engagement.content_engagement_from_bronze(everything))
+    _same(incremental.stored_silver(spark, silver_path), engagement.silver_engagement(everything))
+    incremental.apply_load(spark, load, silver_path, gold_path)
+    _same(incremental.stored_gold(spark, gold_path), engagement.content_engagement_from_bronze(everything))
