@@ -201,3 +201,79 @@ FROM (SELECT run_id, keyword, score, snapshot_date,
       FROM interest_points) p
 WHERE rn = 1 AND score IS NOT NULL AND NOT (CAST(score AS VARCHAR) ILIKE '%nan%')
 """
+
+
+def _counter_text_sql(item: str, key: str) -> str:
+    path = f"'$.statistics.{key}'"
+    return (
+        f"trim(CASE WHEN json_type({item}, {path}) = 'VARCHAR' THEN json_extract_string({item}, {path}) "
+        f"ELSE CAST(json_extract({item}, {path}) AS VARCHAR) END, ' ')"
+    )
+
+
+def _counter_ok_sql(item: str, key: str) -> str:
+    text = _counter_text_sql(item, key)
+    kind = f"json_type({item}, '$.statistics.{key}')"
+    return (
+        f"({kind} IS NULL OR {kind} = 'NULL' OR "
+        f"(regexp_full_match({text}, '[+-]?[0-9]+') AND TRY_CAST({text} AS BIGINT) IS NOT NULL))"
+    )
+
+
+def _counter_value_sql(item: str, key: str) -> str:
+    text = _counter_text_sql(item, key)
+    return f"CASE WHEN {_counter_ok_sql(item, key)} THEN coalesce(TRY_CAST({text} AS BIGINT), 0) END"
+
+
+_COUNTER_KEYS_SQL = ("viewCount", "likeCount", "commentCount")
+
+# Every response with its items (as JSON values) and its first failing reason.
+RESPONSE_CHECKS_SQL = f"""
+WITH r AS (SELECT *, CASE WHEN json_valid(body) THEN CAST(body AS JSON) END AS j FROM video_responses),
+i AS (SELECT *, CASE WHEN json_type(j) = 'OBJECT' AND json_type(j, '$.items') = 'ARRAY'
+                     THEN CAST(json_extract(j, '$.items') AS JSON[]) END AS items FROM r)
+SELECT *,
+  CASE
+    WHEN status IS NULL OR status <> 200 THEN 'status'
+    WHEN body IS NULL OR regexp_full_match(body, '\\s*') THEN 'empty_body'
+    WHEN j IS NULL OR json_type(j) <> 'OBJECT'
+         OR coalesce(json_type(j, '$.items'), 'NULL') NOT IN ('ARRAY', 'NULL')
+         OR coalesce(list_bool_or(list_transform(coalesce(items, CAST([] AS JSON[])), lambda x:
+              json_type(x) NOT IN ('OBJECT', 'NULL')
+              OR coalesce(json_type(x, '$.statistics'), 'NULL') NOT IN ('OBJECT', 'NULL'))), false) THEN 'malformed_json'
+    WHEN coalesce(list_bool_or(list_transform(coalesce(items, CAST([] AS JSON[])), lambda x:
+              coalesce(json_type(x, '$.id'), 'MISSING') <> 'VARCHAR')), false) THEN 'missing_id'
+    WHEN coalesce(list_bool_or(list_transform(coalesce(items, CAST([] AS JSON[])), lambda x:
+              NOT ({' AND '.join(_counter_ok_sql('x', k) for k in _COUNTER_KEYS_SQL)}))), false) THEN 'bad_counter'
+  END AS failure
+FROM i
+"""
+
+FAILED_RUN_REPORT_SQL = f"""
+SELECT request_id, run_id, snapshot_date, pairing_id, status, failure AS reason
+FROM ({RESPONSE_CHECKS_SQL}) c WHERE failure IS NOT NULL
+"""
+
+PARSE_VIDEO_STATS_SQL = f"""
+WITH c AS ({RESPONSE_CHECKS_SQL}),
+x AS (SELECT request_id, run_id, snapshot_date, pairing_id, failure, unnest(items) AS x FROM c WHERE items IS NOT NULL)
+SELECT request_id, run_id, snapshot_date, pairing_id, json_extract_string(x, '$.id') AS video_id,
+       {_counter_value_sql('x', 'viewCount')} AS view_count,
+       {_counter_value_sql('x', 'likeCount')} AS like_count,
+       {_counter_value_sql('x', 'commentCount')} AS comment_count,
+       failure AS response_failure
+FROM x
+"""
+
+INGEST_VIDEO_ENGAGEMENT_SQL = f"""
+WITH c AS ({RESPONSE_CHECKS_SQL}),
+runs AS (SELECT run_id, bool_or(failure IS NOT NULL) AS failed FROM c GROUP BY run_id),
+x AS (SELECT c.snapshot_date, c.pairing_id, c.fetched_at, unnest(c.items) AS x
+      FROM c JOIN runs USING (run_id) WHERE NOT runs.failed AND c.items IS NOT NULL)
+SELECT x.snapshot_date, x.pairing_id, p.label_id, p.genre, json_extract_string(x.x, '$.id') AS video_id,
+       {_counter_value_sql('x.x', 'viewCount')} AS view_count,
+       {_counter_value_sql('x.x', 'likeCount')} AS like_count,
+       {_counter_value_sql('x.x', 'commentCount')} AS comment_count,
+       x.fetched_at AS ingested_at
+FROM x JOIN pairing_registry p ON p.pairing_id = x.pairing_id
+"""

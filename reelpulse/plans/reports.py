@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reelpulse.operators import analysis, engagement, interest, quality, registry, responses, videos
 from reelpulse.plans.models import (
     CONTENT_ENGAGEMENT_FACT_SQL,
+    FAILED_RUN_REPORT_SQL,
     KEYWORD_OWNERS_SQL,
     SEARCH_INTEREST_DEDUP_SQL,
     SILVER_ENGAGEMENT_SQL,

@@ -169,6 +169,8 @@ def test_counter_defaults_and_wide_values(spark):
         ('{"items":[{"id":"v9","statistics":{"commentCount":"9223372036854775808"}}]}', "bad_counter"),
         ('{"items":[{"statistics":{}}]}', "missing_id"),
         ('{"items":[{"id":null}]}', "missing_id"),
+        ('{"items":[{"id":5}]}', "missing_id"),
+        ('{"items":[{"id":{"v":"x"}}]}', "missing_id"),
         ('{"items":[{"id":"v9"', "malformed_json"),
         ("   ", "empty_body"),
         (None, "empty_body"),
@@ -313,3 +315,10 @@ def test_parsed_items_match_brute_force(spark, request, data):
                  reasons[r["request_id"]])
             )
     assert_same_rows(models.parse_video_stats(spark, tables_dir), expected)
+
+
+def test_an_escaped_id_inside_text_is_not_an_item_id(spark):
+    # Made-up body: a text field quoting an "id" key must not count as a numeric id.
+    body = '{"items":[{"id":"v1","note":"say \\"id\\": 5","statistics":{"viewCount":"3"}}]}'
+    out = responses.ingest_engagement(_responses(spark, [body]), _registry(spark)).collect()
+    assert [(r.video_id, r.view_count) for r in out] == [("v1", 3)]

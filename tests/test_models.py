@@ -16,6 +16,8 @@ CASES = [
     (models.resolve_keywords, models.RESOLVE_KEYWORDS_SQL),
     (models.daily_totals, models.DAILY_TOTALS_SQL),
     (models.latest_interest, models.LATEST_INTEREST_SQL),
+    (models.ingest_video_engagement, models.INGEST_VIDEO_ENGAGEMENT_SQL),
+    (models.parse_video_stats, models.PARSE_VIDEO_STATS_SQL),
 ]
 
 

@@ -47,6 +47,7 @@ NAMES = [
     "label_roster_summary",
     "calendar_dimension",
     "label_daily_growth",
+    "failed_run_report",
 ]
 
 
