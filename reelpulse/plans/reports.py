@@ -6,8 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelpulse.operators import analysis, engagement, interest, quality, registry, responses, videos
 from reelpulse.plans.models import (
+    CATCH_UP_RUNS_SQL,
     CONTENT_ENGAGEMENT_FACT_SQL,
     FAILED_RUN_REPORT_SQL,
+    INGEST_RUN_SUMMARY_SQL,
+    RESPONSE_PAYLOAD_PROFILE_SQL,
+    VANISHED_VIDEO_REPORT_SQL,
     KEYWORD_OWNERS_SQL,
     SEARCH_INTEREST_DEDUP_SQL,
     SILVER_ENGAGEMENT_SQL,

@@ -48,6 +48,10 @@ NAMES = [
     "calendar_dimension",
     "label_daily_growth",
     "failed_run_report",
+    "ingest_run_summary",
+    "catch_up_runs",
+    "response_payload_profile",
+    "vanished_video_report",
 ]
 
 
