@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reelpulse import schemas
 from reelpulse.operators import engagement, responses
 from reelpulse.operators.engagement import SILVER_KEYS, SILVER_ORDER
+from reelpulse.plans.maintenance import DAILY_ENGAGEMENT_REFRESH_SQL
 from reelpulse.session import workspace
 from reelpulse.sources import storage
 from reelpulse.sources.tables import read_table
@@ -79,3 +80,7 @@ def incremental_engagement_refresh(spark: SparkSession, tables_dir: str) -> Data
     load = responses.ingest_engagement(read_table(spark, tables_dir, "video_responses"), read_table(spark, tables_dir, "pairing_registry"))
     apply_load(spark, load, silver_path, gold_path)
     return stored_gold(spark, gold_path).select(*schemas.CONTENT_ENGAGEMENT_FACT.fieldNames())
+
+
+# Reference SQL: the same gold as a full rebuild over bronze plus the load.
+INCREMENTAL_ENGAGEMENT_REFRESH_SQL = DAILY_ENGAGEMENT_REFRESH_SQL

@@ -18,6 +18,13 @@ from reelpulse.functions.time import LOCAL_ZONE
 from reelpulse.operators import engagement, interest, quality, responses
 from reelpulse.operators.engagement import SILVER_KEYS, SILVER_ORDER
 from reelpulse.operators.interest import SEARCH_KEYS, SEARCH_ORDER
+from reelpulse.plans.models import (
+    CONTENT_ENGAGEMENT_FACT_SQL,
+    INGEST_SEARCH_INTEREST_SQL,
+    INGEST_VIDEO_ENGAGEMENT_SQL,
+    SEARCH_INTEREST_DEDUP_SQL,
+    SILVER_ENGAGEMENT_SQL,
+)
 from reelpulse.session import workspace
 from reelpulse.sources import storage
 from reelpulse.sources.tables import read_table, table_path
@@ -212,3 +219,25 @@ def search_interest_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     ).checkpoint(eager=True)
     merge_search(spark, wh, load)
     return spark.table(wh.table("search_interest_dedup")).select(*schemas.SEARCH_BRONZE.fieldNames())
+
+
+# Reference SQL (DuckDB dialect, tables registered as views under their own
+# names) stating what the jobs above return: the models over bronze plus the
+# rows the landed responses or series produce.
+
+_ALL_BRONZE = f"""all_bronze AS (
+  SELECT * FROM engagement_bronze
+  UNION ALL SELECT * FROM ({INGEST_VIDEO_ENGAGEMENT_SQL}) landed)"""
+
+DAILY_ENGAGEMENT_REFRESH_SQL = f"""WITH {_ALL_BRONZE}
+SELECT * FROM ({CONTENT_ENGAGEMENT_FACT_SQL.replace("FROM engagement_bronze", "FROM all_bronze")}) gold
+"""
+
+SILVER_ENGAGEMENT_UPSERT_SQL = f"""WITH {_ALL_BRONZE}
+SELECT * FROM ({SILVER_ENGAGEMENT_SQL.replace("FROM engagement_bronze", "FROM all_bronze")}) silver
+"""
+
+SEARCH_INTEREST_MERGE_SQL = f"""WITH all_search AS (
+  SELECT * FROM search_bronze UNION ALL SELECT * FROM ({INGEST_SEARCH_INTEREST_SQL}) landed)
+SELECT * FROM ({SEARCH_INTEREST_DEDUP_SQL.replace("FROM search_bronze", "FROM all_search")}) dedup
+"""

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelpulse.plans.models import INGEST_SEARCH_INTEREST_SQL, INGEST_VIDEO_ENGAGEMENT_SQL, SILVER_ENGAGEMENT_SQL
 from reelpulse.session import workspace
 from reelpulse.sources.tables import read_table
 from reelpulse.streaming import ingest, silver, volume
@@ -41,3 +42,14 @@ def hourly_ingest_volume_stream(spark: SparkSession, tables_dir: str) -> DataFra
     root = workspace(spark, "hourly_ingest_volume_stream")
     volume.monitor_hourly_volume(spark, tables_dir, root, file_glob="engagement_bronze.parquet")
     return volume.hourly_report(spark, root)
+
+
+# Reference SQL: once all input is processed, each stream equals its batch job.
+ENGAGEMENT_STREAM_INGEST_SQL = INGEST_VIDEO_ENGAGEMENT_SQL
+SEARCH_INTEREST_STREAM_INGEST_SQL = INGEST_SEARCH_INTEREST_SQL
+SILVER_ENGAGEMENT_STREAM_SQL = SILVER_ENGAGEMENT_SQL
+HOURLY_INGEST_VOLUME_STREAM_SQL = """
+SELECT to_timestamp(floor(epoch(ingested_at) / 3600) * 3600) AS window_start, count(*) AS n_rows,
+       count(DISTINCT pairing_id) AS n_pairings, count(DISTINCT video_id) AS n_videos
+FROM engagement_bronze WHERE ingested_at IS NOT NULL GROUP BY 1
+"""
