@@ -66,7 +66,6 @@ def search_interest_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return interest.search_interest_dedup(_t(spark, tables_dir, "search_bronze"))
 
 
-
 def resolve_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per search keyword with the pairing that owns it (latest in registry order)."""
     return registry.keyword_owners(_t(spark, tables_dir, "pairing_registry"))
@@ -220,12 +219,12 @@ def _counter_ok_sql(item: str, key: str) -> str:
     )
 
 
-def _counter_value_sql(item: str, key: str) -> str:
+def counter_value_sql(item: str, key: str) -> str:
     text = _counter_text_sql(item, key)
     return f"CASE WHEN {_counter_ok_sql(item, key)} THEN coalesce(TRY_CAST({text} AS BIGINT), 0) END"
 
 
-_COUNTER_KEYS_SQL = ("viewCount", "likeCount", "commentCount")
+COUNTER_KEYS_SQL = ("viewCount", "likeCount", "commentCount")
 
 # Every response with its items (as JSON values) and its first failing reason.
 RESPONSE_CHECKS_SQL = f"""
@@ -244,23 +243,19 @@ SELECT *,
     WHEN coalesce(list_bool_or(list_transform(coalesce(items, CAST([] AS JSON[])), lambda x:
               coalesce(json_type(x, '$.id'), 'MISSING') <> 'VARCHAR')), false) THEN 'missing_id'
     WHEN coalesce(list_bool_or(list_transform(coalesce(items, CAST([] AS JSON[])), lambda x:
-              NOT ({' AND '.join(_counter_ok_sql('x', k) for k in _COUNTER_KEYS_SQL)}))), false) THEN 'bad_counter'
+              NOT ({' AND '.join(_counter_ok_sql('x', k) for k in COUNTER_KEYS_SQL)}))), false) THEN 'bad_counter'
   END AS failure
 FROM i
 """
 
-FAILED_RUN_REPORT_SQL = f"""
-SELECT request_id, run_id, snapshot_date, pairing_id, status, failure AS reason
-FROM ({RESPONSE_CHECKS_SQL}) c WHERE failure IS NOT NULL
-"""
 
 PARSE_VIDEO_STATS_SQL = f"""
 WITH c AS ({RESPONSE_CHECKS_SQL}),
 x AS (SELECT request_id, run_id, snapshot_date, pairing_id, failure, unnest(items) AS x FROM c WHERE items IS NOT NULL)
 SELECT request_id, run_id, snapshot_date, pairing_id, json_extract_string(x, '$.id') AS video_id,
-       {_counter_value_sql('x', 'viewCount')} AS view_count,
-       {_counter_value_sql('x', 'likeCount')} AS like_count,
-       {_counter_value_sql('x', 'commentCount')} AS comment_count,
+       {counter_value_sql('x', 'viewCount')} AS view_count,
+       {counter_value_sql('x', 'likeCount')} AS like_count,
+       {counter_value_sql('x', 'commentCount')} AS comment_count,
        failure AS response_failure
 FROM x
 """
@@ -271,54 +266,9 @@ runs AS (SELECT run_id, bool_or(failure IS NOT NULL) AS failed FROM c GROUP BY r
 x AS (SELECT c.snapshot_date, c.pairing_id, c.fetched_at, unnest(c.items) AS x
       FROM c JOIN runs USING (run_id) WHERE NOT runs.failed AND c.items IS NOT NULL)
 SELECT x.snapshot_date, x.pairing_id, p.label_id, p.genre, json_extract_string(x.x, '$.id') AS video_id,
-       {_counter_value_sql('x.x', 'viewCount')} AS view_count,
-       {_counter_value_sql('x.x', 'likeCount')} AS like_count,
-       {_counter_value_sql('x.x', 'commentCount')} AS comment_count,
+       {counter_value_sql('x.x', 'viewCount')} AS view_count,
+       {counter_value_sql('x.x', 'likeCount')} AS like_count,
+       {counter_value_sql('x.x', 'commentCount')} AS comment_count,
        x.fetched_at AS ingested_at
 FROM x JOIN pairing_registry p ON p.pairing_id = x.pairing_id
 """
-
-INGEST_RUN_SUMMARY_SQL = f"""
-WITH c AS ({RESPONSE_CHECKS_SQL})
-SELECT run_id, min(snapshot_date) AS snapshot_date, count(*) AS n_responses, count(DISTINCT pairing_id) AS n_pairings,
-       NOT bool_or(failure IS NOT NULL) AS loaded,
-       CASE WHEN bool_or(failure IS NOT NULL) THEN CAST(0 AS BIGINT)
-            ELSE CAST(sum(CASE WHEN pairing_id IN (SELECT pairing_id FROM pairing_registry) THEN coalesce(len(items), 0) ELSE 0 END) AS BIGINT)
-       END AS n_rows
-FROM c GROUP BY run_id
-"""
-
-CATCH_UP_RUNS_SQL = f"""
-WITH s AS ({INGEST_RUN_SUMMARY_SQL}),
-f AS (SELECT run_id, CAST(make_timestamp(epoch_us(min(fetched_at))) AS DATE) AS fetch_date FROM video_responses GROUP BY run_id)
-SELECT s.run_id, s.snapshot_date, f.fetch_date, CAST(f.fetch_date - s.snapshot_date AS INTEGER) AS days_late,
-       s.n_responses, s.loaded, s.n_rows
-FROM s JOIN f USING (run_id) WHERE s.snapshot_date < f.fetch_date
-"""
-
-RESPONSE_PAYLOAD_PROFILE_SQL = f"""
-WITH c AS ({RESPONSE_CHECKS_SQL}),
-runs AS (SELECT run_id FROM c GROUP BY run_id HAVING NOT bool_or(failure IS NOT NULL)),
-x AS (SELECT c.snapshot_date, unnest(c.items) AS x FROM c JOIN runs USING (run_id) WHERE c.items IS NOT NULL)
-SELECT snapshot_date, count(*) AS n_items,
-       count(*) FILTER (WHERE coalesce(json_type(x, '$.statistics'), 'NULL') = 'NULL') AS n_no_statistics,
-       count(*) FILTER (WHERE json_type(x, '$.statistics') = 'OBJECT'
-                        AND coalesce(json_type(x, '$.statistics.likeCount'), 'NULL') = 'NULL') AS n_no_likes,
-       count(*) FILTER (WHERE json_type(x, '$.statistics') = 'OBJECT'
-                        AND coalesce(json_type(x, '$.statistics.commentCount'), 'NULL') = 'NULL') AS n_no_comments,
-       count(*) FILTER (WHERE {' OR '.join(f"coalesce({_counter_value_sql('x', k)}, 0) > 2147483647" for k in _COUNTER_KEYS_SQL)}) AS n_over_int32
-FROM x GROUP BY snapshot_date
-"""
-
-VANISHED_VIDEO_REPORT_SQL = f"""
-WITH c AS ({RESPONSE_CHECKS_SQL}),
-runs AS (SELECT run_id, min(snapshot_date) AS snapshot_date FROM c GROUP BY run_id HAVING NOT bool_or(failure IS NOT NULL)),
-asked AS (SELECT DISTINCT c.run_id, c.pairing_id FROM c JOIN runs USING (run_id)),
-got AS (SELECT c.run_id, c.pairing_id, json_extract_string(unnest(c.items), '$.id') AS video_id
-        FROM c JOIN runs USING (run_id) WHERE c.items IS NOT NULL),
-listed AS (SELECT DISTINCT pairing_id, unnest(youtube_video_ids) AS video_id FROM pairing_registry)
-SELECT a.run_id, a.pairing_id, l.video_id, runs.snapshot_date
-FROM asked a JOIN listed l ON l.pairing_id = a.pairing_id JOIN runs ON runs.run_id = a.run_id
-WHERE l.video_id IS NOT NULL
-  AND NOT EXISTS (SELECT 1 FROM got g WHERE g.run_id = a.run_id AND g.pairing_id = a.pairing_id AND g.video_id = l.video_id)
-"""
