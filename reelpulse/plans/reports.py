@@ -781,3 +781,22 @@ FROM asked a JOIN listed l ON l.pairing_id = a.pairing_id JOIN runs ON runs.run_
 WHERE l.video_id IS NOT NULL
   AND NOT EXISTS (SELECT 1 FROM got g WHERE g.run_id = a.run_id AND g.pairing_id = a.pairing_id AND g.video_id = l.video_id)
 """
+
+# Reachability over pairings that share a video; the component's smallest id names it.
+FRANCHISE_CLUSTERS_SQL = """
+WITH RECURSIVE
+nodes AS (SELECT DISTINCT pairing_id FROM pairing_registry WHERE pairing_id IS NOT NULL),
+links AS (SELECT DISTINCT pairing_id, video_id FROM (
+            SELECT pairing_id, unnest(youtube_video_ids) AS video_id FROM pairing_registry WHERE pairing_id IS NOT NULL)
+          WHERE video_id IS NOT NULL),
+edges AS (SELECT DISTINCT a.pairing_id AS src, b.pairing_id AS dst FROM links a JOIN links b ON a.video_id = b.video_id),
+reach(src, dst) AS (
+  SELECT pairing_id, pairing_id FROM nodes
+  UNION
+  SELECT r.src, e.dst FROM reach r JOIN edges e ON e.src = r.dst),
+comp AS (SELECT src AS pairing_id, min(dst) AS cluster_id FROM reach GROUP BY src),
+sizes AS (SELECT cluster_id, count(*) AS cluster_size FROM comp GROUP BY cluster_id),
+videos AS (SELECT c.cluster_id, count(DISTINCT l.video_id) AS n_videos FROM comp c JOIN links l USING (pairing_id) GROUP BY c.cluster_id)
+SELECT c.pairing_id, c.cluster_id, s.cluster_size, coalesce(v.n_videos, 0) AS n_videos
+FROM comp c JOIN sizes s USING (cluster_id) LEFT JOIN videos v USING (cluster_id)
+"""

@@ -52,6 +52,7 @@ NAMES = [
     "catch_up_runs",
     "response_payload_profile",
     "vanished_video_report",
+    "franchise_clusters",
 ]
 
 
