@@ -169,3 +169,33 @@ def coverage(pairings: DataFrame, search: DataFrame) -> DataFrame:
         F.coalesce("n_days_scored", F.lit(0).cast("bigint")).alias("n_days_scored"),
         "last_scored_date",
     )
+
+
+def keyword_health(points: DataFrame, pairings: DataFrame) -> DataFrame:
+    """Per owned keyword: search runs in which its series was usable, unusable or missing.
+
+    A run that fetched no series for the keyword counts as missing; that
+    number is all runs minus the runs that returned a series, so runs are
+    never paired with every keyword.
+    """
+    n_runs = points.select(F.count_distinct("run_id")).scalar()
+    last = last_points(points)
+    usable = usable_score(F.col("score"))
+    per_keyword = last.groupBy("keyword").agg(
+        F.count(F.lit(1)).alias("n_fetched"),
+        F.count_if(usable).alias("n_usable"),
+        F.max(F.when(usable, F.col("snapshot_date"))).alias("last_usable_date"),
+    )
+    owners = keyword_owners(pairings).select("keyword", "pairing_id")
+    joined = owners.join(per_keyword, "keyword", "left")
+    zero = F.lit(0).cast("bigint")
+    fetched = F.coalesce("n_fetched", zero)
+    return joined.select(
+        "keyword",
+        "pairing_id",
+        n_runs.cast("bigint").alias("n_runs"),
+        F.coalesce("n_usable", zero).alias("n_usable"),
+        (fetched - F.coalesce("n_usable", zero)).alias("n_unusable"),
+        (n_runs - fetched).cast("bigint").alias("n_missing"),
+        "last_usable_date",
+    )

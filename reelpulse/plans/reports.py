@@ -321,6 +321,11 @@ def label_daily_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Label views and comments growth within each genre, from de-duplicated label totals."""
     return analysis.label_growth(analysis.label_genre_totals(_silver(spark, tables_dir)))
 
+
+def search_keyword_health(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per owned keyword: search runs with a usable, unusable or missing series, and the last usable day."""
+    return interest.keyword_health(_t(spark, tables_dir, "interest_points"), _t(spark, tables_dir, "pairing_registry"))
+
 # Reference SQL (DuckDB dialect, tables registered as views under their own
 # names) stating what the jobs above return; tests compare the jobs with it.
 
@@ -800,3 +805,18 @@ videos AS (SELECT c.cluster_id, count(DISTINCT l.video_id) AS n_videos FROM comp
 SELECT c.pairing_id, c.cluster_id, s.cluster_size, coalesce(v.n_videos, 0) AS n_videos
 FROM comp c JOIN sizes s USING (cluster_id) LEFT JOIN videos v USING (cluster_id)
 """
+
+SEARCH_KEYWORD_HEALTH_SQL = f"""
+WITH last AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY run_id, keyword ORDER BY point_ts DESC) AS rn
+                             FROM interest_points) WHERE rn = 1),
+k AS (SELECT keyword, count(*) AS n_fetched,
+             count(*) FILTER (WHERE score IS NOT NULL AND NOT (CAST(score AS VARCHAR) ILIKE '%nan%')) AS n_usable,
+             max(snapshot_date) FILTER (WHERE score IS NOT NULL AND NOT (CAST(score AS VARCHAR) ILIKE '%nan%')) AS last_usable_date
+      FROM last GROUP BY keyword),
+owners AS ({KEYWORD_OWNERS_SQL}),
+runs AS (SELECT count(DISTINCT run_id) AS n FROM interest_points)
+SELECT o.keyword, o.pairing_id, runs.n AS n_runs, coalesce(k.n_usable, 0) AS n_usable,
+       coalesce(k.n_fetched, 0) - coalesce(k.n_usable, 0) AS n_unusable, runs.n - coalesce(k.n_fetched, 0) AS n_missing,
+       k.last_usable_date
+FROM owners o CROSS JOIN runs LEFT JOIN k ON k.keyword = o.keyword
+"""

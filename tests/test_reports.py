@@ -53,6 +53,7 @@ NAMES = [
     "response_payload_profile",
     "vanished_video_report",
     "franchise_clusters",
+    "search_keyword_health",
 ]
 
 
