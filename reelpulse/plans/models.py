@@ -52,8 +52,13 @@ def recent_search_interest(spark: SparkSession, tables_dir: str, n: int = 20) ->
 
 
 def source_not_null_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The five not-null checks over bronze, silver and gold (silver and gold counts derived from bronze)."""
-    return quality.not_null_audit_from_bronze(_t(spark, tables_dir, "engagement_bronze"), _t(spark, tables_dir, "search_bronze"))
+    """The five not-null checks over bronze, silver and gold (silver and gold counts derived from bronze).
+
+    Every scan here is filtered or reduced to a count at once, so bronze is
+    read as planned.
+    """
+    bronze = read_table(spark, tables_dir, "engagement_bronze", spread=False)
+    return quality.not_null_audit_from_bronze(bronze, _t(spark, tables_dir, "search_bronze"))
 
 
 def registry_load(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -49,7 +49,11 @@ def spread_small_scan(df: DataFrame) -> DataFrame:
 SPREAD_TABLES = frozenset({"engagement_bronze", "video_responses"})
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Scan a stored table of ``tables_dir`` by name."""
+def read_table(spark: SparkSession, tables_dir: str, name: str, spread: bool = True) -> DataFrame:
+    """Scan a stored table of ``tables_dir`` by name.
+
+    ``spread=False`` keeps the scan as planned, for jobs that filter the
+    table down before any heavy work.
+    """
     df = read_parquet(spark, table_path(tables_dir, name), schemas.TABLES[name])
-    return spread_small_scan(df) if name in SPREAD_TABLES else df
+    return spread_small_scan(df) if spread and name in SPREAD_TABLES else df
