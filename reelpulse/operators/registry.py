@@ -66,15 +66,6 @@ def pairing_videos(pairings: DataFrame) -> DataFrame:
     )
 
 
-def pairing_video_set(pairings: DataFrame) -> DataFrame:
-    """Distinct (pairing_id, label_id, video_id) links with non-null ids."""
-    return (
-        pairings.select("pairing_id", "label_id", F.explode("youtube_video_ids").alias("video_id"))
-        .where(F.col("video_id").isNotNull())
-        .distinct()
-    )
-
-
 def video_id_batches(pairings: DataFrame, size: int = MAX_IDS_PER_REQUEST) -> DataFrame:
     """Cut each pairing's list, in order, into comma-joined groups of at most ``size``.
 
