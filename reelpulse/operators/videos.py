@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelpulse.operators.registry import artist_pairings, validated_pairings
-from reelpulse.operators.snapshots import earliest_row
+from reelpulse.operators.snapshots import earliest_row, first_rows
 
 # View-count milestones, in views: 100 thousand up to 1 billion.
 VIEW_MILESTONES = (100_000, 1_000_000, 10_000_000, 100_000_000, 1_000_000_000)
@@ -222,3 +222,23 @@ def registry_drift(pairings: DataFrame, silver: DataFrame) -> DataFrame:
     return joined.where(differs).select(
         "pairing_id", "registry_label_id", "bronze_label_id", "registry_genre", "bronze_genre", "last_snapshot_date"
     )
+
+
+def video_growth_leaders(silver: DataFrame, n: int = 10) -> DataFrame:
+    """Per snapshot date, the ``n`` videos with the largest view growth since their previous snapshot.
+
+    Growth is taken on the per-video daily rows (one per video and day,
+    whichever pairings requested it), so a trailer shared by three pairings
+    counts once. Ties go to the smaller video id.
+    """
+    daily = video_daily(silver).where(F.col("snapshot_date").isNotNull() & F.col("view_count").isNotNull())
+    w = Window.partitionBy("video_id").orderBy("snapshot_date")
+    grown = daily.select(
+        "snapshot_date",
+        "video_id",
+        "view_count",
+        (F.col("view_count") - F.lag("view_count").over(w)).alias("view_growth"),
+        F.datediff("snapshot_date", F.lag("snapshot_date").over(w)).cast("int").alias("days_since_previous"),
+    ).where(F.col("view_growth").isNotNull())
+    ranked = first_rows(grown, ["snapshot_date"], [F.col("view_growth").desc(), F.col("video_id").asc()], n)
+    return ranked.select("snapshot_date", "rank", "video_id", "view_growth", "days_since_previous", "view_count")

@@ -326,6 +326,11 @@ def search_keyword_health(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per owned keyword: search runs with a usable, unusable or missing series, and the last usable day."""
     return interest.keyword_health(_t(spark, tables_dir, "interest_points"), _t(spark, tables_dir, "pairing_registry"))
 
+
+def video_growth_leaders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten videos with the largest view growth each day, each video counted once."""
+    return videos.video_growth_leaders(_silver(spark, tables_dir))
+
 # Reference SQL (DuckDB dialect, tables registered as views under their own
 # names) stating what the jobs above return; tests compare the jobs with it.
 
@@ -820,3 +825,14 @@ SELECT o.keyword, o.pairing_id, runs.n AS n_runs, coalesce(k.n_usable, 0) AS n_u
        k.last_usable_date
 FROM owners o CROSS JOIN runs LEFT JOIN k ON k.keyword = o.keyword
 """
+
+VIDEO_GROWTH_LEADERS_SQL = f"""WITH vd AS ({VIDEO_DAILY_ENGAGEMENT_SQL}),
+g AS (SELECT snapshot_date, video_id, view_count,
+             view_count - lag(view_count) OVER w AS view_growth,
+             CAST(snapshot_date - lag(snapshot_date) OVER w AS INTEGER) AS days_since_previous
+      FROM vd WHERE snapshot_date IS NOT NULL AND view_count IS NOT NULL
+      WINDOW w AS (PARTITION BY video_id ORDER BY snapshot_date))
+SELECT snapshot_date, rank, video_id, view_growth, days_since_previous, view_count FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY snapshot_date ORDER BY view_growth DESC, video_id) AS INTEGER) AS rank
+  FROM g WHERE view_growth IS NOT NULL) WHERE rank <= 10
+"""

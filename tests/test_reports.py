@@ -54,6 +54,7 @@ NAMES = [
     "vanished_video_report",
     "franchise_clusters",
     "search_keyword_health",
+    "video_growth_leaders",
 ]
 
 
