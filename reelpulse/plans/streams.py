@@ -1,12 +1,14 @@
 """Streaming jobs over a tables folder: each processes all landed files and returns its result.
 
-Each call works in a fresh folder under the shared checkpoint root; the
-library functions in ``reelpulse.streaming`` take a stable folder instead
-when a deployment resumes one stream across restarts.
+Each stream keeps its checkpoint and output in a folder under the shared
+checkpoint root named after the source folder, so a later call resumes
+where the previous one stopped and processes only files that landed since.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from reelpulse.plans.models import INGEST_SEARCH_INTEREST_SQL, INGEST_VIDEO_ENGAGEMENT_SQL, SILVER_ENGAGEMENT_SQL
@@ -14,10 +16,19 @@ from reelpulse.session import workspace
 from reelpulse.sources.tables import read_table
 from reelpulse.streaming import ingest, silver, volume
 
+# Version of the folders' layout; a change of layout starts new folders.
+STATE_VERSION = "v1"
+
+
+def stream_root(spark: SparkSession, job: str, tables_dir: str) -> str:
+    """The stable folder of one stream over one source folder."""
+    digest = hashlib.sha1(tables_dir.rstrip("/").encode("utf-8")).hexdigest()[:16]
+    return workspace(spark, job, key=f"{STATE_VERSION}-{digest}")
+
 
 def engagement_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Engagement bronze rows released by the statistics-response stream."""
-    root = workspace(spark, "engagement_stream_ingest")
+    root = stream_root(spark, "engagement_stream_ingest", tables_dir)
     pairings = read_table(spark, tables_dir, "pairing_registry")
     ingest.ingest_engagement_stream(spark, tables_dir, pairings, root, file_glob="video_responses.parquet")
     return ingest.released_engagement(spark, root)
@@ -25,21 +36,21 @@ def engagement_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def search_interest_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Search bronze rows released by the interest-point stream."""
-    root = workspace(spark, "search_interest_stream_ingest")
+    root = stream_root(spark, "search_interest_stream_ingest", tables_dir)
     ingest.ingest_search_stream(spark, tables_dir, root, file_glob="interest_points.parquet")
     return ingest.released_search_interest(spark, root, read_table(spark, tables_dir, "pairing_registry"))
 
 
 def silver_engagement_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored silver maintained from the engagement bronze stream."""
-    root = workspace(spark, "silver_engagement_stream")
+    root = stream_root(spark, "silver_engagement_stream", tables_dir)
     silver.maintain_silver_stream(spark, tables_dir, root, file_glob="engagement_bronze.parquet")
     return silver.stored_silver(spark, root)
 
 
 def hourly_ingest_volume_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows, pairings and videos ingested per UTC hour, from the engagement bronze stream."""
-    root = workspace(spark, "hourly_ingest_volume_stream")
+    root = stream_root(spark, "hourly_ingest_volume_stream", tables_dir)
     volume.monitor_hourly_volume(spark, tables_dir, root, file_glob="engagement_bronze.parquet")
     return volume.hourly_report(spark, root)
 
