@@ -167,3 +167,54 @@ def test_search_dedup_ignores_repeats_and_order(spark, rows):
     assert sorted(map(tuple, once.collect()), key=repr) == sorted(map(tuple, again.collect()), key=repr)
     keys = [(r.snapshot_date, r.pairing_id, r.keyword, r.country) for r in once.collect()]
     assert len(keys) == len(set(keys))
+
+
+_silver_rows = st.lists(
+    st.tuples(
+        st.sampled_from([D(2026, 7, 1), None]),
+        st.sampled_from(["pa", "pb", None]),
+        st.sampled_from(["la", None]),
+        st.sampled_from(["GL", None]),
+        st.sampled_from(["v1", "v2", None]),
+        st.one_of(st.none(), st.integers(0, 1000)),
+        st.one_of(st.none(), st.integers(0, 10)),
+        st.one_of(st.none(), st.integers(0, 10)),
+        st.one_of(st.none(), st.sampled_from([T(2026, 7, 1, h) for h in (1, 2)])),
+    ),
+    min_size=1,
+    max_size=20,
+)
+
+
+def _label_totals_by_hand(rows):
+    groups = {}
+    for r in rows:
+        groups.setdefault((r[0], r[3], r[2]), []).append(r)
+    out = []
+    for (day, genre, label), rs in groups.items():
+        by_video = {}
+        for r in rs:
+            # Winner: latest load time, then larger counters (nulls lose), then smaller pairing.
+            key = tuple((x is not None, x) for x in (r[8], r[5], r[6], r[7]))
+            best = by_video.get(r[4])
+            if best is None or key > best[0]:
+                by_video[r[4]] = (key, r)
+        kept = [r for _, r in by_video.values()]
+
+        def total(i):
+            vals = [r[i] for r in kept if r[i] is not None]
+            return sum(vals) if vals else None
+
+        pairings = {r[1] for r in rs if r[1] is not None}
+        out.append((day, genre, label, total(5), total(6), total(7), len(kept), len(pairings)))
+    return out
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=list(HealthCheck))
+@given(rows=_silver_rows)
+def test_label_totals_count_each_video_once(spark, rows):
+    from reelpulse.operators import analysis
+
+    silver = spark.createDataFrame(rows, schemas.SILVER_ENGAGEMENT)
+    got = [tuple(r) for r in analysis.label_genre_totals(silver).collect()]
+    assert sorted(got, key=repr) == sorted(_label_totals_by_hand(rows), key=repr)
