@@ -14,7 +14,6 @@ from pyspark.sql.types import (
     DoubleType,
     IntegerType,
     LongType,
-    MapType,
     StringType,
     StructField,
     StructType,
@@ -116,8 +115,10 @@ INTEREST_POINTS = _struct(
     ("score", DoubleType()),
 )
 
-# Shape of a statistics response body. Counters stay text so that a value
-# which is not an integer can be reported instead of silently nulled; the
+# Shape of a statistics response body: only the three counters are read from
+# each item's statistics. Counters stay text so that a value which is not an
+# integer can be reported instead of silently nulled (any JSON value is read
+# as its text); an absent counter and a JSON null both read as null. The
 # corrupt-record column captures bodies that are not a JSON object.
 CORRUPT_BODY_COLUMN = "_corrupt_body"
 RESPONSE_BODY = StructType(
@@ -128,7 +129,11 @@ RESPONSE_BODY = StructType(
                 StructType(
                     [
                         StructField("id", StringType(), True),
-                        StructField("statistics", MapType(StringType(), StringType(), True), True),
+                        StructField(
+                            "statistics",
+                            StructType([StructField(k, StringType(), True) for k in ("viewCount", "likeCount", "commentCount")]),
+                            True,
+                        ),
                     ]
                 )
             ),
