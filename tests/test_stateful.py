@@ -168,3 +168,16 @@ def test_incremental_refresh_equals_full_rebuild(spark, request, data):
     _same(incremental.stored_silver(spark, silver_path), engagement.silver_engagement(everything))
     incremental.apply_load(spark, load, silver_path, gold_path)
     _same(incremental.stored_gold(spark, gold_path), engagement.content_engagement_from_bronze(everything))
+
+
+def test_continuous_trigger_drains_and_stops(spark, sf001):
+    source = tempfile.mkdtemp(prefix="landed-")
+    root = tempfile.mkdtemp(prefix="stream-")
+    pairings = read_table(spark, sf001, "pairing_registry")
+    _land(read_table(spark, sf001, "video_responses"), source, 3, "run_id")
+    query = ingest.ingest_engagement_stream(spark, source, pairings, root, processing_time="1 second")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    _same(ingest.released_engagement(spark, root), models.ingest_video_engagement(spark, sf001))
