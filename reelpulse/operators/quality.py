@@ -69,18 +69,26 @@ def not_null_audit_from_bronze(bronze: DataFrame, search: DataFrame) -> DataFram
     """
     from reelpulse.operators.engagement import GOLD_KEYS, silver_engagement
 
-    bronze_part = null_counts(bronze, "engagement_bronze", ["snapshot_date", "video_id"])
-    search_part = null_counts(search, "search_bronze", ["snapshot_date"])
-    silver_null_video = (
-        bronze.where(F.col("video_id").isNull()).select("snapshot_date", "pairing_id").distinct()
-    )
     gold_null_pairing = (
         silver_engagement(bronze.where(F.col("pairing_id").isNull())).select(*GOLD_KEYS).distinct()
     )
+    return bronze_and_silver_audit(bronze, search).unionByName(
+        _count_rows(gold_null_pairing, "content_engagement_fact", "pairing_id")
+    )
+
+
+def bronze_and_silver_audit(bronze: DataFrame, search: DataFrame) -> DataFrame:
+    """The bronze checks and silver's video_id check, the latter from filtered bronze.
+
+    Silver holds one row per distinct (snapshot_date, video_id, pairing_id),
+    so its null-video rows are the distinct (snapshot_date, pairing_id) of
+    bronze rows with a null video_id.
+    """
+    silver_null_video = bronze.where(F.col("video_id").isNull()).select("snapshot_date", "pairing_id").distinct()
     return (
-        bronze_part.unionByName(search_part)
+        null_counts(bronze, "engagement_bronze", ["snapshot_date", "video_id"])
+        .unionByName(null_counts(search, "search_bronze", ["snapshot_date"]))
         .unionByName(_count_rows(silver_null_video, "silver_engagement", "video_id"))
-        .unionByName(_count_rows(gold_null_pairing, "content_engagement_fact", "pairing_id"))
     )
 
 

@@ -133,14 +133,11 @@ def rebuild_models(spark: SparkSession, wh: Warehouse) -> DataFrame:
     silver = spark.table(wh.table("silver_engagement"))
     gold = engagement.content_engagement(silver)
     storage.overwrite(gold, wh.table("content_engagement_fact"), schemas.CONTENT_ENGAGEMENT_FACT, wh.location("content_engagement_fact"))
-    audit = quality.not_null_audit(
-        {
-            "engagement_bronze": spark.table(wh.table("engagement_bronze")),
-            "search_bronze": spark.table(wh.table("search_bronze")),
-            "silver_engagement": silver,
-            "content_engagement_fact": spark.table(wh.table("content_engagement_fact")),
-        }
-    )
+    # Bronze and silver counts come from bronze (silver's from its null-video
+    # keys), gold's from the table just written: silver is not recomputed.
+    audit = quality.bronze_and_silver_audit(
+        spark.table(wh.table("engagement_bronze")), spark.table(wh.table("search_bronze"))
+    ).unionByName(quality.null_counts(spark.table(wh.table("content_engagement_fact")), "content_engagement_fact", ["pairing_id"]))
     storage.overwrite(audit, wh.table("not_null_audit"), AUDIT, wh.location("not_null_audit"))
     return spark.table(wh.table("content_engagement_fact"))
 

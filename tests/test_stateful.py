@@ -181,3 +181,25 @@ def test_continuous_trigger_drains_and_stops(spark, sf001):
     finally:
         query.stop()
     _same(ingest.released_engagement(spark, root), models.ingest_video_engagement(spark, sf001))
+
+
+def test_refresh_stores_the_audit_of_the_built_models(spark, odd):
+    from reelpulse.operators import quality
+
+    wh = maintenance.Warehouse.create(spark, tempfile.mkdtemp(prefix="warehouse-"))
+    maintenance.ensure_bronze_tables(spark, wh, maintenance.history_of(odd))
+    maintenance.load_engagement(
+        spark, wh, read_table(spark, odd, "video_responses"), read_table(spark, odd, "pairing_registry")
+    )
+    maintenance.rebuild_models(spark, wh)
+    bronze = read_table(spark, odd, "engagement_bronze").unionByName(models.ingest_video_engagement(spark, odd))
+    silver = engagement.silver_engagement(bronze)
+    built = quality.not_null_audit(
+        {
+            "engagement_bronze": bronze,
+            "search_bronze": read_table(spark, odd, "search_bronze"),
+            "silver_engagement": silver,
+            "content_engagement_fact": engagement.content_engagement(silver),
+        }
+    )
+    _same(spark.table(wh.table("not_null_audit")), built)
