@@ -395,3 +395,27 @@ def label_growth(label_totals: DataFrame) -> DataFrame:
         (F.col("total_views") - F.lag("total_views").over(w)).alias("views_growth"),
         (F.col("total_comments") - F.lag("total_comments").over(w)).alias("comments_growth"),
     )
+
+
+def growth_streaks(fact: DataFrame, min_days: int = 3) -> DataFrame:
+    """Runs of at least ``min_days`` consecutive calendar days on which a pairing's views grew.
+
+    A growth day has a one-day view delta above zero (the day and the one
+    before both observed). Consecutive growth days share ``day - rank``, so
+    each run is one group (gaps and islands), found with a window and one
+    aggregate.
+    """
+    grew = one_day_deltas(pairing_day_totals(fact, ["total_views"]), "total_views").where(
+        F.col("total_views_delta") > 0
+    )
+    w = Window.partitionBy("pairing_id").orderBy("snapshot_date")
+    islands = grew.withColumn("_island", F.date_sub("snapshot_date", F.row_number().over(w)))
+    runs = islands.groupBy("pairing_id", "_island").agg(
+        F.min("snapshot_date").alias("streak_start"),
+        F.max("snapshot_date").alias("streak_end"),
+        F.count(F.lit(1)).cast("int").alias("streak_days"),
+        F.sum("total_views_delta").alias("views_gained"),
+    )
+    return runs.where(F.col("streak_days") >= min_days).select(
+        "pairing_id", "streak_start", "streak_end", "streak_days", "views_gained"
+    )

@@ -331,6 +331,11 @@ def video_growth_leaders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten videos with the largest view growth each day, each video counted once."""
     return videos.video_growth_leaders(_silver(spark, tables_dir))
 
+
+def growth_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs of three or more consecutive days on which a pairing's views grew."""
+    return analysis.growth_streaks(_fact(spark, tables_dir))
+
 # Reference SQL (DuckDB dialect, tables registered as views under their own
 # names) stating what the jobs above return; tests compare the jobs with it.
 
@@ -836,3 +841,14 @@ SELECT snapshot_date, rank, video_id, view_growth, days_since_previous, view_cou
   SELECT *, CAST(row_number() OVER (PARTITION BY snapshot_date ORDER BY view_growth DESC, video_id) AS INTEGER) AS rank
   FROM g WHERE view_growth IS NOT NULL) WHERE rank <= 10
 """
+
+GROWTH_STREAKS_SQL = f"""{_WITH_FACT}, {_DAY_TOTALS},
+d AS (SELECT a.pairing_id, a.snapshot_date, a.views - b.views AS delta FROM day_totals a JOIN day_totals b
+      ON a.pairing_id = b.pairing_id AND b.snapshot_date = a.snapshot_date - 1
+      WHERE a.views IS NOT NULL AND b.views IS NOT NULL),
+g AS (SELECT *, snapshot_date - CAST(row_number() OVER (PARTITION BY pairing_id ORDER BY snapshot_date) AS INTEGER) AS island
+      FROM d WHERE delta > 0)
+SELECT pairing_id, min(snapshot_date) AS streak_start, max(snapshot_date) AS streak_end,
+       CAST(count(*) AS INTEGER) AS streak_days, CAST(sum(delta) AS BIGINT) AS views_gained
+FROM g GROUP BY pairing_id, island HAVING count(*) >= 3
+"""

@@ -55,6 +55,7 @@ NAMES = [
     "franchise_clusters",
     "search_keyword_health",
     "video_growth_leaders",
+    "growth_streaks",
 ]
 
 
