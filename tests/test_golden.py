@@ -218,3 +218,30 @@ def test_label_totals_count_each_video_once(spark, rows):
     silver = spark.createDataFrame(rows, schemas.SILVER_ENGAGEMENT)
     got = [tuple(r) for r in analysis.label_genre_totals(silver).collect()]
     assert sorted(got, key=repr) == sorted(_label_totals_by_hand(rows), key=repr)
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=list(HealthCheck))
+@given(
+    days=st.lists(
+        st.tuples(st.integers(0, 12), st.sampled_from(["pa", "pb"]), st.one_of(st.none(), st.integers(0, 100))),
+        min_size=1,
+        max_size=12,
+        unique_by=lambda t: (t[0], t[1]),
+    )
+)
+def test_gap_fill_carries_the_last_observed_day(spark, days):
+    from reelpulse.operators import analysis
+
+    base = D(2026, 7, 1)
+    rows = [(base + dt.timedelta(days=d), p, "la", "GL", v, v, v, None, None) for d, p, v in days]
+    fact = spark.createDataFrame(rows, schemas.CONTENT_ENGAGEMENT_FACT)
+    got = sorted(tuple(r) for r in analysis.gap_filled_totals(fact).collect())
+    expected = []
+    for p in {p for _, p, _ in days}:
+        seen = {d: v for d, q, v in days if q == p}
+        last = None
+        for d in range(min(seen), max(seen) + 1):
+            if d in seen:
+                last = seen[d]
+            expected.append((p, base + dt.timedelta(days=d), last, last, last, d not in seen))
+    assert got == sorted(expected)
