@@ -5,12 +5,16 @@ The folder holds one Parquet dataset per table, named ``<table>.parquet``.
 
 from __future__ import annotations
 
+import hashlib
+import os
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelpulse.llm import exact_copies as copies
-from reelpulse.llm import mixing
-from reelpulse.session import checkpoint_root
+from reelpulse.llm import mixing, sentencepieces, token_files
+from reelpulse.session import checkpoint_root, workspace
 from reelpulse.sources.tables import table_path
 
 
@@ -36,3 +40,34 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
         "target",
         (F.col("size") * mixing.times_taken(sizes["hash"], plan)).alias("taken"),
     )
+
+
+def tokenizer_file(name: str) -> str:
+    """A public tokenizer's file in the folder that TOKENIZER_DIR names on every machine."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def _list_digests(lists: pa.Array) -> pa.Array:
+    values, ends = lists.flatten().to_numpy(zero_copy_only=False).astype("<i4", copy=False), lists.offsets.to_numpy()
+    ends = ends - ends[0]
+    return pa.array([hashlib.sha256(values[i:j]).hexdigest() for i, j in zip(ends, ends[1:])], pa.string())
+
+
+def piece_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: number and digest of its SentencePiece ids, and the digest of the text they decode to."""
+    model = tokenizer_file("piece_bpe_32k.model")
+    encoded = _table(spark, tables_dir, "documents").select("doc_id", sentencepieces.encode("text", model).alias("ids"))
+    return encoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.arrow_udf(_list_digests, "string")("ids").alias("ids_sha256"),
+        F.sha2(sentencepieces.decode("ids", model), 256).alias("decoded_sha256"),
+    )
+
+
+def token_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store all documents as token ids, then return each one's place, length and checksum from the files."""
+    path = workspace(spark, "token_files")
+    token_files.write_tokens(_table(spark, tables_dir, "documents"), path, tokenizer_file("byte_bpe_50k.json"))
+    stored = token_files.read_tokens(spark, path)
+    return token_files.with_starts(stored.select("file", "doc_id", "n_tokens", token_files.checksums("tokens").alias("ids_crc32")))
