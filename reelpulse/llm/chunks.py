@@ -49,7 +49,7 @@ class ChunkCache:
         kind: str,
         lead: str = "",
         split: Callable[[str], list[str]] = CHUNK.findall,
-        limit: int = 800_000,
+        limit: int = 500_000,
     ):
         self.compute, self.kind, self.lead, self.split, self.limit = compute, kind, lead, split, limit
         self.recent: dict[str, bytes] = {}

@@ -44,11 +44,12 @@ def exact_copies(
     hot = [r["key"] for r in counts.filter(F.col("count") * hot_share > F.lit(total)).select("key").collect()]
     run = F.when(F.xxhash64("content").isin(hot), F.pmod(F.xxhash64("id"), F.lit(runs)) + 1).otherwise(0)
 
-    same = Window.partitionBy("content", "run")
+    # Splitters are sampled from short keys: the start of a text, then a hash for texts that start alike.
+    same = Window.partitionBy("head", "tail", "content", "run")
     first = same.orderBy(F.desc("chars"), "id")
     sorted_runs = (
-        rows.withColumn("run", run)
-        .repartitionByRange("content", "run")
+        rows.select("*", run.alias("run"), F.substring("content", 1, 16).alias("head"), F.xxhash64("content").alias("tail"))
+        .repartitionByRange("head", "tail", "run")
         .select(
             "id",
             "text_key",

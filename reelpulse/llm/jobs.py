@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelpulse.llm import exact_copies as copies
-from reelpulse.llm import mixing, sentencepieces, token_files
+from reelpulse.llm import language, mixing, sentencepieces, token_files
 from reelpulse.session import checkpoint_root, workspace
 from reelpulse.sources.tables import table_path
 
@@ -71,3 +71,15 @@ def token_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     token_files.write_tokens(_table(spark, tables_dir, "documents"), path, tokenizer_file("byte_bpe_50k.json"))
     stored = token_files.read_tokens(spark, path)
     return token_files.with_starts(stored.select("file", "doc_id", "n_tokens", token_files.checksums("tokens").alias("ids_crc32")))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: its predicted language and the prediction's probability.
+
+    One document in five, by a checksum of its id, is held out of the training.
+    """
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    documents = _table(spark, tables_dir, "documents")
+    model = language.train(documents.filter(~held_out), tokenizer_file("piece_bpe_32k.model"))
+    found = documents.select("doc_id", held_out.alias("held_out"), language.identify(F.col("text"), model).alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")

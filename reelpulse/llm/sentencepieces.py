@@ -12,10 +12,12 @@ from __future__ import annotations
 
 import re
 from functools import lru_cache
+from itertools import islice
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
@@ -32,16 +34,16 @@ class PieceEncoder:
     another character; other models are refused.
     """
 
-    def __init__(self, model_file: str, remembered_pairs: int = 400_000):
+    def __init__(self, model_file: str, remembered_pairs: int = 300_000):
         self.model = model = SentencePieceProcessor(model_file=model_file)
-        size = model.get_piece_size()
+        self.size = size = model.get_piece_size()
         plain = [i for i in range(size) if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i) or model.is_unused(i))]
         self.ids = {model.id_to_piece(i): i for i in plain}
         self.scores = {piece: model.get_score(i) for piece, i in self.ids.items()}
         self.bytes = [model.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         if model.unk_id() in self.bytes or any(SPACE in p.lstrip(SPACE) or "\0" in p for p in self.ids):
             raise ValueError(f"{model_file}: only BPE models with byte fallback and pieces within words are supported")
-        self.pairs: dict[tuple[str, str], bool] = {}
+        self.pairs: dict[int, bool] = {}
         self.remembered_pairs = remembered_pairs
         # Built over reversed pieces and run over reversed text, it finds the longest piece at each start.
         self.automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
@@ -67,11 +69,14 @@ class PieceEncoder:
                 found[i] = scores.get(parts[i] + parts[i + 1])
         return parts
 
-    def compatible(self, left: str, right: str) -> bool:
-        """Whether merging the joint text of two pieces gives both back."""
-        if len(self.pairs) >= self.remembered_pairs:
-            self.pairs.clear()
-        known = self.pairs[left, right] = self._stay_apart(left, right)
+    def compatible(self, left: int, right: int) -> bool:
+        """Whether merging the joint text of two pieces, given by id, gives both back."""
+        key = left * self.size + right
+        known = self.pairs.get(key)
+        if known is None:
+            if len(self.pairs) >= self.remembered_pairs:
+                self.pairs.clear()
+            known = self.pairs[key] = self._stay_apart(self.model.id_to_piece(left), self.model.id_to_piece(right))
         return known
 
     def _stay_apart(self, left: str, right: str) -> bool:
@@ -90,53 +95,52 @@ class PieceEncoder:
                 undone, right = ends[1], halves[right][0]
         return False
 
-    def pieces(self, text: str) -> list[str]:
-        """The pieces of a text in which ``▁`` stands for a space; characters outside the vocabulary stand alone."""
-        n, ids, pairs = len(text), self.ids, self.pairs
-        longest = bytearray(n)
+    def find(self, text: str) -> list[int]:
+        """Ids of the pieces of a text in which ``▁`` stands for a space.
+
+        A character outside the vocabulary stands alone, as minus its code point less one.
+        """
+        n, ids, pairs, size = len(text), self.ids, self.pairs, self.size
+        longest = bytearray(n + 1)
         for end, length in self.automaton.iter(text[::-1]):
             if length > longest[n - 1 - end]:
                 longest[n - 1 - end] = length
-        failed, found, pos, last = bytearray(n + 1), [], 0, ""
-        length = longest[0] if n else 0
+        failed, found, pos, last = bytearray(n + 1), [], 0, -1
+        length = longest[0]
         while pos < n:
             if not longest[pos]:
-                found.append(text[pos])
-                pos, last = pos + 1, ""
-                length = longest[pos] if pos < n else 0
+                last = -1 - ord(text[pos])
+                found.append(last)
+                pos += 1
+                length = longest[pos]
                 continue
             while length:
-                piece = text[pos : pos + length]
-                if not failed[pos + length] and piece in ids:
-                    fits = not last or pairs.get((last, piece))
-                    if fits or fits is None and self.compatible(last, piece):
+                end = pos + length
+                if not failed[end] and (piece := ids.get(text[pos:end])) is not None:
+                    if last < 0 or pairs.get(last * size + piece) or self.compatible(last, piece):
                         found.append(piece)
-                        pos, last = pos + length, piece
-                        length = longest[pos] if pos < n else 0
+                        pos, last, length = end, piece, longest[end]
                         break
                 length -= 1
             else:
                 failed[pos] = 1
-                length = len(found.pop()) - 1
-                pos -= length + 1
-                last = found[-1] if found and found[-1] in ids else ""
+                length = len(self.model.id_to_piece(found.pop()))
+                pos -= length
+                length -= 1
+                last = found[-1] if found else -1
         return found
 
     def encode_all(self, texts: list[str]) -> list[list[int]]:
         """Ids of each text as it is: nothing is put before it, and no begin or end ids are added."""
         # One pass over all texts, kept apart by a character outside the vocabulary.
-        found = iter(self.pieces("".join(f"{t}\0" for t in texts).replace(" ", SPACE)))
-        out = []
+        found, out, start = self.find("".join(f"{t}\0" for t in texts).replace(" ", SPACE)), [], 0
         for text in texts:
-            ids, left = [], len(text)
-            while left:
-                piece = next(found)
-                left -= len(piece)
-                if piece in self.ids:
-                    ids.append(self.ids[piece])
-                else:
-                    ids.extend(self.bytes[b] for b in piece.encode())
-            next(found)
+            end = found.index(-1, start)
+            for _ in range(text.count("\0")):
+                end = found.index(-1, end + 1)
+            ids, start = found[start:end], end + 1
+            if ids and min(ids) < 0:
+                ids = [x for i in ids for x in ([i] if i >= 0 else map(self.bytes.__getitem__, chr(-1 - i).encode()))]
             out.append(ids)
         return out
 
@@ -174,6 +178,9 @@ def decode(ids, model_file: str):
     """Column of the text that each row's ids stand for; null ids give an empty text."""
 
     def texts(part: pa.Array) -> pa.Array:
-        return pa.array(_cache(model_file)[0].model.decode([x or [] for x in part.to_pylist()], num_threads=1), pa.string())
+        lengths = pc.fill_null(pc.list_value_length(part), 0).to_pylist()
+        values = iter(part.flatten().to_numpy(zero_copy_only=False).tolist())
+        lists = [list(islice(values, n)) for n in lengths]
+        return pa.array(_cache(model_file)[0].model.decode(lists, num_threads=1), pa.string())
 
     return F.arrow_udf(lambda column: in_slices(texts, column, 1 << 19), "string")(ids)
