@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from reelpulse.llm import exact_copies as copies
 from reelpulse.llm import language, mixing, sentencepieces, token_files
+from reelpulse.llm import near_copies as near
 from reelpulse.session import checkpoint_root, workspace
 from reelpulse.sources.tables import table_path
 
@@ -83,3 +84,9 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = language.train(documents.filter(~held_out), tokenizer_file("piece_bpe_32k.model"))
     found = documents.select("doc_id", held_out.alias("held_out"), language.identify(F.col("text"), model).alias("found"))
     return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
+
+
+def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: the group of near copies it belongs to, by pairs of neighbouring words."""
+    found = near.near_copies(_table(spark, tables_dir, "documents"), words=2)
+    return found.select(F.col("id").alias("doc_id"), "n_shingles", "component_id", "kept")
