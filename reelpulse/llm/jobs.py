@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelpulse.llm import exact_copies as copies
-from reelpulse.llm import language, mixing, sentencepieces, token_files
+from reelpulse.llm import language, mixing, page_text, sentencepieces, token_files, warc
 from reelpulse.llm import near_copies as near
 from reelpulse.session import checkpoint_root, workspace
 from reelpulse.sources.tables import table_path
@@ -90,3 +90,23 @@ def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document: the group of near copies it belongs to, by pairs of neighbouring words."""
     found = near.near_copies(_table(spark, tables_dir, "documents"), words=2)
     return found.select(F.col("id").alias("doc_id"), "n_shingles", "component_id", "kept")
+
+
+def page_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archive all pages, equal payloads of 100 bytes or more only once, and list the records read back."""
+    folder = workspace(spark, "page_archive")
+    pages = _table(spark, tables_dir, "pages").select(
+        "page_id", "url", F.coalesce("html", F.lit("")).cast("binary").alias("payload"), F.sha2(F.coalesce("html", F.lit("")), 256).alias("digest")
+    )
+    long = pages.filter(F.octet_length("payload") >= 100)
+    firsts = long.groupBy("digest").agg(F.min("page_id").alias("first"), F.count(F.lit(1)).alias("copies")).filter("copies > 1")
+    revisit = F.when(F.col("page_id") != F.col("first"), F.col("first").cast("string"))
+    records = pages.join(firsts, "digest", "left").select(F.col("page_id").cast("string").alias("record_id"), "url", revisit.alias("refers_to"), "payload")
+    return warc.read_warc(warc.write_warc(records, folder)).select(
+        F.col("record_id").cast("long").alias("page_id"), "payload_bytes", "payload_digest", "record_type", F.col("refers_to").cast("long").alias("refers_to")
+    )
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The visible text of every page, laid out as a reader sees it."""
+    return _table(spark, tables_dir, "pages").select("page_id", "url", page_text.visible_text(F.col("html")).alias("text"))

@@ -19,7 +19,9 @@ from reelpulse.operators.components import connected_components
 from reelpulse.session import checkpoint_root
 
 #: MinHash values in each partial key, and partial keys in each of the two collections.
-VALUES, HALVES = 2, 10
+VALUES, HALVES = 3, 10
+#: In how many different orders tables choose the node that all others are compared with.
+ORDERS = 8
 
 
 def _sketches(texts: pa.Array, words: int) -> pa.Array:
@@ -42,10 +44,10 @@ def _sets(texts: pa.Array, words: int) -> pa.Array:
     return pa.ListArray.from_arrays(ends.astype(np.int32), pa.array(sets.view(np.int64)))
 
 
-def _table_keys():
-    """Column of all keys of a set: each partial key of one collection with each of the other."""
-    half = lambda side, i: [F.col("least")[(side * HALVES + i) * VALUES + v] for v in range(VALUES)]
-    return F.array(*[F.xxhash64(F.lit(i * HALVES + j), *half(0, i), *half(1, j)) for i in range(HALVES) for j in range(HALVES)])
+def _partial_keys(collection: int):
+    """Column of the partial keys of one collection."""
+    at = lambda i: [F.col("least")[(collection * HALVES + i) * VALUES + v] for v in range(VALUES)]
+    return F.array(*[F.xxhash64(F.lit(i), *at(i)) for i in range(HALVES)])
 
 
 def near_copies(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5, percent: int = 80) -> DataFrame:
@@ -58,11 +60,12 @@ def near_copies(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", w
     with nothing.
 
     Texts with equal sets are one node from the start. In each table all
-    nodes are compared with the smallest; then, in tables that still hold
+    nodes are compared with one of them; then, in tables that still hold
     several groups, those outside the largest group are compared with the
     nodes of all other groups. So no link is lost between candidates, and a
     large group of copies costs comparisons in proportion to its size. Two
-    texts exactly at 80 percent share no table with probability below 0.0001.
+    texts at exactly 80 percent share no table with probability 0.0015, at 85
+    percent 0.00015.
     """
     checkpoint_root(df.sparkSession)
     text = F.coalesce(F.col(text_col), F.lit(""))
@@ -77,36 +80,42 @@ def near_copies(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", w
     nodes = rows.filter("size > 0").groupBy("key").agg(F.min("row").alias("first"), F.first("size").alias("size"), F.first("least").alias("least"))
     nodes = nodes.checkpoint()
 
-    placed = nodes.select("key", F.explode(_table_keys()).alias("bucket"))
-    shared = placed.groupBy("bucket").agg(F.min("key").alias("centre"), F.max("key").alias("other")).filter("centre != other").drop("other")
+    halves = nodes.select("key", F.explode(_partial_keys(0)).alias("one"), _partial_keys(1).alias("others"))
+    placed = halves.select("key", "one", F.explode("others").alias("other")).select("key", F.xxhash64("one", "other").alias("bucket"))
+    order = F.xxhash64(F.pmod("bucket", F.lit(ORDERS)))
+    ranked = placed.groupBy("bucket").agg(F.min(F.col("key").bitwiseXOR(order)).alias("least"), F.max(F.col("key").bitwiseXOR(order)).alias("most"))
+    shared = ranked.filter("least != most").select("bucket", F.col("least").bitwiseXOR(order).alias("centre"))
     meetings = placed.join(shared, "bucket").checkpoint()
 
-    involved = meetings.select("key").distinct().join(nodes.select("key", "first"), "key")
+    involved = meetings.select("key").distinct().join(nodes, "key")
     sets = F.arrow_udf(lambda texts: in_slices(lambda part: _sets(part, words), texts), "array<long>")
     full = (
         df.select(F.col(id_col).alias("id"), text.alias("text"))
         .join(involved, F.col("id").eqNullSafe(F.col("first.id")) & (F.xxhash64("text") == F.col("first.text_key")))
         .dropDuplicates(["key"])
-        .select("key", sets("text").alias("set"))
+        .select("key", "size", "least", sets("text").alias("set"))
         .checkpoint()
     )
-    tried = meetings.filter("key != centre").select(F.col("centre").alias("a"), F.col("key").alias("b")).distinct()
-    links = _confirmed(tried, nodes, full, percent).checkpoint()
+    tried = meetings.filter("key != centre").select(F.least("centre", "key").alias("a"), F.greatest("centre", "key").alias("b")).distinct()
+    links = _confirmed(tried, full, percent).checkpoint()
 
     groups = connected_components(links)
     within = meetings.join(groups, meetings["key"] == groups["node"], "left").select("bucket", "key", F.coalesce("component", "key").alias("group"))
     sizes = within.groupBy("bucket", "group").count()
     mixed = sizes.groupBy("bucket").agg(F.max_by("group", F.struct("count", "group")).alias("largest"), F.count(F.lit(1)).alias("groups")).filter("groups > 1")
-    left = within.join(mixed, "bucket").checkpoint()
-    outside = left.filter(F.col("group") != F.col("largest")).select("bucket", F.col("key").alias("a"), F.col("group").alias("a_group"))
+    left = within.join(mixed, "bucket").join(full.select("key", "size"), "key").checkpoint()
+    outside = left.filter(F.col("group") != F.col("largest")).select(
+        "bucket", F.col("key").alias("a"), F.col("group").alias("a_group"), F.col("size").alias("a_size")
+    )
     apart = (
-        outside.join(left.select("bucket", F.col("key").alias("b"), "group", "largest"), "bucket")
+        outside.join(left.select("bucket", F.col("key").alias("b"), "group", "largest", "size"), "bucket")
+        .filter(F.least("a_size", "size") * 100 >= F.greatest("a_size", "size") * percent)
         .filter((F.col("a_group") != F.col("group")) & ((F.col("group") == F.col("largest")) | (F.col("a") < F.col("b"))))
         .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
         .distinct()
         .join(tried, ["a", "b"], "left_anti")
     )
-    links = links.union(_confirmed(apart, nodes, full, percent)).checkpoint()
+    links = links.union(_confirmed(apart, full, percent)).checkpoint()
     groups = connected_components(links)
 
     members = nodes.select("key", "first").join(groups, nodes["key"] == groups["node"], "left").select("key", "first", F.coalesce("component", "key").alias("group"))
@@ -118,13 +127,13 @@ def near_copies(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", w
     )
 
 
-def _confirmed(pairs: DataFrame, nodes: DataFrame, full: DataFrame, percent: int) -> DataFrame:
+def _confirmed(pairs: DataFrame, full: DataFrame, percent: int) -> DataFrame:
     """Pairs of nodes that overlap enough.
 
-    Sizes and MinHash values sort out pairs first: of 40 values, less than 18
-    agree at 80 percent overlap with a probability of about one in ten million.
+    Sizes and MinHash values sort out pairs first: of 60 values, less than 27
+    agree at 80 percent overlap with a probability below one in a million.
     """
-    side = lambda x: nodes.select(F.col("key").alias(x), F.col("size").alias(f"size_{x}"), F.col("least").alias(f"least_{x}"))
+    side = lambda x: full.select(F.col("key").alias(x), F.col("size").alias(f"size_{x}"), F.col("least").alias(f"least_{x}"))
     agree = F.size(F.filter(F.zip_with("least_a", "least_b", lambda x, y: x == y), lambda same: same))
     likely = (
         pairs.join(side("a"), "a")
