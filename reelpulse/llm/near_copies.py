@@ -60,9 +60,9 @@ def near_copies(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", w
     with nothing.
 
     Texts with equal sets are one node from the start. In each table all
-    nodes are compared with one of them; then, in tables that still hold
-    several groups, those outside the largest group are compared with the
-    nodes of all other groups. So no link is lost between candidates, and a
+    nodes are compared with one of them. While tables hold several groups and
+    links are still found, those outside the largest group are compared with
+    another of its nodes; the few left at last, with the nodes of all other groups. So no link is lost between candidates, and a
     large group of copies costs comparisons in proportion to its size. Two
     texts at exactly 80 percent share no table with probability 0.0015, at 85
     percent 0.00015.
@@ -99,11 +99,17 @@ def near_copies(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", w
     tried = meetings.filter("key != centre").select(F.least("centre", "key").alias("a"), F.greatest("centre", "key").alias("b")).distinct()
     links = _confirmed(tried, full, percent).checkpoint()
 
-    groups = connected_components(links)
-    within = meetings.join(groups, meetings["key"] == groups["node"], "left").select("bucket", "key", F.coalesce("component", "key").alias("group"))
-    sizes = within.groupBy("bucket", "group").count()
-    mixed = sizes.groupBy("bucket").agg(F.max_by("group", F.struct("count", "group")).alias("largest"), F.count(F.lit(1)).alias("groups")).filter("groups > 1")
-    left = within.join(mixed, "bucket").join(full.select("key", "size"), "key").checkpoint()
+    turn = 0
+    while True:
+        left = _mixed_tables(meetings, connected_components(links), full)
+        member = F.when(F.col("group") == F.col("largest"), F.col("key"))
+        centres = left.groupBy("bucket").agg(F.min_by(member, F.when(member.isNotNull(), F.xxhash64("key", "bucket", F.lit(turn)))).alias("centre"))
+        outside = left.filter("group != largest").join(centres, "bucket")
+        new = outside.select(F.least("centre", "key").alias("a"), F.greatest("centre", "key").alias("b")).distinct()
+        found = _confirmed(new.join(tried, ["a", "b"], "left_anti"), full, percent).checkpoint()
+        if found.isEmpty():
+            break
+        links, tried, turn = links.union(found), tried.union(new).checkpoint(), turn + 1
     outside = left.filter(F.col("group") != F.col("largest")).select(
         "bucket", F.col("key").alias("a"), F.col("group").alias("a_group"), F.col("size").alias("a_size")
     )
@@ -145,3 +151,12 @@ def _confirmed(pairs: DataFrame, full: DataFrame, percent: int) -> DataFrame:
     joint = F.size("set_a") + F.size("set_b") - common
     of = lambda x: full.select(F.col("key").alias(x), F.col("set").alias(f"set_{x}"))
     return likely.join(of("a"), "a").join(of("b"), "b").filter(common * 100 >= joint * percent).select("a", "b")
+
+
+def _mixed_tables(meetings: DataFrame, groups: DataFrame, full: DataFrame) -> DataFrame:
+    """Nodes in tables that hold several groups: ``bucket``, ``key``, ``size``, ``group`` and the table's ``largest`` group."""
+    within = meetings.join(groups, meetings["key"] == groups["node"], "left").select("bucket", "key", F.coalesce("component", "key").alias("group"))
+    sizes = within.groupBy("bucket", "group").count()
+    largest = F.max_by("group", F.struct("count", "group")).alias("largest")
+    mixed = sizes.groupBy("bucket").agg(largest, F.count(F.lit(1)).alias("groups")).filter("groups > 1")
+    return within.join(mixed, "bucket").join(full.select("key", "size"), "key").checkpoint()
