@@ -7,7 +7,6 @@ nothing here sums or ranks scores across keywords.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -132,24 +131,20 @@ def keyword_trend(search: DataFrame, days: int = 7) -> DataFrame:
     )
 
 
-def _quoted(name: str):
-    return F.col("`" + name.replace("`", "``") + "`")
+def unpivot_interest_frames(frames: DataFrame) -> DataFrame:
+    """Landed wide frames -> one row per frame, day and keyword that was requested and returned.
 
-
-def unpivot_interest_frame(wide: DataFrame, ids: Sequence[str], keywords: Sequence[str]) -> DataFrame:
-    """Wide series frame (one score column per keyword) -> long (ids..., keyword, score).
-
-    Only requested keywords that are columns of the frame are taken; a
-    requested keyword the service did not return is simply absent. Null
-    scores are kept so that the last-point rule can see them. Keyword
-    columns are referenced quoted, so any text (dots, spaces, Thai) works.
+    A frame names its columns in ``columns``, the last of which marks
+    unfinished days, and holds one score per column and day. Null scores are
+    kept so that the last-point rule can see them; the empty keyword is a
+    keyword like any other. A failed request gives no rows.
     """
-    present = [k for k in dict.fromkeys(keywords) if k in wide.columns and k not in ids]
-    if not present:
-        empty = wide.select(*ids, F.lit(None).cast("string").alias("keyword"), F.lit(None).cast("double").alias("score"))
-        return empty.where(F.lit(False))
-    values = [_quoted(k).cast("double").alias(k) for k in present]
-    return wide.unpivot([_quoted(i) for i in ids], values, "keyword", "score")
+    keywords = F.slice("columns", 1, F.greatest(F.size("columns") - 1, F.lit(0)))
+    ids = ("frame_id", "run_id", "snapshot_date", "fetched_at")
+    present = frames.select(*ids, "points", keywords.alias("names"), F.explode(F.array_intersect("requested", keywords)).alias("keyword"))
+    place = (F.array_position("names", F.col("keyword")) - 1).cast("int").alias("place")
+    points = present.select(*ids, "keyword", place, F.explode("points").alias("point"))
+    return points.select(*ids, "point.point_ts", "keyword", F.get("point.scores", F.col("place")).alias("score"))
 
 
 def coverage(pairings: DataFrame, search: DataFrame) -> DataFrame:

@@ -81,6 +81,11 @@ def daily_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return engagement.daily_totals(engagement.silver_engagement(_t(spark, tables_dir, "engagement_bronze")))
 
 
+def interest_frame_unpivot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keyword points of every landed wide frame, for requested keywords that came back."""
+    return interest.unpivot_interest_frames(read_table(spark, tables_dir, "interest_frames"))
+
+
 def latest_interest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The usable last point of every landed series, before keyword attribution."""
     return interest.latest_interest(_t(spark, tables_dir, "interest_points"))

@@ -17,7 +17,7 @@ from reelpulse.sources.tables import read_table
 from reelpulse.streaming import ingest, silver, volume
 
 # Version of the folders' layout; a change of layout starts new folders.
-STATE_VERSION = "v1"
+STATE_VERSION = "v2"
 
 
 def stream_root(spark: SparkSession, job: str, tables_dir: str) -> str:
@@ -26,32 +26,37 @@ def stream_root(spark: SparkSession, job: str, tables_dir: str) -> str:
     return workspace(spark, job, key=f"{STATE_VERSION}-{digest}")
 
 
+def table_files(tables_dir: str, name: str) -> str:
+    """A pattern for one table that a stream reads in full, be it a single file or a folder of part files."""
+    return f"{tables_dir.rstrip('/')}/{name}.parque[t]"
+
+
 def engagement_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Engagement bronze rows released by the statistics-response stream."""
     root = stream_root(spark, "engagement_stream_ingest", tables_dir)
     pairings = read_table(spark, tables_dir, "pairing_registry")
-    ingest.ingest_engagement_stream(spark, tables_dir, pairings, root, file_glob="video_responses.parquet")
+    ingest.ingest_engagement_stream(spark, table_files(tables_dir, "video_responses"), pairings, root)
     return ingest.released_engagement(spark, root)
 
 
 def search_interest_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Search bronze rows released by the interest-point stream."""
     root = stream_root(spark, "search_interest_stream_ingest", tables_dir)
-    ingest.ingest_search_stream(spark, tables_dir, root, file_glob="interest_points.parquet")
+    ingest.ingest_search_stream(spark, table_files(tables_dir, "interest_points"), root)
     return ingest.released_search_interest(spark, root, read_table(spark, tables_dir, "pairing_registry"))
 
 
 def silver_engagement_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored silver maintained from the engagement bronze stream."""
     root = stream_root(spark, "silver_engagement_stream", tables_dir)
-    silver.maintain_silver_stream(spark, tables_dir, root, file_glob="engagement_bronze.parquet")
+    silver.maintain_silver_stream(spark, table_files(tables_dir, "engagement_bronze"), root)
     return silver.stored_silver(spark, root)
 
 
 def hourly_ingest_volume_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows, pairings and videos ingested per UTC hour, from the engagement bronze stream."""
     root = stream_root(spark, "hourly_ingest_volume_stream", tables_dir)
-    volume.monitor_hourly_volume(spark, tables_dir, root, file_glob="engagement_bronze.parquet")
+    volume.monitor_hourly_volume(spark, table_files(tables_dir, "engagement_bronze"), root)
     return volume.hourly_report(spark, root)
 
 

@@ -115,6 +115,16 @@ INTEREST_POINTS = _struct(
     ("score", DoubleType()),
 )
 
+INTEREST_FRAMES = _struct(
+    ("frame_id", LongType()),
+    ("run_id", LongType()),
+    ("snapshot_date", DateType()),
+    ("fetched_at", TimestampType()),
+    ("requested", ArrayType(StringType())),
+    ("columns", ArrayType(StringType())),
+    ("points", ArrayType(_struct(("point_ts", TimestampType()), ("scores", ArrayType(DoubleType()))))),
+)
+
 # Shape of a statistics response body: only the three counters are read from
 # each item's statistics. Counters stay text so that a value which is not an
 # integer can be reported instead of silently nulled (any JSON value is read
@@ -150,4 +160,5 @@ TABLES = {
     "pairing_registry": PAIRING_REGISTRY,
     "video_responses": VIDEO_RESPONSES,
     "interest_points": INTEREST_POINTS,
+    "interest_frames": INTEREST_FRAMES,
 }
