@@ -59,6 +59,8 @@ class ChunkCache:
         """All texts' values in order, and the offsets between texts. Null counts as empty."""
         texts = pc.fill_null(texts, "").cast(pa.large_string())
         odd = pc.match_substring_regex(texts, IRREGULAR).to_numpy(zero_copy_only=False)
+        if not len(texts):
+            return np.empty(0, self.kind), np.zeros(1, np.int64)
         parts = []
         if not odd.all():
             parts.append((~odd, *self._values(*self._plain_keys(texts.filter(pa.array(~odd))))))
