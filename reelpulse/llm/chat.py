@@ -131,7 +131,7 @@ def turns_as_replies(turns: DataFrame) -> DataFrame:
     """Messages for :func:`reply_paths` from plain conversations: each turn replies to the one before.
 
     ``turns`` has ``conv_id``, ``turn``, ``role`` and ``text``. Repeated turns
-    follow each other by role and text.
+    follow each other by role and text; a turn without a number comes first.
     """
     order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
     numbered = turns.select(F.struct("conv_id").alias("tree"), F.row_number().over(order).alias("id"), "role", "text")
