@@ -25,12 +25,12 @@ def connected_components(links: DataFrame) -> DataFrame:
     before = None
     while (state := _state(links)) != before:
         before = state
-        both = links.union(links.select("b", "a"))
+        both = links.select(F.inline(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))))
         smallest = both.groupBy("a").agg(F.least("a", F.min("b")).alias("root"))
-        larger = both.filter("b > a").join(smallest, "a").select(F.col("b").alias("a"), F.col("root").alias("b")).distinct()
+        larger = both.filter("b > a").join(smallest, "a").select(F.col("b").alias("a"), F.col("root").alias("b")).checkpoint()
         smallest = larger.groupBy("a").agg(F.min("b").alias("root"))
-        joined = larger.join(smallest, "a").filter("b != root").select(F.col("b").alias("a"), F.col("root").alias("b"))
-        links = joined.union(smallest.select("a", F.col("root").alias("b"))).distinct().checkpoint()
+        ends = F.explode(F.array("a", "b")).alias("a")
+        links = larger.join(smallest, "a").select(ends, F.col("root").alias("b")).filter("a != b").distinct().checkpoint()
     return nodes.join(links, nodes["node"] == links["a"], "left").select("node", F.coalesce("b", "node").alias("component"))
 
 
