@@ -20,6 +20,8 @@ from reelpulse.session import checkpoint_root
 
 #: MinHash values in each partial key, and partial keys in each of the two collections.
 VALUES, HALVES = 3, 10
+#: Classes in which shingles are counted to tell rare from frequent ones; the driver holds one number for each.
+COUNTERS = 1 << 16
 #: In how many different orders tables choose the node that all others are compared with.
 ORDERS = 8
 
@@ -60,12 +62,13 @@ def near_copies(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", w
     with nothing.
 
     Texts with equal sets are one node from the start. In each table all
-    nodes are compared with one of them. While tables hold several groups and
-    links are still found, those outside the largest group are compared with
-    another of its nodes; the few left at last, with the nodes of all other groups. So no link is lost between candidates, and a
-    large group of copies costs comparisons in proportion to its size. Two
-    texts at exactly 80 percent share no table with probability 0.0015, at 85
-    percent 0.00015.
+    nodes are compared with one of them, so a large group of copies costs
+    comparisons in proportion to its size. Where a table still holds several
+    groups, its nodes are compared with those of other groups that share one
+    of their rarest shingles, as any two sets with enough overlap do. So no
+    link is lost between candidates, and a passage that many texts share makes
+    no pairs. Two texts at exactly 80 percent share no table with probability
+    0.0015, at 85 percent 0.00015.
     """
     checkpoint_root(df.sparkSession)
     text = F.coalesce(F.col(text_col), F.lit(""))
@@ -99,29 +102,24 @@ def near_copies(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", w
     tried = meetings.filter("key != centre").select(F.least("centre", "key").alias("a"), F.greatest("centre", "key").alias("b")).distinct()
     links = _confirmed(tried, full, percent).checkpoint()
 
-    turn = 0
-    while True:
-        left = _mixed_tables(meetings, connected_components(links), full)
-        member = F.when(F.col("group") == F.col("largest"), F.col("key"))
-        centres = left.groupBy("bucket").agg(F.min_by(member, F.when(member.isNotNull(), F.xxhash64("key", "bucket", F.lit(turn)))).alias("centre"))
-        outside = left.filter("group != largest").join(centres, "bucket")
-        new = outside.select(F.least("centre", "key").alias("a"), F.greatest("centre", "key").alias("b")).distinct()
-        found = _confirmed(new.join(tried, ["a", "b"], "left_anti"), full, percent).checkpoint()
-        if found.isEmpty():
-            break
-        links, tried, turn = links.union(found), tried.union(new).checkpoint(), turn + 1
-    outside = left.filter(F.col("group") != F.col("largest")).select(
-        "bucket", F.col("key").alias("a"), F.col("group").alias("a_group"), F.col("size").alias("a_size")
-    )
-    apart = (
-        outside.join(left.select("bucket", F.col("key").alias("b"), "group", "largest", "size"), "bucket")
-        .filter(F.least("a_size", "size") * 100 >= F.greatest("a_size", "size") * percent)
-        .filter((F.col("a_group") != F.col("group")) & ((F.col("group") == F.col("largest")) | (F.col("a") < F.col("b"))))
-        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    groups = connected_components(links).checkpoint()
+    apart = _mixed(meetings, groups).select("key").distinct().join(full.select("key", "size", "set"), "key").checkpoint()
+    rare = _rarest_first(apart, percent)
+    postings = apart.select("key", "size", F.posexplode(rare("set")).alias("before", "bucket"))
+    postings = _mixed(postings, groups).checkpoint()
+    side = lambda x: postings.select("bucket", *[F.col(c).alias(f"{c}_{x}") for c in ("key", "group", "largest", "size", "before")])
+    within_reach = F.least(F.col("size_a") - F.col("before_a"), F.col("size_b") - F.col("before_b")) * (100 + percent)
+    missed = (
+        side("a")
+        .filter("group_a != largest_a")
+        .join(side("b"), "bucket")
+        .filter((F.col("group_a") != F.col("group_b")) & ((F.col("group_b") == F.col("largest_b")) | (F.col("key_a") < F.col("key_b"))))
+        .filter(within_reach >= (F.col("size_a") + F.col("size_b")) * percent)
+        .select(F.least("key_a", "key_b").alias("a"), F.greatest("key_a", "key_b").alias("b"))
         .distinct()
         .join(tried, ["a", "b"], "left_anti")
     )
-    links = links.union(_confirmed(apart, full, percent)).checkpoint()
+    links = links.union(_confirmed(missed, full, percent))
     groups = connected_components(links)
 
     members = nodes.select("key", "first").join(groups, nodes["key"] == groups["node"], "left").select("key", "first", F.coalesce("component", "key").alias("group"))
@@ -153,10 +151,32 @@ def _confirmed(pairs: DataFrame, full: DataFrame, percent: int) -> DataFrame:
     return likely.join(of("a"), "a").join(of("b"), "b").filter(common * 100 >= joint * percent).select("a", "b")
 
 
-def _mixed_tables(meetings: DataFrame, groups: DataFrame, full: DataFrame) -> DataFrame:
-    """Nodes in tables that hold several groups: ``bucket``, ``key``, ``size``, ``group`` and the table's ``largest`` group."""
-    within = meetings.join(groups, meetings["key"] == groups["node"], "left").select("bucket", "key", F.coalesce("component", "key").alias("group"))
+def _mixed(meetings: DataFrame, groups: DataFrame) -> DataFrame:
+    """Rows of ``meetings`` whose ``bucket`` holds nodes of several groups, with the node's ``group`` and the bucket's ``largest``."""
+    within = meetings.join(groups, meetings["key"] == groups["node"], "left").select(meetings["*"], F.coalesce("component", "key").alias("group"))
     sizes = within.groupBy("bucket", "group").count()
     largest = F.max_by("group", F.struct("count", "group")).alias("largest")
-    mixed = sizes.groupBy("bucket").agg(largest, F.count(F.lit(1)).alias("groups")).filter("groups > 1")
-    return within.join(mixed, "bucket").join(full.select("key", "size"), "key").checkpoint()
+    mixed = sizes.groupBy("bucket").agg(largest, F.count(F.lit(1)).alias("groups")).filter("groups > 1").drop("groups")
+    return within.join(mixed, "bucket")
+
+
+def _rarest_first(nodes: DataFrame, percent: int):
+    """Function that cuts a set down to its rarest shingles, so many that any set with enough overlap has one of them.
+
+    The order must be the same for all sets, but needs no exact counts:
+    shingles are counted in ``COUNTERS`` classes, by hash.
+    """
+    counted = nodes.select(F.explode("set").alias("shingle")).groupBy(F.pmod("shingle", F.lit(COUNTERS)).alias("at")).count()
+    counts = np.zeros(COUNTERS, np.int64)
+    for at, count in counted.toLocalIterator():
+        counts[at] = count
+
+    def cut(sets: pa.Array) -> pa.Array:
+        shingles, ends = sets.flatten().to_numpy(), sets.offsets.to_numpy()
+        sizes = np.diff(ends)
+        order = np.lexsort((shingles, counts[shingles % COUNTERS], np.repeat(np.arange(len(sizes)), sizes)))
+        lengths = sizes - (sizes * np.int64(percent) + 99) // 100 + (sizes > 0)
+        first = np.arange(len(shingles)) - np.repeat(ends[:-1] - ends[0], sizes) < np.repeat(lengths, sizes)
+        return pa.ListArray.from_arrays(np.cumsum([0, *lengths]).astype(np.int32), pa.array(shingles[order][first]))
+
+    return F.arrow_udf(lambda sets: in_slices(cut, sets), "array<long>")
