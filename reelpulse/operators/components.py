@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelpulse.session import checkpoint_root
+from reelpulse.session import checkpoint_root, shuffles_dropped_early
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -21,16 +21,17 @@ def connected_components(links: DataFrame) -> DataFrame:
     checkpoint_root(links.sparkSession)
     links = links.select("a", "b").dropna()
     nodes = links.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    links = links.filter("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
-    before = None
-    while (state := _state(links)) != before:
-        before = state
-        both = links.select(F.inline(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))))
-        smallest = both.groupBy("a").agg(F.least("a", F.min("b")).alias("root"))
-        larger = both.filter("b > a").join(smallest, "a").select(F.col("b").alias("a"), F.col("root").alias("b")).checkpoint()
-        smallest = larger.groupBy("a").agg(F.min("b").alias("root"))
-        ends = F.explode(F.array("a", "b")).alias("a")
-        links = larger.join(smallest, "a").select(ends, F.col("root").alias("b")).filter("a != b").distinct().checkpoint()
+    with shuffles_dropped_early(links.sparkSession):
+        links = links.filter("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
+        before = None
+        while (state := _state(links)) != before:
+            before = state
+            both = links.select(F.inline(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))))
+            smallest = both.groupBy("a").agg(F.least("a", F.min("b")).alias("root"))
+            larger = both.filter("b > a").join(smallest, "a").select(F.col("b").alias("a"), F.col("root").alias("b")).checkpoint()
+            smallest = larger.groupBy("a").agg(F.min("b").alias("root"))
+            ends = F.explode(F.array("a", "b")).alias("a")
+            links = larger.join(smallest, "a").select(ends, F.col("root").alias("b")).filter("a != b").distinct().checkpoint()
     return nodes.join(links, nodes["node"] == links["a"], "left").select("node", F.coalesce("b", "node").alias("component"))
 
 

@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -34,6 +36,9 @@ RECOMMENDED_CONF = {
 }
 
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def apply_recommended_conf(spark: SparkSession) -> None:
     """Set the runtime SQL options the jobs are tuned for."""
     for key, value in RECOMMENDED_CONF.items():
@@ -61,6 +66,23 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
+@contextmanager
+def shuffles_dropped_early(spark: SparkSession) -> Iterator[None]:
+    """Let Spark delete each action's shuffle files as soon as the action ends.
+
+    For jobs of many checkpointed steps, whose finished steps nothing reads
+    again: their files would otherwise stay on the executors' disks until the
+    driver happens to collect garbage. Should a later action need such a file
+    after all, Spark computes it anew.
+    """
+    before = spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+
+
 def workspace(spark: SparkSession, job: str, key: str | None = None) -> str:
     """A folder for one job under the checkpoint root.
 
