@@ -61,14 +61,15 @@ def near_copies(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", w
     case of A-Z. A text without words, or null, has no shingles and is linked
     with nothing.
 
-    Texts with equal sets are one node from the start. In each table all
-    nodes are compared with one of them, so a large group of copies costs
-    comparisons in proportion to its size. Where a table still holds several
-    groups, its nodes are compared with those of other groups that share one
-    of their rarest shingles, as any two sets with enough overlap do. So no
-    link is lost between candidates, and a passage that many texts share makes
-    no pairs. Two texts at exactly 80 percent share no table with probability
-    0.0015, at 85 percent 0.00015.
+    Texts with equal sets are one node from the start. Each table has one node
+    that stands for it. A node is first compared with the one it meets in most
+    tables, then with those of its other tables that are not in its group yet,
+    so a large group of copies costs comparisons in proportion to its size.
+    Where a table still holds several groups, its nodes are compared with those
+    of other groups that share one of their rarest shingles, as any two sets
+    with enough overlap do. So no link is lost between candidates, and a passage
+    that many texts share makes no pairs. Two texts at exactly 80 percent share
+    no table with probability 0.0015, at 85 percent 0.00015.
     """
     checkpoint_root(df.sparkSession)
     with shuffles_dropped_early(df.sparkSession):
@@ -100,28 +101,30 @@ def near_copies(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", w
             .select("key", "size", "least", sets("text").alias("set"))
             .checkpoint()
         )
-        tried = meetings.filter("key != centre").select(F.least("centre", "key").alias("a"), F.greatest("centre", "key").alias("b")).distinct()
-        links = _confirmed(tried, full, percent).checkpoint()
+        met = meetings.filter("key != centre").groupBy("key", "centre").count()
+        nearest = met.groupBy("key").agg(F.max_by("centre", F.struct("count", "centre")).alias("centre"))
+        links = _confirmed(nearest.select(F.least("centre", "key").alias("a"), F.greatest("centre", "key").alias("b")).distinct(), full, percent)
+        groups = connected_components(links.checkpoint()).checkpoint()
+        strange = _mixed(meetings, groups, "max(key = centre)").filter("group != main")
+        links = _confirmed(strange.select(F.least("centre", "key").alias("a"), F.greatest("centre", "key").alias("b")).distinct(), full, percent)
+        groups = connected_components(_stars(groups).union(links).checkpoint()).checkpoint()
 
-        groups = connected_components(links).checkpoint()
         apart = _mixed(meetings, groups).select("key").distinct().join(full.select("key", "size", "set"), "key").checkpoint()
         rare = _rarest_first(apart, percent)
         postings = apart.select("key", "size", F.posexplode(rare("set")).alias("before", "bucket"))
         postings = _mixed(postings, groups).checkpoint()
-        side = lambda x: postings.select("bucket", *[F.col(c).alias(f"{c}_{x}") for c in ("key", "group", "largest", "size", "before")])
+        side = lambda x: postings.select("bucket", *[F.col(c).alias(f"{c}_{x}") for c in ("key", "group", "main", "size", "before")])
         within_reach = F.least(F.col("size_a") - F.col("before_a"), F.col("size_b") - F.col("before_b")) * (100 + percent)
         missed = (
             side("a")
-            .filter("group_a != largest_a")
+            .filter("group_a != main_a")
             .join(side("b"), "bucket")
-            .filter((F.col("group_a") != F.col("group_b")) & ((F.col("group_b") == F.col("largest_b")) | (F.col("key_a") < F.col("key_b"))))
+            .filter((F.col("group_a") != F.col("group_b")) & ((F.col("group_b") == F.col("main_b")) | (F.col("key_a") < F.col("key_b"))))
             .filter(within_reach >= (F.col("size_a") + F.col("size_b")) * percent)
             .select(F.least("key_a", "key_b").alias("a"), F.greatest("key_a", "key_b").alias("b"))
             .distinct()
-            .join(tried, ["a", "b"], "left_anti")
         )
-        links = links.union(_confirmed(missed, full, percent)).checkpoint()
-        groups = connected_components(links)
+        groups = connected_components(_stars(groups).union(_confirmed(missed, full, percent)).checkpoint())
 
     members = nodes.select("key", "first").join(groups, nodes["key"] == groups["node"], "left").select("key", "first", F.coalesce("component", "key").alias("group"))
     firsts = members.groupBy("group").agg(F.min("first").alias("best"))
@@ -152,13 +155,17 @@ def _confirmed(pairs: DataFrame, full: DataFrame, percent: int) -> DataFrame:
     return likely.join(of("a"), "a").join(of("b"), "b").filter(common * 100 >= joint * percent).select("a", "b")
 
 
-def _mixed(meetings: DataFrame, groups: DataFrame) -> DataFrame:
-    """Rows of ``meetings`` whose ``bucket`` holds nodes of several groups, with the node's ``group`` and the bucket's ``largest``."""
-    within = meetings.join(groups, meetings["key"] == groups["node"], "left").select(meetings["*"], F.coalesce("component", "key").alias("group"))
-    sizes = within.groupBy("bucket", "group").count()
-    largest = F.max_by("group", F.struct("count", "group")).alias("largest")
-    mixed = sizes.groupBy("bucket").agg(largest, F.count(F.lit(1)).alias("groups")).filter("groups > 1").drop("groups")
-    return within.join(mixed, "bucket")
+def _stars(groups: DataFrame) -> DataFrame:
+    """Groups as links: each node with the one that names its group."""
+    return groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
+
+
+def _mixed(rows: DataFrame, groups: DataFrame, weight: str = "count(*)") -> DataFrame:
+    """Rows whose ``bucket`` holds nodes of several groups, with the node's ``group`` and the bucket's ``main`` one, that of most ``weight``."""
+    within = rows.join(groups, rows["key"] == groups["node"], "left").select(rows["*"], F.coalesce("component", "key").alias("group"))
+    weights = within.groupBy("bucket", "group").agg(F.expr(weight).alias("weight"))
+    main = F.max_by("group", F.struct("weight", "group")).alias("main")
+    return within.join(weights.groupBy("bucket").agg(main, F.count(F.lit(1)).alias("groups")).filter("groups > 1").drop("groups"), "bucket")
 
 
 def _rarest_first(nodes: DataFrame, percent: int):
