@@ -86,19 +86,18 @@ def ingest_search_interest(points: DataFrame, pairings: DataFrame, country: str
 
 def series_quality(points: DataFrame) -> DataFrame:
     """Per run: series fetched, scored, null-last, NaN-last and zero-scored."""
-    last = last_points(points)
+    series = points.groupBy(*SERIES_KEYS).agg(
+        F.max(F.struct("point_ts", "score", "snapshot_date"))["score"].alias("score"), F.min("snapshot_date").alias("snapshot_date")
+    )
     score = F.col("score")
-    per_run = last.groupBy("run_id").agg(
+    return series.groupBy("run_id").agg(
+        F.min("snapshot_date").alias("snapshot_date"),
         F.count(F.lit(1)).alias("n_series"),
         F.count_if(usable_score(score)).alias("n_scored"),
         F.count_if(score.isNull()).alias("n_null_last"),
         F.count_if(F.isnan(score)).alias("n_nan_last"),
         F.count_if(usable_score(score) & (score.cast("bigint") == 0)).alias("n_zero"),
-    )
-    dates = points.groupBy("run_id").agg(F.min("snapshot_date").alias("snapshot_date"))
-    return per_run.join(dates, "run_id", "inner").select(
-        "run_id", "snapshot_date", "n_series", "n_scored", "n_null_last", "n_nan_last", "n_zero"
-    )
+    ).where(F.col("run_id").isNotNull())
 
 
 def search_interest_dedup(search: DataFrame) -> DataFrame:

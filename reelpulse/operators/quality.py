@@ -92,6 +92,10 @@ def bronze_and_silver_audit(bronze: DataFrame, search: DataFrame) -> DataFrame:
     )
 
 
+# One load of one video for one pairing and day; loads of the same key supersede each other.
+LOAD_KEYS = ("snapshot_date", "video_id", "pairing_id")
+
+
 def _row_multiplicity(df: DataFrame) -> DataFrame:
     """Distinct whole rows with their number of copies ``_copies``."""
     return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
@@ -109,9 +113,9 @@ def daily_row_counts(df: DataFrame, table_name: str) -> DataFrame:
 
 def duplicate_report(bronze: DataFrame) -> DataFrame:
     """Keys (snapshot_date, video_id, pairing_id) loaded two or more times, and how the loads differ."""
-    distinct_rows = _row_multiplicity(bronze)
+    distinct_rows = _row_multiplicity(bronze.repartition(*LOAD_KEYS))
     return (
-        distinct_rows.groupBy("snapshot_date", "video_id", "pairing_id")
+        distinct_rows.groupBy(*LOAD_KEYS)
         .agg(
             F.sum("_copies").alias("n_rows"),
             F.count(F.lit(1)).alias("n_distinct_rows"),
@@ -132,12 +136,13 @@ def quality_scorecard(bronze: DataFrame) -> DataFrame:
 
     A chain of pre-aggregating groupings, each over the previous one's
     output: whole rows with their copies, then (date, video, pairing) keys,
-    then dates. Bronze is scanned and shuffled once.
+    then dates. Bronze is scanned once and dealt out once by key, which serves
+    both of the first two.
     """
-    distinct_rows = _row_multiplicity(bronze)
+    distinct_rows = _row_multiplicity(bronze.repartition(*LOAD_KEYS))
     counters_null = F.col("view_count").isNull() | F.col("like_count").isNull() | F.col("comment_count").isNull()
     late = F.coalesce(utc_date("ingested_at") > F.col("snapshot_date"), F.lit(False))
-    per_key = distinct_rows.groupBy("snapshot_date", "video_id", "pairing_id").agg(
+    per_key = distinct_rows.groupBy(*LOAD_KEYS).agg(
         F.sum("_copies").alias("n_rows"),
         F.count(F.lit(1)).alias("n_distinct_rows"),
         _sum_if(F.col("video_id").isNull()).alias("n_null_video"),

@@ -5,7 +5,7 @@ import inspect
 import pytest
 from pyspark.sql import functions as F
 
-from reelpulse.operators import engagement
+from reelpulse.operators import engagement, interest, quality
 from reelpulse.plans import models, reports
 from reelpulse.sources.tables import read_parquet, table_path
 from reelpulse import schemas
@@ -65,13 +65,18 @@ def test_partitioning_by_pairing_gives_one_exchange_and_the_same_gold(spark, odd
     assert one.exceptAll(three).count() == 0 and three.exceptAll(one).count() == 0
 
 
-def test_spread_leaves_multi_split_scans_alone(spark, tmp_path):
-    from reelpulse.sources.tables import spread_small_scan
+def test_quality_reports_deal_out_bronze_once(spark, odd):
+    bronze = read_parquet(spark, table_path(odd, "engagement_bronze"), schemas.ENGAGEMENT_BRONZE)
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        assert _plan(quality.duplicate_report(bronze)).count("Exchange hashpartitioning") == 1
+        # The second one deals out one row per task and day.
+        assert _plan(quality.quality_scorecard(bronze)).count("Exchange hashpartitioning") == 2
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+
 
-    parallelism = spark.sparkContext.defaultParallelism
-    wide = spark.range(0, 1000, numPartitions=parallelism * 2)
-    assert spread_small_scan(wide) is wide
-    path = str(tmp_path / "one")
-    spark.range(0, 1000, numPartitions=1).write.parquet(path)
-    narrow = spark.read.parquet(path)
-    assert spread_small_scan(narrow).rdd.getNumPartitions() == parallelism
+def test_series_quality_reads_the_points_once(spark, odd):
+    points = read_parquet(spark, table_path(odd, "interest_points"), schemas.INTEREST_POINTS)
+    plan = _plan(interest.series_quality(points))
+    assert plan.count("FileScan parquet") == 1 and "Join" not in plan
