@@ -15,6 +15,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 WORD_BREAK = r"[\x20\x09-\x0D]+"
+#: Samples of a fingerprint: a likeness then has a standard error of 0.0625 at most.
+SAMPLES = 64
+#: Samples drawn in one row of an aggregation; the JVM leaves code for many more of them uncompiled.
+TOGETHER = 16
 
 
 def _uniform(bits, shift: int):
@@ -22,13 +26,13 @@ def _uniform(bits, shift: int):
     return (F.shiftright(bits, shift).bitwiseAND(0x7FFFFFFF) + 0.5) / float(1 << 31)
 
 
-def _sample(number: int):
-    """The least word of one sample: its rank in the upper half of a number, what it drew in the lower half.
+def _sample(place: int):
+    """The least word of the sample at one place of a part: its rank in the upper half of a number, what it drew in the lower half.
 
     With r and c from Gamma(2, 1) and b uniform, a word of weight w draws
     t = floor(ln w / r + b) and ranks by ln c - r (t - b + 1).
     """
-    first, second, third = (F.xxhash64(F.lit(3 * number + i), "term") for i in range(3))
+    first, second, third = (F.xxhash64(F.col("sample_part") * (3 * TOGETHER) + (3 * place + i), "term") for i in range(3))
     r = -F.ln(_uniform(first, 0) * _uniform(first, 32))
     c = -F.ln(_uniform(second, 0) * _uniform(second, 32))
     b = _uniform(third, 0)
@@ -38,7 +42,7 @@ def _sample(number: int):
     return F.min(F.shiftleft(((rank + 1000.0) * float(1 << 20)).cast("long"), 32).bitwiseOR(drawn))
 
 
-def fingerprints(df: DataFrame, keys: Sequence[str], text_col: str = "text", samples: int = 16, clustered: bool = False) -> DataFrame:
+def fingerprints(df: DataFrame, keys: Sequence[str], text_col: str = "text", samples: int = SAMPLES, clustered: bool = False) -> DataFrame:
     """``keys`` and ``fingerprint``: ``samples`` numbers of eight hexadecimal digits each.
 
     ``keys`` name a text; rows with equal keys count as one text. With
@@ -51,12 +55,14 @@ def fingerprints(df: DataFrame, keys: Sequence[str], text_col: str = "text", sam
     placed = df if clustered else df.repartition(*keys)
     words = placed.select(*keys, F.explode(F.split(F.coalesce(F.col(text_col), F.lit("")), WORD_BREAK)).alias("word"))
     counted = words.select(*keys, F.xxhash64("word").alias("term")).groupBy(*keys, "term").agg(F.ln(F.count(F.lit(1))).alias("log_weight"))
-    drawn = counted.groupBy(*keys).agg(*[_sample(k).alias(f"sample_{k}") for k in range(samples)])
-    parts = [F.lpad(F.lower(F.hex(F.col(f"sample_{k}").bitwiseAND(0xFFFFFFFF))), 8, "0") for k in range(samples)]
-    return drawn.select(*keys, F.concat(*parts).alias("fingerprint"))
+    parts = F.explode(F.array(*[F.lit(i) for i in range(-(-samples // TOGETHER))])).alias("sample_part")
+    drawn = counted.select("*", parts).groupBy(*keys, "sample_part").agg(*[_sample(k).alias(f"sample_{k}") for k in range(TOGETHER)])
+    digits = F.concat(*[F.lpad(F.lower(F.hex(F.col(f"sample_{k}").bitwiseAND(0xFFFFFFFF))), 8, "0") for k in range(TOGETHER)])
+    joined = drawn.select(*keys, F.struct("sample_part", digits.alias("digits")).alias("piece")).groupBy(*keys).agg(F.array_sort(F.collect_list("piece")).alias("pieces"))
+    return joined.select(*keys, F.substring(F.array_join("pieces.digits", ""), 1, 8 * samples).alias("fingerprint"))
 
 
-def likeness(a, b, samples: int = 16):
+def likeness(a, b, samples: int = SAMPLES):
     """Share of equal samples of two fingerprints, from 0 to 1."""
     same = [F.when(F.substring(a, 8 * k + 1, 8) == F.substring(b, 8 * k + 1, 8), 1.0).otherwise(0.0) for k in range(samples)]
     return sum(same[1:], same[0]) / samples

@@ -130,9 +130,15 @@ def test_fingerprints_estimate_generalised_jaccard(spark):
     pairs = [(i, " ".join(f"w{(i * 7 + k) % 50}" for k in range(60)), " ".join(f"w{(i * 7 + k) % 50}" for k in range(30, 90))) for i in range(60)]
     of = lambda c: fingerprints.fingerprints(spark.createDataFrame([(p[0], p[c]) for p in pairs], "id long, text string"), ["id"])
     a, b = ({r["id"]: r["fingerprint"] for r in of(c).collect()} for c in (1, 2))
-    close = np.mean([sum(a[i][k : k + 8] == b[i][k : k + 8] for k in range(0, 128, 8)) / 16 for i in a])
+    assert {len(x) for x in [*a.values(), *b.values()]} == {8 * 64}
+    shares = {i: np.mean([a[i][k : k + 8] == b[i][k : k + 8] for k in range(0, 8 * 64, 8)]) for i in a}
+    close = np.mean([*shares.values()])
     counts = [(Counter(p[1].split()), Counter(p[2].split())) for p in pairs]
     assert close == pytest.approx(np.mean([sum((x & y).values()) / sum((x | y).values()) for x, y in counts]), abs=0.06)
+    prints = spark.createDataFrame([(i, a[i], b[i]) for i in a], "id long, a string, b string")
+    assert {r["id"]: r["near"] for r in prints.select("id", fingerprints.likeness(F.col("a"), F.col("b")).alias("near")).collect()} == shares
+    few = fingerprints.fingerprints(spark.createDataFrame([(p[0], p[1]) for p in pairs], "id long, text string"), ["id"], samples=20)
+    assert {r["id"]: r["fingerprint"] for r in few.collect()} == {i: x[: 8 * 20] for i, x in a.items()}
 
 
 def test_archives_are_read_whole_whatever_the_split(spark, tmp_path):
