@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 HIDDEN = frozenset("head script style template noscript title object iframe datalist select textarea svg math audio video canvas".split())
+#: Elements that may stand in a head; any other start tag ends it, as text does.
+IN_HEAD = frozenset("html head base basefont bgsound link meta title style script noscript noframes template".split())
 #: Elements with a blank line around them, and those that only start a new line.
 APART = frozenset("p h1 h2 h3 h4 h5 h6 ul ol dl pre blockquote table figure".split())
 LINES = APART | frozenset(
@@ -91,6 +93,8 @@ class Renderer(HTMLParser):
         self.hidden_from: int | None = None
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if self.open[-1:] == ["head"] and tag not in IN_HEAD:
+            self._close()
         inner, outer = ENDS.get(tag, ((), ()))
         self._end_implied(inner, outer)
         if tag in CLOSES_P:
@@ -137,6 +141,8 @@ class Renderer(HTMLParser):
                 pass
 
     def handle_data(self, data: str) -> None:
+        if self.open[-1:] == ["head"] and data.strip(" \t\n\f\r"):
+            self._close()
         if self.hidden_from is None:
             self.flows[-1].text(data, "pre" in self.open)
 

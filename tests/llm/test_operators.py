@@ -170,6 +170,11 @@ def test_page_text_keeps_layout_and_drops_what_is_hidden():
     assert page_text.render("") == ""
 
 
+@pytest.mark.parametrize("start", ["<p>text", "text", "</head>text", "<body>text", "<a href=x>text</a>"])
+def test_page_text_begins_where_the_head_ends(start):
+    assert page_text.render(f"<html><head>\n<meta charset=utf-8><title>t</title>\n<style>p {{}}</style>\n{start}") == "text"
+
+
 def test_empty_tables_give_empty_results(spark):
     empty = spark.createDataFrame([], "doc_id long, text string, source string, lang string")
     assert exact_copies(empty).count() == near_copies(empty).count() == mixing.mix_sources(empty).count() == 0
