@@ -14,13 +14,23 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-HIDDEN = frozenset("head script style template noscript title object iframe datalist select textarea svg math audio video canvas".split())
+HIDDEN = frozenset("head script style template noscript title object iframe datalist audio video canvas".split())
+#: Elements in drawings and formulas that hold definitions and descriptions.
+HIDDEN_FOREIGN = frozenset("defs symbol clippath mask marker pattern desc metadata annotation annotation-xml".split())
+#: Drawings and formulas, and the elements in them that hold HTML again.
+FOREIGN = frozenset(["svg", "math"])
+HTML_AGAIN = frozenset("foreignobject desc title mi mo mn ms mtext annotation-xml".split())
+#: Start tags that end an open drawing or formula.
+ENDS_FOREIGN = frozenset(
+    "b big blockquote body br center code dd div dl dt em embed h1 h2 h3 h4 h5 h6 head hr i img li listing menu meta nobr ol p pre ruby s small span "
+    "strong strike sub sup table tt u ul var".split()
+)
 #: Elements that may stand in a head; any other start tag ends it, as text does.
 IN_HEAD = frozenset("html head base basefont bgsound link meta title style script noscript noframes template".split())
 #: Elements with a blank line around them, and those that only start a new line.
 APART = frozenset("p h1 h2 h3 h4 h5 h6 ul ol dl pre blockquote table figure".split())
 LINES = APART | frozenset(
-    "html body div section article aside nav header footer main address form fieldset figcaption li dt dd tr caption hr details summary center".split()
+    "html body div section article aside nav header footer main address form fieldset figcaption li dt dd tr caption hr details summary center option optgroup".split()
 )
 #: Which open elements a start tag ends, and the elements that such a search doesn't leave.
 ENDS = {
@@ -34,8 +44,10 @@ ENDS = {
     "thead": ({"tbody", "thead", "tr", "td", "th", "caption"}, {"table"}),
     "tfoot": ({"tbody", "thead", "tr", "td", "th", "caption"}, {"table"}),
     "body": ({"head"}, set()),
+    "option": ({"option"}, {"select", "datalist"}),
+    "optgroup": ({"option", "optgroup"}, {"select", "datalist"}),
 }
-CLOSES_P = LINES - {"html", "body", "tr", "caption", "li", "dt", "dd"}
+CLOSES_P = LINES - {"html", "body", "tr", "caption", "li", "dt", "dd", "option", "optgroup"}
 NOT_SHOWN = re.compile(r"(?i)display\s*:\s*none|visibility\s*:\s*hidden")
 WIDEST_COLUMN = 40
 
@@ -95,6 +107,9 @@ class Renderer(HTMLParser):
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if self.open[-1:] == ["head"] and tag not in IN_HEAD:
             self._close()
+        while tag in ENDS_FOREIGN and self._foreign():
+            self._close()
+        foreign = self._foreign()
         inner, outer = ENDS.get(tag, ((), ()))
         self._end_implied(inner, outer)
         if tag in CLOSES_P:
@@ -104,7 +119,7 @@ class Renderer(HTMLParser):
             self.open.append(tag)
             if self.hidden_from is None:
                 found = dict(attrs)
-                if tag in HIDDEN or "hidden" in found or found.get("aria-hidden") == "true" or NOT_SHOWN.search(found.get("style") or ""):
+                if tag in HIDDEN or (foreign and tag in HIDDEN_FOREIGN) or "hidden" in found or found.get("aria-hidden") == "true" or NOT_SHOWN.search(found.get("style") or ""):
                     self.hidden_from = len(self.open)
         if self.hidden_from is not None:
             return
@@ -131,9 +146,16 @@ class Renderer(HTMLParser):
             self.flows.append(Lines())
         elif tag == "img":
             flow.text(dict(attrs).get("alt") or "", False)
+        elif tag == "optgroup":
+            flow.text(dict(attrs).get("label") or "", False)
+            flow.end(1)
+        elif tag == "text" and foreign:
+            flow.space = True
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        self.handle_starttag(tag, attrs)
+        """A slash makes an empty element in drawings and formulas only; HTML ignores it."""
+        if tag in ENDS_FOREIGN or not (tag in FOREIGN or self._foreign()):
+            self.handle_starttag(tag, attrs)
 
     def handle_endtag(self, tag: str) -> None:
         if tag in self.open:
@@ -143,8 +165,17 @@ class Renderer(HTMLParser):
     def handle_data(self, data: str) -> None:
         if self.open[-1:] == ["head"] and data.strip(" \t\n\f\r"):
             self._close()
-        if self.hidden_from is None:
-            self.flows[-1].text(data, "pre" in self.open)
+        # A drawing shows only what stands in its text elements.
+        if self.hidden_from is None and ("svg" not in self.open or self._last({"svg", "text", "foreignobject"}) != "svg"):
+            self.flows[-1].text(data, "pre" in self.open or "textarea" in self.open)
+
+    def _last(self, tags) -> str | None:
+        """The innermost open element among some."""
+        return next((t for t in reversed(self.open) if t in tags), None)
+
+    def _foreign(self) -> bool:
+        """Whether the next tag belongs to a drawing or formula."""
+        return ("svg" in self.open or "math" in self.open) and self._last(FOREIGN | HTML_AGAIN) in FOREIGN
 
     def _end_implied(self, inner, outer) -> None:
         last = next((i for i in range(len(self.open) - 1, -1, -1) if self.open[i] in inner or self.open[i] in outer), None)
@@ -169,6 +200,8 @@ class Renderer(HTMLParser):
             self.flows[-1].indent = max(0, len(self.lists) - 1)
         if tag in LINES:
             self.flows[-1].end(2 if tag in APART and not self.lists else 1)
+        elif tag == "text" and "svg" in self.open:
+            self.flows[-1].space = True
         return tag
 
     def _table(self, rows: list[list[str]]) -> None:

@@ -175,6 +175,22 @@ def test_page_text_begins_where_the_head_ends(start):
     assert page_text.render(f"<html><head>\n<meta charset=utf-8><title>t</title>\n<style>p {{}}</style>\n{start}") == "text"
 
 
+@pytest.mark.parametrize(
+    "html, text",
+    [
+        ("<p>so <math><mi>x</mi><mo>=</mo><mn>1</mn><annotation>no</annotation></math> holds", "so x=1 holds"),
+        ("<p>a<textarea>b  c\nd</textarea>", "ab  c\nd"),
+        ("<p>Size<select><optgroup label=All><option>S<option>M</select>now", "Size\nAll\nS\nM\nnow"),
+        ("<p>a<svg><title>no</title><defs><text>no</text></defs>no<path/><text>b</text><text>c</text></svg>d", "a b c d"),
+        ("<p>a<svg/>b<math/>c<svg><text/><g/></svg>d", "abcd"),
+        ("<div>a<svg><foreignObject><div/>b</div></foreignObject></svg>c</div>", "a\nb\nc"),
+        ("<div><svg><path><p>a</div>b", "a\n\nb"),
+    ],
+)
+def test_page_text_has_formulas_forms_and_drawn_text(html, text):
+    assert page_text.render(html) == text
+
+
 def test_empty_tables_give_empty_results(spark):
     empty = spark.createDataFrame([], "doc_id long, text string, source string, lang string")
     assert exact_copies(empty).count() == near_copies(empty).count() == mixing.mix_sources(empty).count() == 0
