@@ -205,7 +205,11 @@ class Renderer(HTMLParser):
         return tag
 
     def _table(self, rows: list[list[str]]) -> None:
-        """Rows line by line; a column is as wide as its widest cell, within a limit that keeps padding small."""
+        """Rows line by line, all cells of a column starting at the same place.
+
+        A column is as wide as its widest cell, within a limit that keeps padding
+        small. After a cell beyond the limit, its row goes on in a new line.
+        """
         flow, widths = self.flows[-1], {}
         for row in rows:
             for i, cell in enumerate(row):
@@ -214,7 +218,15 @@ class Renderer(HTMLParser):
         for row in rows:
             cells = [cell.split("\n") for cell in row]
             for k in range(max(map(len, cells), default=0)):
-                line = "  ".join((c[k] if k < len(c) else "").ljust(widths[i]) for i, c in enumerate(cells)).rstrip()
+                line, start = "", 0
+                for i, c in enumerate(cells):
+                    if k < len(c) and c[k]:
+                        if line and len(line) > start - 2:
+                            flow.text(line, True)
+                            flow.end(1)
+                            line = ""
+                        line = line.ljust(start) + c[k]
+                    start += widths[i] + 2
                 flow.text(line, True)
                 flow.end(1)
 

@@ -191,6 +191,14 @@ def test_page_text_has_formulas_forms_and_drawn_text(html, text):
     assert page_text.render(html) == text
 
 
+def test_page_text_aligns_columns_beside_a_long_cell():
+    rows = [("a", "b", "c"), ("x" * 60, "d", "e"), ("f", "y" * 41, "g")]
+    lines = page_text.render("<table>" + "".join("<tr>" + "".join(f"<td>{c}" for c in r) for r in rows) + "</table>").split("\n")
+    assert " ".join(" ".join(lines).split()) == " ".join(c for r in rows for c in r)
+    places = {c: line.index(c) for r in rows for c in r for line in lines if c in line}
+    assert [[places[c] for c in r] for r in rows] == [[0, 42, 84]] * 3
+
+
 def test_empty_tables_give_empty_results(spark):
     empty = spark.createDataFrame([], "doc_id long, text string, source string, lang string")
     assert exact_copies(empty).count() == near_copies(empty).count() == mixing.mix_sources(empty).count() == 0
