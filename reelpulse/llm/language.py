@@ -24,8 +24,10 @@ from reelpulse.llm.chunks import ChunkCache, in_slices
 UNDETERMINED = "und"
 #: Keeps products of probabilities within the range of a double: about one over the probability of a character.
 PER_CHARACTER = 16.0
-#: A longer unbroken run is scored in parts of this length.
-LONGEST_RUN = 200
+#: A longer unbroken run is read in parts of this length, short enough for the range of a double where every character is rare.
+LONGEST_RUN = 40
+#: Characters in which training looks for pieces at a time.
+SLICE_CHARACTERS = 1 << 18
 
 
 class Vocabulary:
@@ -87,6 +89,12 @@ class Vocabulary:
         return np.stack([np.bincount(piece, used[:, k], self.size) for k in range(weights.shape[1])], 1)
 
 
+def _parts(chunks: list[str]) -> tuple[list[str], np.ndarray]:
+    """Chunks cut into parts of ``LONGEST_RUN`` characters, and the number of parts of each."""
+    parts = [c[i : i + LONGEST_RUN] for c in chunks for i in range(0, max(len(c), 1), LONGEST_RUN)]
+    return parts, np.array([max(1, -(-len(c) // LONGEST_RUN)) for c in chunks], np.int64)
+
+
 @lru_cache(maxsize=1)
 def _vocabulary(model_file: str) -> Vocabulary:
     return Vocabulary(model_file)
@@ -133,7 +141,7 @@ def train(
     for name, size in sizes.items():
         chosen = chosen | ((F.col("lang") == name) & (draw < int(1_000_000 * rows_per_language / size) + 1))
     word = F.explode(F.split(F.lower("text"), r"[\x20\x09-\x0D]+")).alias("word")
-    words = rows.filter(chosen).select("lang", word).filter(F.length("word").between(1, LONGEST_RUN)).groupBy("word", "lang").count().persist()
+    words = rows.filter(chosen).select("lang", word).filter(F.length("word") > 0).groupBy("word", "lang").count().persist()
     model = None
     try:
         for _ in range(rounds + 1):
@@ -153,16 +161,19 @@ def _expected_counts(model_file: str, languages: tuple[str, ...], model: Languag
     def sums(batches):
         vocabulary, total = _vocabulary(model_file), 0
         for batch in batches:
-            words = [f" {w}" for w in batch.column("word").to_pylist()]
-            counts = np.zeros((len(words), len(languages)))
-            lang = pc.index_in(batch.column("lang"), pa.array(languages)).to_numpy()
-            counts[np.arange(len(words)), lang] = batch.column("count").to_numpy()
-            if model:
-                total = total + vocabulary.expected(words, counts, model.weights())
-            else:
-                starts, _, end, piece = vocabulary.matches(words)
-                uses = counts[np.searchsorted(starts, end, "left") - 1]
-                total = total + np.stack([np.bincount(piece, uses[:, k], vocabulary.size) for k in range(len(languages))], 1)
+            parts, times = _parts([f" {w}" for w in batch.column("word").to_pylist()])
+            lang = np.repeat(pc.index_in(batch.column("lang"), pa.array(languages)).to_numpy(), times)
+            found = np.zeros((len(parts), len(languages)))
+            found[np.arange(len(parts)), lang] = np.repeat(batch.column("count").to_numpy(), times)
+            cuts = np.flatnonzero(np.diff(np.cumsum([*map(len, parts)]) // SLICE_CHARACTERS, prepend=-1, append=-1))
+            for i, j in zip(cuts, cuts[1:]):
+                words, counts = parts[i:j], found[i:j]
+                if model:
+                    total = total + vocabulary.expected(words, counts, model.weights())
+                else:
+                    starts, _, end, piece = vocabulary.matches(words)
+                    uses = counts[np.searchsorted(starts, end, "left") - 1]
+                    total = total + np.stack([np.bincount(piece, uses[:, k], vocabulary.size) for k in range(len(languages))], 1)
         if not isinstance(total, int):
             piece, lang = np.nonzero(total)
             yield pa.RecordBatch.from_arrays([pa.array(piece, pa.int32()), pa.array(lang, pa.int32()), pa.array(total[piece, lang])], ["piece", "lang", "uses"])
@@ -175,11 +186,10 @@ def _scores(model: LanguageModel) -> ChunkCache:
     vocabulary, weights = _vocabulary(model.model_file), model.weights()
 
     def score(chunks: list[str]) -> np.ndarray:
-        parts = [c[i : i + LONGEST_RUN] for c in chunks for i in range(0, max(len(c), 1), LONGEST_RUN)]
+        parts, times = _parts(chunks)
         sums, (starts, *_) = vocabulary.forward(parts, weights)
         logs = np.log(np.maximum(sums[starts[1:] - 1], 1e-300)) - np.log(PER_CHARACTER) * np.diff(starts)[:, None]
-        first = np.cumsum([0, *(max(1, -(-len(c) // LONGEST_RUN)) for c in chunks)])[:-1]
-        return np.add.reduceat(logs, first).astype("f")
+        return np.add.reduceat(logs, np.cumsum(times) - times).astype("f")
 
     return ChunkCache(score, "f", lead=" ")
 

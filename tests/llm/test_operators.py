@@ -126,6 +126,19 @@ def test_languages_are_told_apart_and_segmentations_summed(spark):
     assert [r[0]["lang"] for r in tried.select(language.identify(F.col("text"), model)).collect()] == ["en", "de", "und", "und"]
 
 
+def test_languages_without_spaces_are_told_apart(spark):
+    # Characters in random order, made up for this test: the two languages share half of them.
+    rng = np.random.default_rng(1)
+    text = lambda letters: "".join(rng.choice([*letters], 500))
+    kinds = {"zh": "的是不了人我在有他这中大来上国一日本学生", "ja": "のにはをたがでてとし中大来上国一日本学生"}
+    rows = [(text(letters), lang) for lang, letters in kinds.items() for _ in range(30)]
+    model = language.train(spark.createDataFrame(rows, "text string, lang string"), PIECES)
+    assert np.isfinite(np.frombuffer(model.probabilities)).all()
+    tried = spark.createDataFrame([(text(letters), lang) for lang, letters in kinds.items() for _ in range(5)], "text string, lang string")
+    for r in tried.select("lang", language.identify(F.col("text"), model).alias("found")).collect():
+        assert r["found"]["lang"] == r["lang"] and r["found"]["score"] > 0.99
+
+
 def test_fingerprints_estimate_generalised_jaccard(spark):
     pairs = [(i, " ".join(f"w{(i * 7 + k) % 50}" for k in range(60)), " ".join(f"w{(i * 7 + k) % 50}" for k in range(30, 90))) for i in range(60)]
     of = lambda c: fingerprints.fingerprints(spark.createDataFrame([(p[0], p[c]) for p in pairs], "id long, text string"), ["id"])
