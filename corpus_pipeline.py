@@ -14,8 +14,14 @@ from reelpulse.session import workspace
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose language is clear; those without letters or below even odds go."""
+    """Documents whose language is clear; those without letters or below even odds go.
+
+    Where no document has a language label, none can be learned, and only those
+    without letters go.
+    """
     model = language.train(docs, tokenizer_file("piece_bpe_32k.model"))
+    if not model.languages:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
     found = docs.select(F.struct("*").alias("row"), language.identify(F.col("text"), model).alias("found"))
     return found.filter((F.col("found.lang") != language.UNDETERMINED) & (F.col("found.score") >= 0.5)).select("row.*")
 

@@ -10,6 +10,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from reelpulse.llm import chat, fingerprints, language, mixing, page_text, sentencepieces, token_files, warc
 from reelpulse.llm.exact_copies import exact_copies
 from reelpulse.llm.near_copies import near_copies
@@ -139,6 +140,11 @@ def test_languages_without_spaces_are_told_apart(spark):
         assert r["found"]["lang"] == r["lang"] and r["found"]["score"] > 0.99
 
 
+def test_documents_without_any_language_label_stay(spark):
+    docs = spark.createDataFrame([(1, "the cat", None), (2, "日本", None), (3, "12 !", None), (4, None, None)], "doc_id long, text string, lang string")
+    assert {r["doc_id"] for r in corpus_pipeline.keep_identified(spark, docs, "").collect()} == {1, 2}
+
+
 def test_fingerprints_estimate_generalised_jaccard(spark):
     pairs = [(i, " ".join(f"w{(i * 7 + k) % 50}" for k in range(60)), " ".join(f"w{(i * 7 + k) % 50}" for k in range(30, 90))) for i in range(60)]
     of = lambda c: fingerprints.fingerprints(spark.createDataFrame([(p[0], p[c]) for p in pairs], "id long, text string"), ["id"])
