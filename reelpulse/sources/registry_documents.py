@@ -56,16 +56,17 @@ def read_registry_documents(spark: SparkSession, path: str) -> tuple[DataFrame,
     """Registry files under ``path`` -> (labels, pairings) with the table schemas.
 
     Several files are read in file-name order, so ``registry_pos`` runs on
-    across them.
+    across them. Only one row per file, its number of pairings, is put in order.
     """
     docs = spark.read.text(path, wholetext=True).select(F.input_file_name().alias("source"), "value")
     as_json = docs.mapInPandas(_yaml_to_json_step(), "source string, document string")
     parsed = as_json.select("source", F.from_json("document", REGISTRY_DOCUMENT).alias("d"))
     labels = parsed.select(F.inline("d.labels"))
     listed = parsed.select("source", F.posexplode("d.pairings").alias("pos", "p"))
-    order = Window.orderBy("source", "pos")
-    pairings = listed.select(
-        (F.row_number().over(order) - 1).cast("bigint").alias("registry_pos"),
+    before = Window.orderBy("source").rowsBetween(Window.unboundedPreceding, -1)
+    starts = listed.groupBy("source").count().select("source", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("start"))
+    pairings = listed.join(F.broadcast(starts), "source").select(
+        (F.col("start") + F.col("pos")).alias("registry_pos"),
         "p.pairing_id",
         "p.label_id",
         "p.genre",

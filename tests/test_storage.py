@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from reelpulse import schemas
 from reelpulse.operators import engagement
 from reelpulse.plans import maintenance
-from reelpulse.sources import storage
+from reelpulse.sources import registry_documents, storage
 
 
 def _rows(spark, views, hour):
@@ -57,3 +57,14 @@ def test_history_is_attached_not_copied(spark, sf001):
     history = read_table(spark, sf001, "engagement_bronze")
     assert spark.table(wh.table("engagement_bronze")).count() == history.count()
     assert spark.table(wh.table("engagement_bronze_loads")).count() == 0
+
+
+def test_registry_documents_are_numbered_across_files_without_ordering_all_pairings(spark, tmp_path):
+    for name, ids in {"b": ["3", "007"], "a": ["1e5", "2", "1"], "c": [], "d": ["9"]}.items():
+        listed = "".join(f"\n  - pairing_id: {i}" for i in ids) or " []"
+        (tmp_path / f"{name}.yaml").write_text(f"labels:\n  - label_id: {name}\npairings:{listed}\n")
+    labels, pairings = registry_documents.read_registry_documents(spark, str(tmp_path))
+    found = pairings.orderBy("registry_pos").select("registry_pos", "pairing_id").collect()
+    assert [tuple(r) for r in found] == [*enumerate(["1e5", "2", "1", "3", "007", "9"])]
+    assert pairings.schema["registry_pos"].dataType.simpleString() == "bigint" and labels.count() == 4
+    assert "row_number" not in pairings._jdf.queryExecution().optimizedPlan().toString()
