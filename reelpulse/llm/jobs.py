@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from reelpulse.llm import exact_copies as copies
 from reelpulse.llm import language, mixing, page_text, sentencepieces, token_files, warc
 from reelpulse.llm import near_copies as near
+from reelpulse.llm import nearest_vectors as vectors
 from reelpulse.session import checkpoint_root, workspace
 from reelpulse.sources.tables import table_path
 
@@ -110,3 +111,9 @@ def page_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The visible text of every page, laid out as a reader sees it."""
     return _table(spark, tables_dir, "pages").select("page_id", "url", page_text.visible_text(F.col("html")).alias("text"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For one vector in twenty, the 20 others with the largest inner products, out of all."""
+    rows = _table(spark, tables_dir, "embeddings")
+    return vectors.nearest_vectors(rows, rows.filter("vec_id % 20 = 0"), k=20).select("query_id", "rank", F.col("id").alias("vec_id"), "score")
