@@ -7,6 +7,7 @@ nothing here sums or ranks scores across keywords.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -64,8 +65,8 @@ def latest_interest(points: DataFrame) -> DataFrame:
     )
 
 
-def attribute_interest(scores: DataFrame, pairings: DataFrame, country: str = SEARCH_COUNTRY) -> DataFrame:
-    """Search bronze rows: each score attributed to the pairing that owns its keyword."""
+def attribute_interest(scores: DataFrame, pairings: DataFrame, country: str = SEARCH_COUNTRY, keep: Sequence[str] = ()) -> DataFrame:
+    """Search bronze rows: each score attributed to the pairing that owns its keyword; columns in ``keep`` follow."""
     owners = keyword_owners(pairings)
     return scores.join(owners, "keyword", "inner").select(
         "snapshot_date",
@@ -76,6 +77,7 @@ def attribute_interest(scores: DataFrame, pairings: DataFrame, country: str = SE
         F.lit(country).alias("country"),
         "interest_score",
         F.col("fetched_at").alias("ingested_at"),
+        *keep,
     )
 
 

@@ -1,85 +1,86 @@
-"""Incremental daily refresh: bring stored silver and gold up to date with one load.
-
-A full rebuild re-ranks all of bronze every day. Here the daily work grows
-with the load and the size of gold instead:
-
-1. the load is merged into stored silver, rewriting only the date
-   partitions it touches (``upsert_latest_path``);
-2. daily totals are recomputed only for the (snapshot_date, pairing_id)
-   keys the load contains, from those silver partitions. A silver row
-   belongs to exactly one such key, so every other total is unchanged;
-   all stored gold rows of an affected key are replaced, since the winning
-   row may have moved the key to another label or genre;
-3. growth is recomputed over the merged daily table, which is gold-sized
-   (one row per pairing and day), and gold is rewritten from a checkpoint.
-
-The result equals a full rebuild over all bronze rows, whichever rows
-were already present; merging the same load again changes nothing.
+"""Incremental daily refresh: bring stored silver and gold up to date with what has landed.
+
+A full rebuild re-ranks all of bronze every day. Here a call writes only the
+dates that change:
+
+1. the load is merged into stored silver, date by date;
+2. daily totals are computed anew for the (day, pairing) keys of the load, from
+   those dates of silver. A silver row belongs to exactly one key, so all other
+   totals stay; the rows of a key are replaced as a whole, since the winning row
+   may have moved it to another label or genre;
+3. growth is computed anew from each pairing's last day before its first change.
+   It differs from what is stored on the changed days and on the pairing's next
+   observed day, and only those dates of gold are written.
+
+The result equals a full rebuild over all bronze rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from reelpulse import schemas
-from reelpulse.operators import engagement, responses
-from reelpulse.operators.engagement import SILVER_KEYS, SILVER_ORDER
-from reelpulse.plans.maintenance import DAILY_ENGAGEMENT_REFRESH_SQL
-from reelpulse.session import workspace
-from reelpulse.sources import storage
+from reelpulse.operators import engagement
+from reelpulse.plans.maintenance import DAILY_ENGAGEMENT_REFRESH_SQL, VIDEOS, Load, dates_of, load_engagement, merge_silver, open_warehouse
 from reelpulse.sources.tables import read_table
+from reelpulse.sources.warehouse import Changes, on_dates
 
-_SILVER_ORDER = ["ingested_at_ict"] + [c for c in SILVER_ORDER if c != "ingested_at"]
-_DAY_KEYS = ["snapshot_date", "pairing_id"]
+SILVER, GOLD = "silver_engagement_stored", "content_engagement_fact"
 
 
-def _null_safe(left: DataFrame, right: DataFrame, cols: list[str]):
-    cond = left[cols[0]].eqNullSafe(right[cols[0]])
-    for c in cols[1:]:
-        cond = cond & left[c].eqNullSafe(right[c])
-    return cond
+def _day() -> Column:
+    """The snapshot date as a number, null before all others."""
+    return F.coalesce(F.unix_date("snapshot_date"), F.lit(-(2**31)))
 
 
-def build_stores(spark: SparkSession, bronze: DataFrame, silver_path: str, gold_path: str) -> None:
-    """Initial stored silver (partitioned by date) and gold from a bronze history."""
-    silver = engagement.silver_engagement(bronze)
-    storage.clustered_for_write(silver).write.mode("overwrite").partitionBy("snapshot_date").parquet(silver_path)
-    gold = engagement.content_engagement(storage.read_path_table(spark, silver_path, schemas.SILVER_ENGAGEMENT))
-    gold.write.mode("overwrite").parquet(gold_path)
+def _affected(rows: DataFrame, since: DataFrame) -> DataFrame:
+    """Rows of pairings that changed, with ``first``, the earliest day of a change."""
+    return rows.join(since, rows["pairing_id"].eqNullSafe(since["changed_pairing"])).drop("changed_pairing")
 
 
-def apply_load(spark: SparkSession, load: DataFrame, silver_path: str, gold_path: str) -> None:
-    """Merge one bronze load into stored silver and gold."""
-    load = load.select(*schemas.ENGAGEMENT_BRONZE.fieldNames()).checkpoint(eager=True)
-    storage.upsert_latest_path(
-        spark, silver_path, engagement.silver_engagement(load), schemas.SILVER_ENGAGEMENT, SILVER_KEYS, _SILVER_ORDER
-    )
-    keys = load.select(*_DAY_KEYS).distinct()
-    silver = storage.touched_partitions(storage.read_path_table(spark, silver_path, schemas.SILVER_ENGAGEMENT), load)
-    affected_silver = silver.join(keys, _null_safe(silver, keys, _DAY_KEYS), "left_semi")
-    fresh = engagement.daily_totals(affected_silver)
-    gold = storage.read_path_table(spark, gold_path, schemas.CONTENT_ENGAGEMENT_FACT)
-    kept = gold.join(keys, _null_safe(gold, keys, _DAY_KEYS), "left_anti").select(*fresh.columns)
-    merged = engagement.content_engagement_from_totals(kept.unionByName(fresh)).checkpoint(eager=True)
-    merged.write.mode("overwrite").parquet(gold_path)
+def merge_gold(changes: Changes, keys: DataFrame) -> set[dt.date | None]:
+    """Bring gold up to date after silver changed for some ``keys`` (snapshot_date, pairing_id); returns the dates written."""
+    same_key = lambda df: df["snapshot_date"].eqNullSafe(keys["snapshot_date"]) & df["pairing_id"].eqNullSafe(keys["pairing_id"])
+    gold, silver = changes.table(GOLD), changes.table(SILVER, dates_of(keys))
+    totals = engagement.daily_totals(silver.join(keys, same_key(silver), "left_semi"))
+    since = keys.groupBy(F.col("pairing_id").alias("changed_pairing")).agg(F.min(_day()).alias("first")).checkpoint()
 
+    others = _affected(gold.join(keys, same_key(gold), "left_anti"), since)
+    last = others.filter(_day() < F.col("first")).groupBy(F.col("pairing_id").alias("of")).agg(F.max(_day()).alias("last"))
+    recent = others.join(last, others["pairing_id"].eqNullSafe(last["of"]), "left").filter(_day() >= F.coalesce("last", "first"))
+    grown = engagement.content_engagement_from_totals(recent.select(*totals.columns).unionByName(totals))
+    # The last day before the change only serves as the one to compare with.
+    new = _affected(grown, since).filter(_day() >= F.col("first")).drop("first").checkpoint()
 
-def stored_gold(spark: SparkSession, gold_path: str) -> DataFrame:
-    return storage.read_path_table(spark, gold_path, schemas.CONTENT_ENGAGEMENT_FACT)
+    old = _affected(gold, since).filter(_day() >= F.col("first")).drop("first")
+    dates = dates_of(new.exceptAll(old).union(old.exceptAll(new)))
+    stored = changes.table(GOLD, dates)
+    unchanged = stored.join(since, stored["pairing_id"].eqNullSafe(since["changed_pairing"]) & (_day() >= since["first"]), "left_anti")
+    changes.replace(GOLD, unchanged.unionByName(new.filter(on_dates(dates))), dates)
+    return dates
 
 
-def stored_silver(spark: SparkSession, silver_path: str) -> DataFrame:
-    return storage.read_path_table(spark, silver_path, schemas.SILVER_ENGAGEMENT)
+def merge_load(changes: Changes, load: Load | None) -> None:
+    """Bring silver and gold up to date with one load of engagement bronze."""
+    merge_silver(changes, load)
+    if not changes.folders_of(GOLD):
+        changes.replace(GOLD, engagement.content_engagement(changes.table(SILVER)))
+    elif load:
+        keys = load.rows.select("snapshot_date", "pairing_id")
+        if load.withdrawn:
+            # Rows taken back are gone from bronze, so all pairings of their dates count as changed.
+            keys = keys.union(changes.warehouse.table(SILVER).filter(on_dates(load.withdrawn)).select("snapshot_date", "pairing_id"))
+        merge_gold(changes, keys.distinct().checkpoint())
 
 
 def incremental_engagement_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stored gold after building it from the bronze history and merging the landed load incrementally."""
-    root = workspace(spark, "incremental_engagement_refresh")
-    silver_path, gold_path = f"{root}/silver", f"{root}/gold"
-    build_stores(spark, read_table(spark, tables_dir, "engagement_bronze"), silver_path, gold_path)
-    load = responses.ingest_engagement(read_table(spark, tables_dir, "video_responses"), read_table(spark, tables_dir, "pairing_registry"))
-    apply_load(spark, load, silver_path, gold_path)
-    return stored_gold(spark, gold_path).select(*schemas.CONTENT_ENGAGEMENT_FACT.fieldNames())
+    """Stored gold, brought up to date with the statistics runs that landed since the last call."""
+    warehouse = open_warehouse(spark, "incremental_engagement_refresh", tables_dir, [*VIDEOS, SILVER, GOLD], ["engagement_bronze"])
+    with warehouse.change() as changes:
+        merge_load(changes, load_engagement(changes, read_table(spark, tables_dir, "video_responses"), read_table(spark, tables_dir, "pairing_registry")))
+    return warehouse.table(GOLD)
 
 
 # Reference SQL: the same gold as a full rebuild over bronze plus the load.

@@ -1,10 +1,7 @@
-"""Stored tables: create, append, publish views, overwrite, upsert.
+"""Writing stored tables: fixed schemas, date partitions, published views, upserts by date.
 
-Tables are external Parquet tables in the session catalog, partitioned by
-``snapshot_date`` so that date filters prune files. Bronze only ever grows;
-silver is published as a view defined by SQL text, which Spark re-resolves
-on every use, so appends made after publishing are always visible. Gold is
-rebuilt in full. Upserts rewrite only the date partitions a load touches.
+A published view is SQL text, which Spark resolves on every use, so later
+appends to its tables show at once. Upserts rewrite only the dates a load touches.
 """
 
 from __future__ import annotations
@@ -20,28 +17,10 @@ from reelpulse.operators.snapshots import latest_row
 PARTITION_COLUMN = "snapshot_date"
 
 
-def _ddl(schema: StructType) -> str:
-    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-
-
 def ensure_database(spark: SparkSession, name: str, location: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}` LOCATION '{location}'")
 
 
-def ensure_table(
-    spark: SparkSession,
-    name: str,
-    schema: StructType,
-    location: str,
-    partition_by: Sequence[str] = (PARTITION_COLUMN,),
-) -> None:
-    """Create an empty external Parquet table if it is missing; existing data is left alone."""
-    partitioned = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {name} ({_ddl(schema)}) USING parquet {partitioned} LOCATION '{location}'"
-    )
-
-
 def conform(df: DataFrame, schema: StructType) -> DataFrame:
     """``df`` under ``schema``: exactly its columns, in order and type.
 
@@ -54,11 +33,6 @@ def conform(df: DataFrame, schema: StructType) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def _in_table_order(spark: SparkSession, df: DataFrame, table: str) -> DataFrame:
-    # A partitioned table lists its partition columns last; insertInto is positional.
-    return df.select(*spark.table(table).columns)
-
-
 def clustered_for_write(df: DataFrame, partition_by: Sequence[str] = (PARTITION_COLUMN,)) -> DataFrame:
     """Group rows by their output partition before a partitioned write.
 
@@ -72,43 +46,11 @@ def clustered_for_write(df: DataFrame, partition_by: Sequence[str] = (PARTITION_
     return df.hint("rebalance", *partition_by)
 
 
-def append(df: DataFrame, table: str, schema: StructType, location: str | None = None) -> None:
-    """Append rows under the table's fixed schema. A rerun adds the rows again by design.
-
-    For a date-partitioned table at ``location`` the files are written to
-    the table's folder and the new date partitions registered in one
-    ``RECOVER PARTITIONS`` (registering them one by one through
-    ``insertInto`` costs about twice as long).
-    """
-    spark = df.sparkSession
-    rows = conform(df, schema)
-    if location is not None and _is_partitioned(spark, table):
-        clustered_for_write(rows).write.mode("append").partitionBy(PARTITION_COLUMN).parquet(location)
-        spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
-        spark.catalog.refreshTable(table)
-        return
-    _in_table_order(spark, rows, table).write.insertInto(table, overwrite=False)
-
-
-def _is_partitioned(spark: SparkSession, table: str) -> bool:
-    return any(c.isPartition for c in spark.catalog.listColumns(table.replace("`", "")))
-
-
-def rows_per_date(df: DataFrame) -> DataFrame:
-    """The load report: rows per snapshot_date."""
-    return df.groupBy(PARTITION_COLUMN).agg(F.count(F.lit(1)).alias("n_rows"))
-
-
 def publish_view(spark: SparkSession, name: str, select_sql: str) -> None:
     """(Re)define a catalog view by SQL text."""
     spark.sql(f"CREATE OR REPLACE VIEW {name} AS {select_sql}")
 
 
-def overwrite(df: DataFrame, table: str, schema: StructType, location: str) -> None:
-    """Replace a table in full (rebuilt models such as gold)."""
-    conform(df, schema).write.mode("overwrite").format("parquet").option("path", location).saveAsTable(table)
-
-
 def ensure_path_table(spark: SparkSession, path: str, schema: StructType, partition_by: Sequence[str] = (PARTITION_COLUMN,)) -> None:
     """Make ``path`` a readable (possibly empty) Parquet table; existing files are kept."""
     empty = spark.createDataFrame([], schema)
@@ -165,18 +107,3 @@ def upsert_latest_path(
         .partitionBy(PARTITION_COLUMN)
         .parquet(path)
     )
-
-
-def upsert_latest(
-    spark: SparkSession,
-    table: str,
-    location: str,
-    updates: DataFrame,
-    schema: StructType,
-    keys: Sequence[str],
-    order: Sequence[str],
-) -> None:
-    """``upsert_latest_path`` on a catalog table's location, then register new partitions."""
-    upsert_latest_path(spark, location, updates, schema, keys, order)
-    spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
-    spark.catalog.refreshTable(table)
