@@ -20,6 +20,8 @@ WORD = r"[^\x20\x09-\x0D]+"
 HASH_BITS = 60
 LEVEL_BITS = 12
 LEVELS = 2
+#: Sources up to which a plan is broadcast to the documents; beyond, the two are shuffled.
+FEW_SOURCES = 100_000
 
 
 def document_hash(id_col: str, text_col: str):
@@ -61,7 +63,8 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], total_share: floa
         .withColumn("level", F.col("left") / F.sum("weight").over(onward))
     )
     # From the first source that its share doesn't overfill, all take the same words per weight.
-    level = F.min_by("level", F.when(F.col("level") <= F.col("ratio"), F.col("ratio"))).over(everything)
+    place = F.struct("ratio", F.col("source").isNull(), "source")
+    level = F.min_by("level", F.when(F.col("level") <= F.col("ratio"), place)).over(everything)
     reached = F.min(F.when(F.col("level") <= F.col("ratio"), F.col("ratio"))).over(everything)
     return shared.select(
         "source",
@@ -88,11 +91,12 @@ def mix_plan(
         .withColumnRenamed("source", "of")
         .checkpoint()
     )
+    few = F.broadcast if plan.count() <= FEW_SOURCES else lambda df: df
     ends = plan.select("of", "rest", F.lit(0).cast("long").alias("prefix"), F.lit(0).cast("long").alias("below"))
     for level in range(LEVELS):
         inside, bits = HASH_BITS - LEVEL_BITS * level, HASH_BITS - LEVEL_BITS * (level + 1)
         buckets = (
-            _inside(sizes, ends, inside)
+            _inside(sizes, few(ends), inside)
             .groupBy("of", "rest", "below", F.shiftright("hash", bits).alias("bucket"))
             .agg(F.sum("size").alias("words"))
             .withColumn("reached", F.col("below") + F.sum("words").over(Window.partitionBy("of").orderBy("bucket")))
@@ -104,7 +108,7 @@ def mix_plan(
         )
     last = HASH_BITS - LEVEL_BITS * LEVELS
     steps = (
-        _inside(sizes, ends, last)
+        _inside(sizes, few(ends), last)
         .groupBy("of", "rest", "below", "prefix", "hash")
         .agg(F.sum("size").alias("words"))
         .withColumn("reached", F.col("below") + F.sum("words").over(Window.partitionBy("of").orderBy("hash")))
@@ -114,9 +118,8 @@ def mix_plan(
         F.first(F.struct(F.abs(F.col("below") - F.col("rest")).alias("off"), (F.shiftleft("prefix", last) - 1).alias("at"))).alias("before"),
     ).select("of", F.when(F.col("before.off") <= F.col("up_to.off"), F.col("before.at")).otherwise(F.col("up_to.at")).alias("threshold"))
     found = thresholds.withColumnRenamed("of", "found")
-    return plan.join(found, plan["of"].eqNullSafe(found["found"]), "left").select(
-        F.col("of").alias("source"), "source_size", "target", "passes", F.coalesce("threshold", F.lit(-1)).alias("threshold")
-    )
+    whole = plan.join(found, plan["of"].eqNullSafe(found["found"]), "left")
+    return few(whole.select(F.col("of").alias("source"), "source_size", "target", "passes", F.coalesce("threshold", F.lit(-1)).alias("threshold")))
 
 
 def _inside(sizes: DataFrame, ends: DataFrame, bits: int) -> DataFrame:
@@ -132,8 +135,8 @@ def times_taken(hash_value, plan: DataFrame):
 def mix_sources(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", **targets) -> DataFrame:
     """The rows of ``df`` as often as the mix takes them, columns unchanged.
 
-    The plan has one row per source, so Spark normally broadcasts it and no
-    text is shuffled. Empty input gives an empty mix.
+    The plan has one row per source. Unless there are very many it is broadcast,
+    so no text is shuffled and a large source is spread over all tasks. Empty input gives an empty mix.
     """
     checkpoint_root(df.sparkSession)
     plan = mix_plan(document_sizes(df, id_col, text_col, source_col).checkpoint(), **targets)
