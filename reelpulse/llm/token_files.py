@@ -27,18 +27,18 @@ PARQUET = {
 
 
 @lru_cache(maxsize=1)
-def _cache(tokenizer_file: str) -> ChunkCache:
+def _cache(tokenizer_file: str, special_as_text: bool) -> ChunkCache:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(tokenizer_file)
-    tokenizer.encode_special_tokens = True
+    tokenizer.encode_special_tokens = special_as_text
     return ChunkCache(lambda chunks: [e.ids for e in tokenizer.encode_batch_fast(chunks, add_special_tokens=False)], "i")
 
 
-def token_lists(texts: pa.Array, tokenizer_file: str, end_id: int) -> pa.ListArray:
+def token_lists(texts: pa.Array, tokenizer_file: str, end_id: int, special_as_text: bool = False) -> pa.ListArray:
     """Ids of each text and ``end_id`` after them. Null counts as empty."""
-    values, ends = _cache(tokenizer_file)(texts)
+    values, ends = _cache(tokenizer_file, special_as_text)(texts)
     ends = ends + np.arange(len(ends))
     out, inner = np.full(ends[-1], end_id, np.int32), np.ones(ends[-1], bool)
     inner[ends[1:] - 1] = False
@@ -55,14 +55,16 @@ def write_tokens(
     end_id: int = 0,
     row_group_bytes: int = 32 << 20,
     page_bytes: int = 256 << 10,
+    special_as_text: bool = False,
 ) -> None:
     """Encode every whole text with a byte-level BPE tokenizer and store the ids in order of ``id_col``.
 
     Texts are range-partitioned by id and encoded afterwards, so ids are never
-    shuffled. Strings of special tokens inside a text are ordinary text. Null
-    ids come first; an empty table gives files without rows.
+    shuffled. A special token's string inside a text becomes that token, as in
+    the tokenizers library, or ordinary text with ``special_as_text``. Null ids
+    come first; an empty table gives files without rows.
     """
-    encode = F.arrow_udf(lambda texts: in_slices(lambda part: token_lists(part, tokenizer_file, end_id), texts), "array<int>")
+    encode = F.arrow_udf(lambda texts: in_slices(lambda part: token_lists(part, tokenizer_file, end_id, special_as_text), texts), "array<int>")
     options = PARQUET | {"parquet.block.size": str(row_group_bytes), "parquet.page.size": str(page_bytes)}
     (
         df.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
