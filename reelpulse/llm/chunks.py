@@ -19,7 +19,9 @@ import pyarrow.compute as pc
 CHUNK = re.compile(r"\s*\S+|\s+$")
 #: White space that isn't a single space between two words, or characters on which definitions of white space differ.
 IRREGULAR = r"^$|^[\s\x0b]|[\s\x0b]$|[\s\x0b] |[\x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
+#: What remembering a chunk takes beside its characters and values, about.
+ENTRY_BYTES = 200
 
 
 def in_slices(compute: Callable[[pa.Array], pa.Array], column: pa.Array, most: int = SLICE_BYTES) -> pa.Array:
@@ -39,21 +41,40 @@ class ChunkCache:
     ``compute`` takes distinct chunks and returns a sequence of numbers for
     each, of the array type ``kind`` ("i" or "f"). Each text is read with
     ``lead`` before it, unless it is empty. ``split`` cuts texts with unusual
-    white space into chunks. About ``limit`` chunks are remembered, those used
-    last, so memory stays bounded whatever the vocabulary.
+    white space into chunks.
+
+    Chunks used last are remembered, but no more than ``most_bytes`` of them,
+    whatever the vocabulary, and none longer than ``longest`` characters. Only
+    the cache in use remembers anything: a process that goes on to another
+    operator's texts forgets those of the one before.
     """
 
+    in_use: ChunkCache | None = None
+
     def __init__(
         self,
         compute: Callable[[list[str]], Sequence[Sequence]],
         kind: str,
         lead: str = "",
         split: Callable[[str], list[str]] = CHUNK.findall,
-        limit: int = 500_000,
+        most_bytes: int = 64 << 20,
+        longest: int = 64,
     ):
-        self.compute, self.kind, self.lead, self.split, self.limit = compute, kind, lead, split, limit
+        self.compute, self.kind, self.lead, self.split = compute, kind, lead, split
+        self.most_bytes, self.longest = most_bytes, longest
+        self.forget()
+
+    def forget(self) -> None:
         self.recent: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
+        self.recent_bytes = 0
+
+    def _remember(self, key: str, value: bytes) -> None:
+        """Keep a value for later; half of the room is for those used since the last change of generation."""
+        size = len(key) + len(value) + ENTRY_BYTES
+        if len(key) <= self.longest and self.recent_bytes + size <= self.most_bytes // 2:
+            self.recent[key] = value
+            self.recent_bytes += size
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All texts' values in order, and the offsets between texts. Null counts as empty."""
@@ -92,23 +113,29 @@ class ChunkCache:
         return keys, starts
 
     def _values(self, keys: pa.Array, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        if ChunkCache.in_use is not self:
+            if ChunkCache.in_use:
+                ChunkCache.in_use.forget()
+            ChunkCache.in_use = self
+        if self.recent_bytes > self.most_bytes // 4:
+            self.older, self.recent, self.recent_bytes = self.recent, {}, 0
         coded = keys.dictionary_encode()
         distinct = coded.dictionary.to_pylist()
-        if len(self.recent) > self.limit // 2:
-            self.older, self.recent = self.recent, {}
-        recent, older = self.recent, self.older
+        each = [self.recent.get(key) for key in distinct]
         missing = []
-        for key in distinct:
-            if key not in recent:
-                if key in older:
-                    recent[key] = older[key]
+        for i, value in enumerate(each):
+            if value is None:
+                each[i] = value = self.older.get(distinct[i])
+                if value is None:
+                    missing.append(i)
                 else:
-                    missing.append(key)
-        for i in range(0, len(missing), 20_000):
-            part = missing[i : i + 20_000]
-            found = self.compute([k[1:] if k[:1] == " " else f" {k}" for k in part])
-            recent.update((k, array(self.kind, v).tobytes()) for k, v in zip(part, found))
-        each = [recent[k] for k in distinct]
+                    self._remember(distinct[i], value)
+        for first in range(0, len(missing), 20_000):
+            part = missing[first : first + 20_000]
+            found = self.compute([k[1:] if k[:1] == " " else f" {k}" for k in map(distinct.__getitem__, part)])
+            for i, values in zip(part, found):
+                each[i] = array(self.kind, values).tobytes()
+                self._remember(distinct[i], each[i])
         dtype = np.dtype(self.kind)
         lengths = np.fromiter(map(len, each), np.int64, len(each)) // dtype.itemsize
         lists = pa.LargeListArray.from_arrays(np.cumsum([0, *lengths]), pa.array(np.frombuffer(b"".join(each), dtype)))

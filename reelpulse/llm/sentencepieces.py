@@ -35,7 +35,7 @@ class PieceEncoder:
     """
 
     def __init__(self, model_file: str, remembered_pairs: int = 300_000):
-        self.model = model = SentencePieceProcessor(model_file=model_file)
+        self.model = model = _model(model_file)
         self.size = size = model.get_piece_size()
         plain = [i for i in range(size) if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i) or model.is_unused(i))]
         self.ids = {model.id_to_piece(i): i for i in plain}
@@ -145,6 +145,11 @@ class PieceEncoder:
         return out
 
 
+@lru_cache(maxsize=1)
+def _model(model_file: str) -> SentencePieceProcessor:
+    return SentencePieceProcessor(model_file=model_file)
+
+
 @lru_cache(maxsize=1)
 def _cache(model_file: str) -> tuple[PieceEncoder, ChunkCache]:
     encoder = PieceEncoder(model_file)
@@ -181,6 +186,6 @@ def decode(ids, model_file: str):
         lengths = pc.fill_null(pc.list_value_length(part), 0).to_pylist()
         values = iter(part.flatten().to_numpy(zero_copy_only=False).tolist())
         lists = [list(islice(values, n)) for n in lengths]
-        return pa.array(_cache(model_file)[0].model.decode(lists, num_threads=1), pa.string())
+        return pa.array(_model(model_file).decode(lists, num_threads=1), pa.string())
 
     return F.arrow_udf(lambda column: in_slices(texts, column, 1 << 19), "string")(ids)

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 MEMBER = b"\x1f\x8b\x08"
 BLOCK = 1 << 16
+MOST_TASKS = 20_000
 ID = "urn:page:"
 RECORDS = "record_id string, record_type string, url string, refers_to string, payload_digest string, payload_bytes long, payload binary"
 
@@ -93,21 +94,24 @@ def _members(file: pa.NativeFile, start: int, end: int) -> Iterator[bytes]:
         held, at = held[found:], at + found
         if at >= end:
             return
-        unpack, parts, fed, size = zlib.decompressobj(31), [], 0, 0
+        # Blocks after the first are read again if this turns out not to be a record, so none is held for long.
+        unpack, parts, head, block, read = zlib.decompressobj(31), [], b"", held, at + len(held)
         try:
-            while not unpack.eof and (fed < len(held) or more()):
-                parts.append(unpack.decompress(held[fed:]))
-                fed, size = len(held), size + len(parts[-1])
-                if size >= 5 and not b"".join(parts[:5])[:5] == b"WARC/":
+            while block and head == b"WARC/"[: len(head)]:
+                parts.append(unpack.decompress(block))
+                head = (head + parts[-1][:5])[:5]
+                if unpack.eof:
                     break
+                file.seek(read)
+                block = file.read(BLOCK)
+                read += len(block)
         except zlib.error:
             pass
-        if unpack.eof and b"".join(parts)[:5] == b"WARC/":
+        if unpack.eof and head == b"WARC/":
             yield b"".join(parts)
-            used = fed - len(unpack.unused_data)
+            held, at = unpack.unused_data, read - len(unpack.unused_data)
         else:
-            used = 1
-        held, at = held[used:], at + used
+            held, at = held[1:], at + 1
 
 
 def _record(member: bytes) -> tuple:
@@ -126,7 +130,8 @@ def read_warc(archives: DataFrame, split_bytes: int = 8 << 20) -> DataFrame:
 
     Length and digest of a response are those of its payload as read; a revisit
     has those that its headers give. Archives are cut into ranges of
-    ``split_bytes`` that are dealt over the cluster.
+    ``split_bytes`` that are dealt over the cluster, one to a task unless there
+    are more than ``MOST_TASKS``.
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -147,5 +152,6 @@ def read_warc(archives: DataFrame, split_bytes: int = 8 << 20) -> DataFrame:
                         yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*held), types)], names)
 
     start = F.explode(F.sequence(F.lit(0).cast("long"), F.greatest(F.col("bytes") - 1, F.lit(0)), F.lit(split_bytes).cast("long")))
-    return archives.select("path", start.alias("start")).repartition("path", "start").mapInArrow(read, RECORDS)
+    splits = archives.select("path", start.alias("start"))
+    return splits.repartition(min(splits.count(), MOST_TASKS) or 1).mapInArrow(read, RECORDS)
 

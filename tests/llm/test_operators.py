@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from reelpulse.llm import chat, fingerprints, language, mixing, page_text, sentencepieces, token_files, warc
+from reelpulse.llm.chunks import ChunkCache
 from reelpulse.llm.exact_copies import exact_copies
 from reelpulse.llm.near_copies import near_copies
 from reelpulse.llm.selection import keep_rows
@@ -39,12 +40,13 @@ def test_pieces_equal_the_librarys(spark, docs):
         assert r["back"] == model.decode(r["ids"])
 
 
-def test_stored_tokens_equal_the_librarys(spark, docs, tmp_path):
+@pytest.mark.parametrize("special_as_text", [False, True])
+def test_stored_tokens_equal_the_librarys(spark, docs, tmp_path, special_as_text):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(BYTES)
-    tokenizer.encode_special_tokens = True
-    token_files.write_tokens(docs, f"{tmp_path}/t", BYTES)
+    tokenizer.encode_special_tokens = special_as_text
+    token_files.write_tokens(docs, f"{tmp_path}/t", BYTES, special_as_text=special_as_text)
     stored = token_files.read_tokens(spark, f"{tmp_path}/t")
     found = token_files.with_starts(stored.drop("tokens")).orderBy("start").collect()
     assert [r["start"] for r in found] == list(np.cumsum([0, *(r["n_tokens"] for r in found)])[:-1])
@@ -103,6 +105,38 @@ def test_mix_comes_near_its_targets(spark):
         assert r["target"] <= 2 * r["source_size"] and abs(taken[source] - r["target"]) <= 40
 
 
+@pytest.mark.parametrize("seed", range(4))
+def test_targets_equal_resharing_the_excess(spark, seed):
+    rng = np.random.default_rng(seed)
+    words = {name: int(n) for name, n in zip(["a", "b", "c", "d", "é", None], rng.choice([0, 100, 100, 1000, 1000, 7], 6))}
+    if not seed:
+        words = {"a": 1000, "b": 100, "c": 100, "d": 1000}
+    weights = dict(zip(words, [5, 2, 1, 5, 2, 1]))
+    left, open_, targets = 1.5 * sum(words.values()), {*words}, {}
+    while over := {s for s in open_ if left * weights[s] / sum(weights[o] for o in open_) > 2 * words[s]}:
+        targets |= {s: 2 * words[s] for s in over}
+        left, open_ = left - sum(2 * words[s] for s in over), open_ - over
+    targets |= {s: left * weights[s] / sum(weights[o] for o in open_) for s in open_}
+    sizes = spark.createDataFrame([(s, n) for s, n in words.items()], "source string, size long")
+    found = {r["source"]: r["target"] for r in mixing.source_targets(sizes, (5, 2, 1), 1.5, 2.0).collect()}
+    assert found == pytest.approx(targets)
+
+
+def test_remembered_chunks_take_bounded_room():
+    computed = []
+    cache = ChunkCache(lambda chunks: [computed.append(c) or [len(c)] for c in chunks], "i", lead=" ", most_bytes=100_000)
+    # Words made up to be distinct and, in part, very long.
+    for start in range(0, 5000, 1000):
+        texts = [f"w{i} {'x' * (i % 500)}{i} again" for i in range(start, start + 1000)]
+        values, ends = cache(pa.array(texts))
+        assert values.tolist() == [len(w) + 1 for t in texts for w in t.split()] and ends[-1] == len(values)
+        remembered = {**cache.older, **cache.recent}
+        assert sum(len(k) + len(v) + 200 for k, v in remembered.items()) <= 100_000 and max(map(len, remembered)) <= 64
+    other = ChunkCache(lambda chunks: [[1] for _ in chunks], "i")
+    other(pa.array(["a"]))
+    assert not cache.recent and not cache.older and len(computed) > 10_000
+
+
 def test_languages_are_told_apart_and_segmentations_summed(spark):
     vocabulary = language.Vocabulary(PIECES)
     weights = np.random.default_rng(0).random((vocabulary.size, 2)) / 50
@@ -223,3 +257,12 @@ def test_empty_tables_give_empty_results(spark):
     assert exact_copies(empty).count() == near_copies(empty).count() == mixing.mix_sources(empty).count() == 0
     assert language.train(empty, PIECES).languages == ()
     assert len(sentencepieces.piece_ids(pa.array([], pa.string()), PIECES)) == 0
+
+
+def test_long_archives_are_read_by_many_tasks(spark, tmp_path):
+    noise = np.random.default_rng(0).bytes(3 << 20)
+    rows = [(str(i), None, None, noise[i * 1000 :]) for i in range(3)]
+    archives = warc.write_warc(spark.createDataFrame(rows, "record_id string, url string, refers_to string, payload binary").coalesce(1), str(tmp_path))
+    found = warc.read_warc(archives, split_bytes=1 << 20)
+    assert found.rdd.getNumPartitions() >= 9
+    assert {r["record_id"]: bytes(r["payload"]) for r in found.collect()} == {r[0]: r[3] for r in rows}
