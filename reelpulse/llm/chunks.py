@@ -25,14 +25,21 @@ ENTRY_BYTES = 200
 
 
 def in_slices(compute: Callable[[pa.Array], pa.Array], column: pa.Array, most: int = SLICE_BYTES) -> pa.Array:
-    """``compute`` over parts of a column with about ``most`` bytes of text or list items each, one row at least."""
+    """``compute`` over parts of a column with about ``most`` bytes of text or list items each, one row at least.
+
+    Memory that the parts needed goes back to the system, since Spark keeps a
+    worker for later stages.
+    """
     lists = pa.types.is_list(column.type) or pa.types.is_large_list(column.type)
     sizes = pc.fill_null(pc.list_value_length(column) if lists else pc.binary_length(column), 0).to_numpy(zero_copy_only=False)
     part = (np.cumsum(sizes, dtype=np.int64) - sizes) // most
     starts = np.flatnonzero(np.diff(part, prepend=-1))
     if len(starts) < 2:
-        return compute(column)
-    return pa.concat_arrays([compute(column.slice(i, j - i)) for i, j in zip(starts, [*starts[1:], len(column)])])
+        found = compute(column)
+    else:
+        found = pa.concat_arrays([compute(column.slice(i, j - i)) for i, j in zip(starts, [*starts[1:], len(column)])])
+    pa.default_memory_pool().release_unused()
+    return found
 
 
 class ChunkCache:
@@ -69,6 +76,13 @@ class ChunkCache:
         self.older: dict[str, bytes] = {}
         self.recent_bytes = 0
 
+    @classmethod
+    def release(cls) -> None:
+        """Forget what this process remembers of other texts, before work that needs the room."""
+        if cls.in_use:
+            cls.in_use.forget()
+            cls.in_use = None
+
     def _remember(self, key: str, value: bytes) -> None:
         """Keep a value for later; half of the room is for those used since the last change of generation."""
         size = len(key) + len(value) + ENTRY_BYTES
@@ -114,8 +128,7 @@ class ChunkCache:
 
     def _values(self, keys: pa.Array, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         if ChunkCache.in_use is not self:
-            if ChunkCache.in_use:
-                ChunkCache.in_use.forget()
+            ChunkCache.release()
             ChunkCache.in_use = self
         if self.recent_bytes > self.most_bytes // 4:
             self.older, self.recent, self.recent_bytes = self.recent, {}, 0

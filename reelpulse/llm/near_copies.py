@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelpulse.llm.chunks import in_slices
+from reelpulse.llm.chunks import ChunkCache, in_slices
 from reelpulse.llm.shingles import STEP, mix, shingle_sets
 from reelpulse.operators.components import connected_components
 from reelpulse.session import checkpoint_root, shuffles_dropped_early
@@ -27,6 +27,7 @@ ORDERS = 8
 
 
 def _sketches(texts: pa.Array, words: int) -> pa.Array:
+    ChunkCache.release()
     sets, ends = shingle_sets(texts, words)
     sizes, full = np.diff(ends), np.diff(ends) > 0
     starts = ends[:-1][full]
