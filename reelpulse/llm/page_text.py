@@ -8,6 +8,7 @@ items get their mark and indent, and table cells stand in aligned columns.
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -47,6 +48,9 @@ ENDS = {
     "option": ({"option"}, {"select", "datalist"}),
     "optgroup": ({"option", "optgroup"}, {"select", "datalist"}),
 }
+#: Parts of tables, whose end tags end an open cell; other end tags don't reach beyond their cell.
+TABLE_PARTS = frozenset("table caption thead tbody tfoot tr td th".split())
+CELLS = frozenset("td th caption table".split())
 CLOSES_P = LINES - {"html", "body", "tr", "caption", "li", "dt", "dd", "option", "optgroup"}
 NOT_SHOWN = re.compile(r"(?i)display\s*:\s*none|visibility\s*:\s*hidden")
 WIDEST_COLUMN = 40
@@ -101,6 +105,8 @@ class Renderer(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.open: list[str] = []
+        #: Where in ``open`` the elements of each tag stand, so that no search goes through all of it.
+        self.places: defaultdict[str, list[int]] = defaultdict(list)
         self.flows, self.tables, self.lists = [Lines()], [], []
         self.hidden_from: int | None = None
 
@@ -116,6 +122,7 @@ class Renderer(HTMLParser):
             self._end_implied({"p"}, {"td", "th", "li", "div", "table", "button"})
         flow = self.flows[-1]
         if tag not in VOID:
+            self.places[tag].append(len(self.open))
             self.open.append(tag)
             if self.hidden_from is None:
                 found = dict(attrs)
@@ -158,38 +165,46 @@ class Renderer(HTMLParser):
             self.handle_starttag(tag, attrs)
 
     def handle_endtag(self, tag: str) -> None:
-        if tag in self.open:
-            while self._close() != tag:
-                pass
+        place = self._place([tag])
+        if place >= self._place(["table"] if tag in TABLE_PARTS else CELLS) and place >= 0:
+            self._close_to(place)
 
     def handle_data(self, data: str) -> None:
         if self.open[-1:] == ["head"] and data.strip(" \t\n\f\r"):
             self._close()
         # A drawing shows only what stands in its text elements.
-        if self.hidden_from is None and ("svg" not in self.open or self._last({"svg", "text", "foreignobject"}) != "svg"):
-            self.flows[-1].text(data, "pre" in self.open or "textarea" in self.open)
+        if self.hidden_from is None and (not self.places["svg"] or self._last(("svg", "text", "foreignobject")) != "svg"):
+            self.flows[-1].text(data, bool(self.places["pre"] or self.places["textarea"]))
+
+    def _place(self, tags) -> int:
+        """Where the innermost open element among some stands; -1 if none is open."""
+        return max((self.places[t][-1] for t in tags if self.places[t]), default=-1)
 
     def _last(self, tags) -> str | None:
         """The innermost open element among some."""
-        return next((t for t in reversed(self.open) if t in tags), None)
+        place = self._place(tags)
+        return self.open[place] if place >= 0 else None
 
     def _foreign(self) -> bool:
         """Whether the next tag belongs to a drawing or formula."""
-        return ("svg" in self.open or "math" in self.open) and self._last(FOREIGN | HTML_AGAIN) in FOREIGN
+        return bool(self.places["svg"] or self.places["math"]) and self._last(FOREIGN | HTML_AGAIN) in FOREIGN
 
     def _end_implied(self, inner, outer) -> None:
-        last = next((i for i in range(len(self.open) - 1, -1, -1) if self.open[i] in inner or self.open[i] in outer), None)
-        while last is not None and self.open[last] in inner:
-            while len(self.open) > last:
-                self._close()
-            last = next((i for i in range(len(self.open) - 1, -1, -1) if self.open[i] in inner or self.open[i] in outer), None)
+        while (place := self._place(inner)) > self._place(outer):
+            self._close_to(place)
+
+    def _close_to(self, place: int) -> None:
+        """Close the element at a place and all in it."""
+        while len(self.open) > place:
+            self._close()
 
-    def _close(self) -> str:
+    def _close(self) -> None:
         tag = self.open.pop()
+        self.places[tag].pop()
         if self.hidden_from is not None:
             if len(self.open) < self.hidden_from:
                 self.hidden_from = None
-            return tag
+            return
         if tag in ("td", "th") and len(self.flows) > 1:
             cell = self.flows.pop().done()
             self.tables[-1][-1].append(cell)
@@ -200,9 +215,8 @@ class Renderer(HTMLParser):
             self.flows[-1].indent = max(0, len(self.lists) - 1)
         if tag in LINES:
             self.flows[-1].end(2 if tag in APART and not self.lists else 1)
-        elif tag == "text" and "svg" in self.open:
+        elif tag == "text" and self.places["svg"]:
             self.flows[-1].space = True
-        return tag
 
     def _table(self, rows: list[list[str]]) -> None:
         """Rows line by line, all cells of a column starting at the same place.
