@@ -24,8 +24,8 @@ from reelpulse.llm.chunks import ChunkCache, in_slices
 UNDETERMINED = "und"
 #: Keeps products of probabilities within the range of a double: about one over the probability of a character.
 PER_CHARACTER = 16.0
-#: A longer unbroken run is read in parts of this length, short enough for the range of a double where every character is rare.
-LONGEST_RUN = 40
+#: Characters after which sums over a longer word are scaled anew: few enough for the range of a double where every character is rare.
+BLOCK = 32
 #: Characters in which training looks for pieces at a time.
 SLICE_CHARACTERS = 1 << 18
 
@@ -40,6 +40,8 @@ class Vocabulary:
         pieces = sorted(p for p in pieces if p == p.lower())
         self.lengths = np.array([*map(len, pieces), 1])
         self.size = len(self.lengths)
+        #: A piece reaches back into one earlier block at most.
+        self.block = max(BLOCK, int(self.lengths.max()))
         self.automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
         for i, piece in enumerate(pieces):
             self.automaton.add_word(piece, i)
@@ -61,38 +63,61 @@ class Vocabulary:
         ends, pieces = ends[order], pieces[order]
         return starts, ends - self.lengths[pieces], ends, pieces
 
-    def forward(self, words: list[str], weights: np.ndarray) -> tuple[np.ndarray, tuple]:
-        """Scaled probability of every beginning of every word (rows: places in the joint text) under each language."""
-        starts, begin, end, piece = found = self.matches(words)
+    def forward(self, words: list[str], weights: np.ndarray, keep_shares: bool = False) -> tuple[np.ndarray, tuple]:
+        """Scaled probability of every beginning of every word (rows: places in the joint text) under each language.
+
+        Sums start anew at 1 after each ``block`` characters of a word; the
+        logarithm of what they had reached is added to its row of ``logs``.
+        Returns the sums and ``starts``, ``logs``, the pieces' ``begin``,
+        ``end`` and index and, on request, the share of the sum at its end that
+        comes through each piece.
+        """
+        starts, begin, end, piece = self.matches(words)
         sums = np.zeros((starts[-1] + 1, weights.shape[1]))
         sums[starts[:-1]] = 1
-        depth = end - starts[np.searchsorted(starts, end, "left") - 1]
+        logs, factors = np.zeros((len(words), weights.shape[1])), np.ones((len(words), weights.shape[1]))
+        shares = np.empty((len(piece), weights.shape[1])) if keep_shares else None
+        word = np.searchsorted(starts, end, "left") - 1
+        depth = end - starts[word]
         cuts = np.flatnonzero(np.diff(depth, prepend=0, append=0))
         for i, j in zip(cuts, cuts[1:]):
-            places = np.flatnonzero(np.diff(end[i:j], prepend=-1))
-            sums[end[i:j][places]] = np.add.reduceat(sums[begin[i:j]] * weights[piece[i:j]], places)
-        return sums, found
+            places, into = np.flatnonzero(np.diff(end[i:j], prepend=-1)), int(depth[i]) % self.block
+            flows = sums[begin[i:j]] * weights[piece[i:j]]
+            if 0 < into < depth[i]:
+                earlier = np.flatnonzero(self.lengths[piece[i:j]] > into)
+                flows[earlier] *= factors[word[i:j][earlier]]
+            reached = np.add.reduceat(flows, places)
+            if keep_shares:
+                shares[i:j] = flows / np.repeat(reached, np.diff(places, append=j - i), 0)
+            if not into:
+                ended = word[i:j][places]
+                logs[ended] += np.log(reached)
+                factors[ended] = 1 / reached
+                reached = 1.0
+            sums[end[i:j][places]] = reached
+        return sums, (starts, logs, begin, end, piece, shares)
+
+    def log_totals(self, words: list[str], weights: np.ndarray) -> np.ndarray:
+        """Logarithm of every word's scaled probability under each language."""
+        sums, (starts, logs, *_) = self.forward(words, weights)
+        return logs + np.log(sums[starts[1:] - 1])
 
     def expected(self, words: list[str], counts: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        """Expected uses of every piece by language, given how often each language has each word."""
-        sums, (starts, begin, end, piece) = self.forward(words, weights)
-        back, last = np.zeros_like(sums), starts[1:] - 1
-        back[last] = counts / sums[last]
-        order = np.lexsort((begin, begin - starts[np.searchsorted(starts, begin, "right") - 1]))[::-1]
-        begin, end, piece = begin[order], end[order], piece[order]
-        depth = begin - starts[np.searchsorted(starts, begin, "right") - 1]
-        cuts = np.flatnonzero(np.diff(depth, prepend=-1, append=-1))
-        for i, j in zip(cuts, cuts[1:]):
-            places = np.flatnonzero(np.diff(begin[i:j], prepend=-1))
-            back[begin[i:j][places]] += np.add.reduceat(back[end[i:j]] * weights[piece[i:j]], places)
-        used = sums[begin] * weights[piece] * back[end]
-        return np.stack([np.bincount(piece, used[:, k], self.size) for k in range(weights.shape[1])], 1)
-
-
-def _parts(chunks: list[str]) -> tuple[list[str], np.ndarray]:
-    """Chunks cut into parts of ``LONGEST_RUN`` characters, and the number of parts of each."""
-    parts = [c[i : i + LONGEST_RUN] for c in chunks for i in range(0, max(len(c), 1), LONGEST_RUN)]
-    return parts, np.array([max(1, -(-len(c) // LONGEST_RUN)) for c in chunks], np.int64)
+        """Expected uses of every piece by language, given how often each language has each word.
+
+        From a word's end backwards, the uses of each place are dealt out to
+        the pieces that end there by their shares.
+        """
+        sums, (starts, _, begin, end, piece, shares) = self.forward(words, weights, keep_shares=True)
+        uses = np.zeros_like(sums)
+        uses[starts[1:] - 1] = counts
+        depth = end - starts[np.searchsorted(starts, end, "left") - 1]
+        cuts = np.flatnonzero(np.diff(depth, prepend=0, append=0))[::-1]
+        for j, i in zip(cuts, cuts[1:]):
+            shares[i:j] *= uses[end[i:j]]
+            # Pieces with one end have different beginnings.
+            uses[begin[i:j]] += shares[i:j]
+        return np.stack([np.bincount(piece, shares[:, k], self.size) for k in range(weights.shape[1])], 1)
 
 
 @lru_cache(maxsize=1)
@@ -161,13 +186,12 @@ def _expected_counts(model_file: str, languages: tuple[str, ...], model: Languag
     def sums(batches):
         vocabulary, total = _vocabulary(model_file), 0
         for batch in batches:
-            parts, times = _parts([f" {w}" for w in batch.column("word").to_pylist()])
-            lang = np.repeat(pc.index_in(batch.column("lang"), pa.array(languages)).to_numpy(), times)
-            found = np.zeros((len(parts), len(languages)))
-            found[np.arange(len(parts)), lang] = np.repeat(batch.column("count").to_numpy(), times)
-            cuts = np.flatnonzero(np.diff(np.cumsum([*map(len, parts)]) // SLICE_CHARACTERS, prepend=-1, append=-1))
+            every = [f" {w}" for w in batch.column("word").to_pylist()]
+            found = np.zeros((len(every), len(languages)))
+            found[np.arange(len(every)), pc.index_in(batch.column("lang"), pa.array(languages)).to_numpy()] = batch.column("count").to_numpy()
+            cuts = np.flatnonzero(np.diff(np.cumsum([*map(len, every)]) // SLICE_CHARACTERS, prepend=-1, append=-1))
             for i, j in zip(cuts, cuts[1:]):
-                words, counts = parts[i:j], found[i:j]
+                words, counts = every[i:j], found[i:j]
                 if model:
                     total = total + vocabulary.expected(words, counts, model.weights())
                 else:
@@ -186,10 +210,8 @@ def _scores(model: LanguageModel) -> ChunkCache:
     vocabulary, weights = _vocabulary(model.model_file), model.weights()
 
     def score(chunks: list[str]) -> np.ndarray:
-        parts, times = _parts(chunks)
-        sums, (starts, *_) = vocabulary.forward(parts, weights)
-        logs = np.log(np.maximum(sums[starts[1:] - 1], 1e-300)) - np.log(PER_CHARACTER) * np.diff(starts)[:, None]
-        return np.add.reduceat(logs, np.cumsum(times) - times).astype("f")
+        lengths = np.fromiter(map(len, chunks), np.int64, len(chunks))
+        return (vocabulary.log_totals(chunks, weights) - np.log(PER_CHARACTER) * lengths[:, None]).astype("f")
 
     return ChunkCache(score, "f", lead=" ")
 
