@@ -8,6 +8,7 @@ right. Expectation maximisation learns the probabilities from labelled texts.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -26,7 +27,7 @@ UNDETERMINED = "und"
 PER_CHARACTER = 16.0
 #: Characters after which sums over a longer word are scaled anew: few enough for the range of a double where every character is rare.
 BLOCK = 32
-#: Characters in which training looks for pieces at a time.
+#: Characters in which pieces are looked for at a time; a longer word is read whole.
 SLICE_CHARACTERS = 1 << 18
 
 
@@ -120,6 +121,12 @@ class Vocabulary:
         return np.stack([np.bincount(piece, shares[:, k], self.size) for k in range(weights.shape[1])], 1)
 
 
+def _slices(words: list[str]) -> Iterator[slice]:
+    """Parts of a list with about ``SLICE_CHARACTERS`` characters each."""
+    cuts = np.flatnonzero(np.diff(np.cumsum([*map(len, words)]) // SLICE_CHARACTERS, prepend=-1, append=-1))
+    return map(slice, cuts, cuts[1:])
+
+
 @lru_cache(maxsize=1)
 def _vocabulary(model_file: str) -> Vocabulary:
     return Vocabulary(model_file)
@@ -189,9 +196,8 @@ def _expected_counts(model_file: str, languages: tuple[str, ...], model: Languag
             every = [f" {w}" for w in batch.column("word").to_pylist()]
             found = np.zeros((len(every), len(languages)))
             found[np.arange(len(every)), pc.index_in(batch.column("lang"), pa.array(languages)).to_numpy()] = batch.column("count").to_numpy()
-            cuts = np.flatnonzero(np.diff(np.cumsum([*map(len, every)]) // SLICE_CHARACTERS, prepend=-1, append=-1))
-            for i, j in zip(cuts, cuts[1:]):
-                words, counts = every[i:j], found[i:j]
+            for part in _slices(every):
+                words, counts = every[part], found[part]
                 if model:
                     total = total + vocabulary.expected(words, counts, model.weights())
                 else:
@@ -211,7 +217,8 @@ def _scores(model: LanguageModel) -> ChunkCache:
 
     def score(chunks: list[str]) -> np.ndarray:
         lengths = np.fromiter(map(len, chunks), np.int64, len(chunks))
-        return (vocabulary.log_totals(chunks, weights) - np.log(PER_CHARACTER) * lengths[:, None]).astype("f")
+        logs = np.concatenate([vocabulary.log_totals(chunks[part], weights) for part in _slices(chunks)])
+        return (logs - np.log(PER_CHARACTER) * lengths[:, None]).astype("f")
 
     return ChunkCache(score, "f", lead=" ")
 
