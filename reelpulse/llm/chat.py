@@ -1,7 +1,7 @@
 """Conversations for training, made from trees of replies.
 
-Self-joins that double their reach enumerate the path from the root to every
-leaf. Paths are ranked by the scores of their messages, and each chosen one is
+Self-joins that double their reach find ancestors at every power of two, and from
+them the path from the root to every leaf. Paths are ranked by the scores of their messages, and each chosen one is
 formatted as one conversation with the spans on which a model is trained.
 """
 
@@ -41,8 +41,9 @@ def reply_paths(messages: DataFrame, best: int | None = None) -> DataFrame:
     within a tree. A message whose parent is null or missing is a root, a null
     score counts as 0, and messages that reply to each other in a circle are on
     no path. Paths rank by total score, then by leaf; ``best`` keeps that many
-    of each tree. Each round joins the paths so far with each other, so the
-    number of rounds is the logarithm of the longest path's length.
+    of each tree. Each round doubles how far messages see, so the number of
+    rounds is the logarithm of the longest path's length. Only leaves get whole
+    paths: a tree of one long chain costs its length times that logarithm.
     """
     checkpoint_root(messages.sparkSession)
     nodes = messages.select("tree", "id", "parent", F.coalesce(F.col("score").cast("double"), F.lit(0.0)).alias("score"))
@@ -51,33 +52,28 @@ def reply_paths(messages: DataFrame, best: int | None = None) -> DataFrame:
     steps = (
         nodes.join(known, ["tree", "parent"], "left")
         .join(answered, ["tree", "id"], "left")
-        .select(
-            "tree", "id", F.when(F.col("known"), F.col("parent")).alias("up"), "score", F.array("id").alias("ids"), F.col("answered").isNull().alias("leaf")
-        )
+        .select("tree", "id", F.when(F.col("known"), F.col("parent")).alias("up"), "score", F.col("answered").isNull().alias("leaf"))
         .checkpoint()
     )
-    pending = steps.filter("up IS NOT NULL").count()
-    while pending:
-        above = steps.select("tree", F.col("id").alias("up"), F.col("up").alias("next"), F.col("score").alias("more"), F.col("ids").alias("before"))
-        steps = (
-            steps.join(above, ["tree", "up"], "left")
-            .select(
-                "tree",
-                "id",
-                F.col("next").alias("up"),
-                (F.col("score") + F.coalesce("more", F.lit(0.0))).alias("score"),
-                F.when(F.col("before").isNull(), F.col("ids")).otherwise(F.concat("before", "ids")).alias("ids"),
-                "leaf",
-            )
-            .checkpoint()
-        )
-        # In a circle nothing ever reaches a root: once a round ends no path, none will end.
-        before, pending = pending, steps.filter("up IS NOT NULL").count()
-        if pending == before:
-            steps = steps.filter("up IS NULL")
-            break
-    rank = F.row_number().over(Window.partitionBy("tree").orderBy(F.desc("score"), "id"))
-    paths = steps.filter("leaf").select("tree", F.col("id").alias("leaf"), "score", rank.alias("path_rank"), "ids")
+    # Messages with an ancestor 1, 2, 4, ... replies above; in a circle their number stops falling.
+    reach, before, pending = [steps.filter("up IS NOT NULL").select("tree", "id", "up")], None, steps.filter("up IS NOT NULL").count()
+    while pending and pending != before:
+        above = reach[-1].select("tree", F.col("id").alias("up"), F.col("up").alias("next"))
+        reach.append(reach[-1].join(above, ["tree", "up"]).select("tree", "id", F.col("next").alias("up")).checkpoint())
+        before, pending = pending, reach[-1].count()
+    # A leaf sees each ancestor once, by the powers of two that make up its distance.
+    leaves = steps.filter("leaf").join(reach[-1], ["tree", "id"], "left_anti") if pending else steps.filter("leaf")
+    seen = leaves.select("tree", F.col("id").alias("leaf"), "id", F.lit(0).cast("long").alias("distance"))
+    for power in reversed(range(len(reach))):
+        here, there = F.struct("id", "distance"), F.struct(F.col("up").alias("id"), (F.col("distance") + (1 << power)).alias("distance"))
+        both = F.when(F.col("up").isNull(), F.array(here)).otherwise(F.array(here, there))
+        seen = seen.join(reach[power], ["tree", "id"], "left").select("tree", "leaf", F.explode(both).alias("at")).select("tree", "leaf", "at.*")
+    placed = seen.join(steps.select("tree", "id", "score"), ["tree", "id"])
+    upward = F.array_sort(F.collect_list(F.struct((-F.col("distance")).alias("place"), "id", "score")))
+    found = placed.groupBy("tree", "leaf").agg(upward.alias("path"))
+    total = F.aggregate("path.score", F.lit(0.0), lambda so_far, score: so_far + score)
+    rank = F.row_number().over(Window.partitionBy("tree").orderBy(F.desc("score"), "leaf"))
+    paths = found.select("tree", "leaf", total.alias("score"), F.col("path.id").alias("ids")).select("tree", "leaf", "score", rank.alias("path_rank"), "ids")
     return paths if best is None else paths.filter(F.col("path_rank") <= best)
 
 
