@@ -161,6 +161,27 @@ def test_languages_are_told_apart_and_segmentations_summed(spark):
     assert [r[0]["lang"] for r in tried.select(language.identify(F.col("text"), model)).collect()] == ["en", "de", "und", "und"]
 
 
+def test_segmentations_of_long_words_are_summed_whole():
+    vocabulary = language.Vocabulary(PIECES)
+    rng = np.random.default_rng(2)
+    # Rare pieces: without scaling, sums over such words leave the range of a double.
+    weights = rng.random((vocabulary.size, 2)) * [1e-9, 1e-4]
+    index = {p: i for p, i in vocabulary.automaton.items()}
+    longest = max(map(len, index))
+    words = ["".join(rng.choice([*"the quickжор日x"], n)) for n in (300, 1, 31, 32, 33, 64, 1000)]
+
+    def log_total(text, k):
+        logs = [0.0]
+        for end in range(1, len(text) + 1):
+            ways = [logs[b] + np.log(weights[index[text[b:end]], k]) for b in range(max(0, end - longest), end) if text[b:end] in index]
+            logs.append(np.logaddexp.reduce(ways + [logs[end - 1] + np.log(weights[-1, k])] * (text[end - 1] not in index)))
+        return logs[-1]
+
+    assert np.allclose(vocabulary.log_totals(words, weights), [[log_total(w, k) for k in range(2)] for w in words])
+    used = vocabulary.expected(words, np.ones((len(words), 2)), weights)
+    assert np.allclose((used * vocabulary.lengths[:, None]).sum(0), sum(map(len, words)))
+
+
 def test_languages_without_spaces_are_told_apart(spark):
     # Characters in random order, made up for this test: the two languages share half of them.
     rng = np.random.default_rng(1)
@@ -217,6 +238,28 @@ def test_reply_trees_give_ranked_paths_that_read_back(spark):
     assert (found[4]["learned"], found[3]["learned"]) == (trap, "")
 
 
+def test_reply_paths_of_random_trees_and_a_long_chain(spark):
+    rng = np.random.default_rng(3)
+    rows = [(t, i, int(rng.integers(0, i)) if i else None, float(rng.integers(0, 4))) for t in range(12) for i in range(int(rng.integers(1, 40)))]
+    # A chain, and a circle of three with a reply to it.
+    rows += [(99, i, i - 1, 1.0) for i in range(1, 701)] + [(100, 1, 3, 1.0), (100, 2, 1, 1.0), (100, 3, 2, 1.0), (100, 4, 3, 1.0)]
+    parents, scores = {r[:2]: r[2] for r in rows}, {r[:2]: r[3] for r in rows}
+    expected = {}
+    for tree, leaf in parents.keys() - {(t, p) for (t, _), p in parents.items()}:
+        path = [leaf]
+        while (tree, parents[tree, path[0]]) in parents and len(path) < 1000:
+            path.insert(0, parents[tree, path[0]])
+        if len(path) < 1000:
+            expected[tree, leaf] = (sum(scores[tree, i] for i in path), path)
+    ranks = {}
+    for tree, leaf in sorted(expected, key=lambda key: (-expected[key][0], key[1])):
+        ranks[tree, leaf] = sum(t == tree for t, _ in ranks) + 1
+    messages = spark.createDataFrame(rows, "tree long, id long, parent long, score double")
+    found = {(r["tree"], r["leaf"]): (r["score"], r["ids"], r["path_rank"]) for r in chat.reply_paths(messages).collect()}
+    assert found == {key: (*expected[key], ranks[key]) for key in expected}
+    assert chat.reply_paths(messages.limit(0)).count() == 0
+
+
 def test_page_text_keeps_layout_and_drops_what_is_hidden():
     html = "<title>t</title><p>One <b>two</b><p>three<ul><li>a<li>b</ul><table><tr><th>Name<th>N<tr><td>long<td>1</table><div hidden>no</div>&amp;"
     assert page_text.render(html) == "One two\n\nthree\n\n- a\n- b\n\nName  N\nlong  1\n\n&"
@@ -244,6 +287,18 @@ def test_page_text_has_formulas_forms_and_drawn_text(html, text):
     assert page_text.render(html) == text
 
 
+@pytest.mark.parametrize(
+    "html, text",
+    [
+        ("<div><table><tr><td>long</div><td>c</span></table></div>d", "long  c\n\nd"),
+        ("<table><tr><td>a<table><tr><td>b</td></tr></table>c</td><td>d</table>", "a  d\nb\nc"),
+        ("<table><tr><td><p>a</tr><tr><td>b</table>", "a\nb"),
+    ],
+)
+def test_end_tags_stay_within_their_cell(html, text):
+    assert page_text.render(html) == text
+
+
 def test_page_text_aligns_columns_beside_a_long_cell():
     rows = [("a", "b", "c"), ("x" * 60, "d", "e"), ("f", "y" * 41, "g")]
     lines = page_text.render("<table>" + "".join("<tr>" + "".join(f"<td>{c}" for c in r) for r in rows) + "</table>").split("\n")
