@@ -215,6 +215,14 @@ def test_fingerprints_estimate_generalised_jaccard(spark):
     assert {r["id"]: r["fingerprint"] for r in few.collect()} == {i: x[: 8 * 20] for i, x in a.items()}
 
 
+def test_fingerprints_keep_their_values_and_draw_once_for_each_distinct_word(spark):
+    texts = spark.createDataFrame([(1, "a b a"), (2, None), (2, "x"), (None, "a b a")], "id long, text string")
+    found = fingerprints.fingerprints(texts, ["id"], samples=3)
+    assert {r["id"]: r["fingerprint"] for r in found.collect()} == {1: "745d146a745d146a671e9a3a", 2: "270306bd270306bd270306bd", None: "745d146a745d146a671e9a3a"}
+    # A row for each word, or for each word and sample, is what made long texts slow.
+    assert "Generate" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_archives_are_read_whole_whatever_the_split(spark, tmp_path):
     rows = [(str(i), f"http://x/{i} \n", None, (b"\x1f\x8b\x08" * (i % 5) + os.urandom(i * 40))) for i in range(60)] + [("60", None, "3", b"")]
     df = spark.createDataFrame(rows, "record_id string, url string, refers_to string, payload binary").repartition(3)
