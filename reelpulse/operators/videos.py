@@ -114,21 +114,22 @@ def artist_daily(silver: DataFrame, pairings: DataFrame) -> DataFrame:
     """Per day and artist: views with each video counted once, videos and pairings.
 
     The artist map holds one row per artist and pairing, so a silver row
-    fans out to at most two artists; video winners and distinct pairings
-    come from one grouping-sets pass.
+    fans out to at most two artists. Those rows are shuffled once, by day and
+    artist; video winners and distinct pairings are then found in place.
     """
-    from reelpulse.operators.analysis import two_level_totals
-
     links = artist_pairings(pairings)
     rows = silver.where(F.col("snapshot_date").isNotNull() & F.col("video_id").isNotNull()).select(
         "snapshot_date", "pairing_id", "video_id", "view_count", "ingested_at_ict"
     )
-    by_artist = rows.join(links, "pairing_id", "inner")
-    totals = two_level_totals(
-        by_artist, ["snapshot_date", "artist"], "video_id", F.struct("ingested_at_ict", "view_count"), ["view_count"]
+    by_artist = rows.join(links, "pairing_id", "inner").repartition("snapshot_date", "artist")
+    latest = Window.partitionBy("snapshot_date", "artist", "video_id").orderBy(
+        F.col("ingested_at_ict").desc_nulls_last(), F.col("view_count").desc_nulls_last()
     )
-    return totals.select(
-        "snapshot_date", "artist", F.col("total_view_count").alias("total_views"), "n_videos", "n_pairings"
+    counted = F.col("_rank") == 1
+    return by_artist.withColumn("_rank", F.row_number().over(latest)).groupBy("snapshot_date", "artist").agg(
+        F.sum(F.when(counted, F.col("view_count"))).alias("total_views"),
+        F.count_if(counted).alias("n_videos"),
+        F.count_distinct("pairing_id").alias("n_pairings"),
     )
 
 

@@ -80,3 +80,8 @@ def test_series_quality_reads_the_points_once(spark, odd):
     points = read_parquet(spark, table_path(odd, "interest_points"), schemas.INTEREST_POINTS)
     plan = _plan(interest.series_quality(points))
     assert plan.count("FileScan parquet") == 1 and "Join" not in plan
+
+
+def test_artists_rows_are_shuffled_once(spark, sf001):
+    plan = _plan(reports.artist_daily_engagement(spark, sf001))
+    assert "Expand" not in plan and plan.count("hashpartitioning(snapshot_date") == 2
