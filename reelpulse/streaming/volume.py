@@ -23,19 +23,35 @@ PARTIAL = schemas._struct(
 )
 
 
+#: Rows that one task counts, about: more data takes more tasks, not more memory in each.
+TASK_ROWS = 250_000
+
+
+def _dealt(rows: DataFrame, n_rows: int, *keys: str) -> DataFrame:
+    """Rows of equal ``keys`` together, in as many partitions as ``n_rows`` need."""
+    return rows.repartition(n_rows // TASK_ROWS + 1, *keys)
+
+
 def hourly_partials(bronze: DataFrame) -> DataFrame:
     """Rows per (hour, pairing, video): the mergeable partial of the hourly report."""
-    rows = bronze.where(F.col("ingested_at").isNotNull())
-    return rows.groupBy(F.window("ingested_at", "1 hour").start.alias("window_start"), "pairing_id", "video_id").agg(
-        F.count(F.lit(1)).alias("n_rows")
-    )
+    keys = ["window_start", "pairing_id", "video_id"]
+    hour = F.window("ingested_at", "1 hour").start.alias("window_start")
+    rows = bronze.where(F.col("ingested_at").isNotNull()).select(hour, "pairing_id", "video_id")
+    return _dealt(rows, bronze.count(), *keys).groupBy(*keys).agg(F.count(F.lit(1)).alias("n_rows"))
 
 
 def hourly_volume(partials: DataFrame) -> DataFrame:
-    return partials.groupBy("window_start").agg(
+    """Rows, pairings and videos per hour; each hour's ids are counted by many tasks."""
+    ids = F.array(
+        F.struct(F.lit(False).alias("is_video"), F.col("pairing_id").alias("id"), "n_rows"),
+        F.struct(F.lit(True).alias("is_video"), F.col("video_id").alias("id"), F.lit(0).cast("bigint").alias("n_rows")),
+    )
+    keys = ["window_start", "is_video", "id"]
+    distinct = _dealt(partials.select("window_start", F.inline(ids)), 2 * partials.count(), *keys).groupBy(*keys).agg(F.sum("n_rows").alias("n_rows"))
+    return distinct.groupBy("window_start").agg(
         F.sum("n_rows").alias("n_rows"),
-        F.count_distinct("pairing_id").alias("n_pairings"),
-        F.count_distinct("video_id").alias("n_videos"),
+        F.count_if(~F.col("is_video") & F.col("id").isNotNull()).alias("n_pairings"),
+        F.count_if(F.col("is_video") & F.col("id").isNotNull()).alias("n_videos"),
     )
 
 

@@ -79,6 +79,17 @@ def test_silver_stream_settles_to_batch_silver(spark, odd):
     _same(silver.stored_silver(spark, root), models.silver_engagement(spark, odd))
 
 
+def test_hourly_volume_takes_more_tasks_for_more_rows(spark, monkeypatch):
+    monkeypatch.setattr(volume, "TASK_ROWS", 10)
+    rows = spark.range(95).selectExpr(
+        "timestamp_seconds(id * 60) AS ingested_at", "IF(id % 5 = 0, NULL, string(id % 3)) AS pairing_id", "IF(id = 1, NULL, string(id % 40)) AS video_id"
+    )
+    partials = volume.hourly_partials(rows)
+    assert partials.rdd.getNumPartitions() == 10
+    found = volume.hourly_volume(partials.union(partials)).orderBy("window_start").collect()
+    assert [tuple(r)[1:] for r in found] == [(120, 3, 40), (70, 3, 35)]
+
+
 def test_hourly_volume_counts_every_row(spark, odd):
     source = tempfile.mkdtemp(prefix="landed-")
     root = tempfile.mkdtemp(prefix="stream-")
