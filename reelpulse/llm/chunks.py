@@ -154,3 +154,35 @@ class ChunkCache:
         lists = pa.LargeListArray.from_arrays(np.cumsum([0, *lengths]), pa.array(np.frombuffer(b"".join(each), dtype)))
         taken = lists.take(coded.indices)
         return taken.flatten().to_numpy(), taken.offsets.to_numpy()[starts]
+
+
+class ChunkTable(ChunkCache):
+    """A ``ChunkCache`` for vocabularies of millions of chunks: it keeps them in Arrow arrays and takes no Python step for each.
+
+    ``compute`` takes keys, chunks without the space before them or any other
+    chunk with an extra space, and returns a large list for each. Once they
+    take ``most_bytes``, only those of the texts at hand are remembered.
+    """
+
+    def forget(self) -> None:
+        self.keys = pa.array([], pa.large_string())
+        self.lists = pa.array([], pa.large_list(pa.from_numpy_dtype(self.kind)))
+
+    def _values(self, keys: pa.Array, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        if ChunkCache.in_use is not self:
+            ChunkCache.release()
+            ChunkCache.in_use = self
+        coded = keys.dictionary_encode()
+        places = pc.index_in(coded.dictionary, value_set=self.keys)
+        new = places.is_null()
+        missing = coded.dictionary.filter(new)
+        lists = pa.concat_arrays([self.lists, self.compute(missing)])
+        places = pc.replace_with_mask(places, new, pa.array(np.arange(len(self.keys), len(lists), dtype=np.int32)))
+        known = pa.concat_arrays([self.keys, missing])
+        self.keys, self.lists = known, lists
+        for only in (places, places.filter(pc.less_equal(pc.binary_length(coded.dictionary), self.longest)), places.slice(0, 0)):
+            if self.keys.nbytes + self.lists.nbytes <= self.most_bytes:
+                break
+            self.keys, self.lists = known.take(only), lists.take(only)
+        taken = lists.take(places.take(coded.indices))
+        return taken.flatten().to_numpy(), taken.offsets.to_numpy()[starts]

@@ -14,10 +14,11 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reelpulse.llm.chunks import ChunkCache, in_slices
+from reelpulse.llm.chunks import ChunkTable, in_slices
 
 PARQUET = {
     "parquet.writer.version": "v2",
@@ -26,14 +27,63 @@ PARQUET = {
 }
 
 
-@lru_cache(maxsize=1)
-def _cache(tokenizer_file: str, special_as_text: bool) -> ChunkCache:
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    from tokenizers import Tokenizer
+#: Bytes of text encoded at once, and of words remembered: looking words up costs less in large parts.
+SLICE_BYTES, REMEMBERED_BYTES = 8 << 20, 96 << 20
+
+
+class WordEncoder:
+    """Ids of single words at the price of running text.
+
+    Words are encoded as one text. As a byte-level token stands for a known
+    number of bytes, the words' ends show which ids belong to which.
+    """
+
+    def __init__(self, tokenizer_file: str, special_as_text: bool):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        from tokenizers import Tokenizer
+
+        self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        self.tokenizer.encode_special_tokens = special_as_text
+        added = self.tokenizer.get_added_tokens_decoder()
+        vocabulary = self.tokenizer.get_vocab()
+        self.widths = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        for token, i in vocabulary.items():
+            self.widths[i] = len(token.encode()) if i in added else len(token)
+
+    def __call__(self, keys: pa.Array) -> pa.Array:
+        """A list of ids for each key of a ``ChunkTable``."""
+        alone = pc.starts_with(keys, " ").to_numpy(zero_copy_only=False)
+        words = keys.filter(pa.array(~alone))
+        ids, ends = self._together(words)
+        if ends is None:
+            alone[:] = True
+            ids, ends = np.empty(0, np.int32), np.empty(0, np.int64)
+        each = self._encode([k[1:] if k[:1] == " " else f" {k}" for k in keys.filter(pa.array(alone)).to_pylist()])
+        both = pa.LargeListArray.from_arrays(
+            np.cumsum([0, *np.diff(ends, prepend=0), *map(len, each)], dtype=np.int64), pa.array(np.concatenate([ids, *each]).astype(np.int32, copy=False))
+        )
+        order = np.empty(len(keys), np.int64)
+        order[np.concatenate([np.flatnonzero(~alone), np.flatnonzero(alone)])] = np.arange(len(keys))
+        return both.take(pa.array(order))
+
+    def _encode(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, np.int32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _together(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray | None]:
+        """Ids of all words with a space before each, and where each word's end; no ends if a token spans two words."""
+        if not len(words):
+            return np.empty(0, np.int32), np.empty(0, np.int64)
+        ids = self._encode([" " + " ".join(words.to_pylist())])[0]
+        ends = np.cumsum(self.widths[ids])
+        stops = np.cumsum(pc.binary_length(words).to_numpy() + 1)
+        last = np.searchsorted(ends, stops)
+        whole = len(ends) and ends[-1] == stops[-1] and (ends[last] == stops).all()
+        return ids, last + 1 if whole else None
 
-    tokenizer = Tokenizer.from_file(tokenizer_file)
-    tokenizer.encode_special_tokens = special_as_text
-    return ChunkCache(lambda chunks: [e.ids for e in tokenizer.encode_batch_fast(chunks, add_special_tokens=False)], "i")
+
+@lru_cache(maxsize=1)
+def _cache(tokenizer_file: str, special_as_text: bool) -> ChunkTable:
+    return ChunkTable(WordEncoder(tokenizer_file, special_as_text), "i", most_bytes=REMEMBERED_BYTES)
 
 
 def token_lists(texts: pa.Array, tokenizer_file: str, end_id: int, special_as_text: bool = False) -> pa.ListArray:
@@ -64,7 +114,7 @@ def write_tokens(
     the tokenizers library, or ordinary text with ``special_as_text``. Null ids
     come first; an empty table gives files without rows.
     """
-    encode = F.arrow_udf(lambda texts: in_slices(lambda part: token_lists(part, tokenizer_file, end_id, special_as_text), texts), "array<int>")
+    encode = F.arrow_udf(lambda texts: in_slices(lambda part: token_lists(part, tokenizer_file, end_id, special_as_text), texts, SLICE_BYTES), "array<int>")
     options = PARQUET | {"parquet.block.size": str(row_group_bytes), "parquet.page.size": str(page_bytes)}
     (
         df.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))

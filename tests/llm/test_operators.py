@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from reelpulse.llm import chat, fingerprints, language, mixing, page_text, sentencepieces, token_files, warc
-from reelpulse.llm.chunks import ChunkCache
+from reelpulse.llm.chunks import ChunkCache, ChunkTable
 from reelpulse.llm.exact_copies import exact_copies
 from reelpulse.llm.near_copies import near_copies
 from reelpulse.llm.selection import keep_rows
@@ -137,6 +137,23 @@ def test_remembered_chunks_take_bounded_room():
     assert not cache.recent and not cache.older and len(computed) > 10_000
 
 
+def test_new_words_are_encoded_together_and_remembered_in_bounded_room(monkeypatch):
+    from tokenizers import Tokenizer
+
+    encoder, tokenizer, encoded = token_files.WordEncoder(BYTES, False), Tokenizer.from_file(BYTES), []
+    encode = encoder._encode
+    monkeypatch.setattr(encoder, "_encode", lambda texts: encoded.extend(texts) or encode(texts))
+    table = ChunkTable(encoder, "i", most_bytes=60_000)
+    # Words made up to be distinct, with a special token's string and unusual white space in between.
+    for start in range(0, 5000, 1000):
+        texts = [f"w{i} é{i}'s {'x' * (i % 90)}{i}<|endoftext|>a again" for i in range(start, start + 1000)] + ["", " a  b\n c ", None]
+        values, ends = table(pa.array(texts))
+        expected = [tokenizer.encode(t or "", add_special_tokens=False).ids for t in texts]
+        assert [values[i:j].tolist() for i, j in zip(ends, ends[1:])] == expected
+        assert table.keys.nbytes + table.lists.nbytes <= 60_000
+    assert len(encoded) < 5100
+
+
 def test_languages_are_told_apart_and_segmentations_summed(spark):
     vocabulary = language.Vocabulary(PIECES)
     weights = np.random.default_rng(0).random((vocabulary.size, 2)) / 50
