@@ -28,13 +28,15 @@ PARQUET = {
 
 
 #: Bytes of text encoded at once, and of words remembered: looking words up costs less in large parts.
-SLICE_BYTES, REMEMBERED_BYTES = 8 << 20, 96 << 20
+SLICE_BYTES, REMEMBERED_BYTES = 8 << 20, 64 << 20
+#: Words encoded as one text, and texts encoded at once: the tokenizer needs about a hundred times a text's room.
+WORDS_TOGETHER, TEXTS_TOGETHER = 1000, 64
 
 
 class WordEncoder:
     """Ids of single words at the price of running text.
 
-    Words are encoded as one text. As a byte-level token stands for a known
+    Many words are encoded as one text. As a byte-level token stands for a known
     number of bytes, the words' ends show which ids belong to which.
     """
 
@@ -67,13 +69,16 @@ class WordEncoder:
         return both.take(pa.array(order))
 
     def _encode(self, texts: list[str]) -> list[np.ndarray]:
-        return [np.array(e.ids, np.int32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        parts = (texts[i : i + TEXTS_TOGETHER] for i in range(0, len(texts), TEXTS_TOGETHER))
+        return [np.array(e.ids, np.int32) for part in parts for e in self.tokenizer.encode_batch_fast(part, add_special_tokens=False)]
 
     def _together(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray | None]:
         """Ids of all words with a space before each, and where each word's end; no ends if a token spans two words."""
         if not len(words):
             return np.empty(0, np.int32), np.empty(0, np.int64)
-        ids = self._encode([" " + " ".join(words.to_pylist())])[0]
+        borders = pa.array([*range(0, len(words), WORDS_TOGETHER), len(words)], pa.int32())
+        joined = pc.binary_join(pa.ListArray.from_arrays(borders, words.cast(pa.string())), " ")
+        ids = np.concatenate(self._encode([f" {text}" for text in joined.to_pylist()]))
         ends = np.cumsum(self.widths[ids])
         stops = np.cumsum(pc.binary_length(words).to_numpy() + 1)
         last = np.searchsorted(ends, stops)

@@ -70,6 +70,17 @@ def test_exact_copies_keep_the_longest_then_the_smallest_id(spark, docs, hot_sha
     assert keep_rows(docs, kept).count() == kept.count() == len(groups)
 
 
+def test_many_new_words_are_encoded_in_short_texts():
+    encoder, lengths = token_files.WordEncoder(BYTES, False), []
+    encode = encoder._encode
+    encoder._encode = lambda texts: lengths.extend(map(len, texts)) or encode(texts)
+    words = [f"word{i}é" for i in range(5000)]
+    found = encoder(pa.array(words, pa.large_string()))
+    # A tokenizer needs about a hundred times a text's room.
+    assert max(lengths) < 20_000
+    assert found.to_pylist() == [encoder.tokenizer.encode(f" {w}").ids for w in words]
+
+
 def test_near_copies_are_the_components_of_all_links(spark):
     base = [f"w{i}" for i in range(200)]
     texts = {0: None, 1: "", 2: "one", 3: "ONE", 4: "one two"}
