@@ -24,6 +24,8 @@ VALUES, HALVES = 3, 10
 COUNTERS = 1 << 16
 #: In how many different orders tables choose the node that all others are compared with.
 ORDERS = 8
+#: 64-bit numbers that hold a set's marks.
+MARKS = 16
 
 
 def _sketches(texts: pa.Array, words: int) -> pa.Array:
@@ -47,6 +49,26 @@ def _sets(texts: pa.Array, words: int) -> pa.Array:
     return pa.ListArray.from_arrays(ends.astype(np.int32), pa.array(sets.view(np.int64)))
 
 
+def _marks(sets: pa.Array) -> pa.Array:
+    """1024 bits for each set: whether it has an odd number of shingles in a class.
+
+    Each bit in which two sets differ stands for a shingle that only one of them has.
+    """
+    shingles, ends = sets.flatten().to_numpy().view(np.uint64), sets.offsets.to_numpy()
+    places = np.repeat(np.arange(len(sets)), np.diff(ends)) * MARKS + (shingles >> np.uint64(60)).astype(np.int64)
+    bits = np.uint64(1) << (shingles >> np.uint64(54) & np.uint64(63))
+    out, starts = np.zeros(len(sets) * MARKS, np.uint64), np.flatnonzero(np.diff(places, prepend=-1))
+    if len(starts):
+        out[places[starts]] = np.bitwise_xor.reduceat(bits, starts)
+    return pa.ListArray.from_arrays(np.arange(0, len(out) + 1, MARKS, dtype=np.int32), pa.array(out.view(np.int64)))
+
+
+def _close(percent: int):
+    """Column that is false only where marks prove that two sets overlap too little."""
+    differing = [F.bit_count(F.col("marks_a")[i].bitwiseXOR(F.col("marks_b")[i])) for i in range(MARKS)]
+    return sum(differing[1:], differing[0]) * (100 + percent) <= (F.col("size_a") + F.col("size_b")) * (100 - percent)
+
+
 def _partial_keys(collection: int):
     """Column of the partial keys of one collection."""
     at = lambda i: [F.col("least")[(collection * HALVES + i) * VALUES + v] for v in range(VALUES)]
@@ -69,7 +91,9 @@ def near_copies(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", w
     Where a table still holds several groups, its nodes are compared with those
     of other groups that share one of their rarest shingles, as any two sets
     with enough overlap do. So no link is lost between candidates, and a passage
-    that many texts share makes no pairs. Two texts at exactly 80 percent share
+    that many texts share makes no pairs. Sets that differ too much are told by
+    their marks before they make a pair, so texts just short of a large group's
+    overlap make none with its members. Two texts at exactly 80 percent share
     no table with probability 0.0015, at 85 percent 0.00015.
     """
     checkpoint_root(df.sparkSession)
@@ -100,6 +124,7 @@ def near_copies(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", w
             .join(involved, F.col("id").eqNullSafe(F.col("first.id")) & (F.xxhash64("text") == F.col("first.text_key")))
             .dropDuplicates(["key"])
             .select("key", "size", "least", sets("text").alias("set"))
+            .select("*", F.arrow_udf(lambda sets: in_slices(_marks, sets), "array<long>")("set").alias("marks"))
             .checkpoint()
         )
         met = meetings.filter("key != centre").groupBy("key", "centre").count()
@@ -110,18 +135,18 @@ def near_copies(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", w
         links = _confirmed(strange.select(F.least("centre", "key").alias("a"), F.greatest("centre", "key").alias("b")).distinct(), full, percent)
         groups = connected_components(_stars(groups).union(links).checkpoint()).checkpoint()
 
-        apart = _mixed(meetings, groups).select("key").distinct().join(full.select("key", "size", "set"), "key").checkpoint()
+        apart = _mixed(meetings, groups).select("key").distinct().join(full.select("key", "size", "set", "marks"), "key").checkpoint()
         rare = _rarest_first(apart, percent)
         postings = apart.select("key", "size", F.posexplode(rare("set")).alias("before", "bucket"))
-        postings = _mixed(postings, groups).checkpoint()
-        side = lambda x: postings.select("bucket", *[F.col(c).alias(f"{c}_{x}") for c in ("key", "group", "main", "size", "before")])
+        postings = _mixed(postings, groups).join(apart.select("key", "marks"), "key").checkpoint()
+        side = lambda x: postings.select("bucket", *[F.col(c).alias(f"{c}_{x}") for c in ("key", "group", "main", "size", "before", "marks")])
         within_reach = F.least(F.col("size_a") - F.col("before_a"), F.col("size_b") - F.col("before_b")) * (100 + percent)
         missed = (
             side("a")
             .filter("group_a != main_a")
             .join(side("b"), "bucket")
             .filter((F.col("group_a") != F.col("group_b")) & ((F.col("group_b") == F.col("main_b")) | (F.col("key_a") < F.col("key_b"))))
-            .filter(within_reach >= (F.col("size_a") + F.col("size_b")) * percent)
+            .filter((within_reach >= (F.col("size_a") + F.col("size_b")) * percent) & _close(percent))
             .select(F.least("key_a", "key_b").alias("a"), F.greatest("key_a", "key_b").alias("b"))
             .distinct()
         )
@@ -139,15 +164,16 @@ def near_copies(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", w
 def _confirmed(pairs: DataFrame, full: DataFrame, percent: int) -> DataFrame:
     """Pairs of nodes that overlap enough.
 
-    Sizes and MinHash values sort out pairs first: of 60 values, less than 27
-    agree at 80 percent overlap with a probability below one in a million.
+    Sizes, marks and MinHash values sort out pairs first: of 60 values, less than
+    27 agree at 80 percent overlap with a probability below one in a million.
     """
-    side = lambda x: full.select(F.col("key").alias(x), F.col("size").alias(f"size_{x}"), F.col("least").alias(f"least_{x}"))
+    side = lambda x: full.select(F.col("key").alias(x), F.col("size").alias(f"size_{x}"), F.col("least").alias(f"least_{x}"), F.col("marks").alias(f"marks_{x}"))
     agree = F.size(F.filter(F.zip_with("least_a", "least_b", lambda x, y: x == y), lambda same: same))
     likely = (
         pairs.join(side("a"), "a")
         .join(side("b"), "b")
-        .filter((F.least("size_a", "size_b") * 100 >= F.greatest("size_a", "size_b") * percent) & (agree >= 2 * HALVES * VALUES * (percent - 35) // 100))
+        .filter((F.least("size_a", "size_b") * 100 >= F.greatest("size_a", "size_b") * percent) & _close(percent))
+        .filter(agree >= 2 * HALVES * VALUES * (percent - 35) // 100)
         .select("a", "b")
     )
     common = F.size(F.array_intersect("set_a", "set_b"))

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from reelpulse.llm import near_copies as near
 from reelpulse.llm import chat, fingerprints, language, mixing, page_text, sentencepieces, token_files, warc
 from reelpulse.llm.chunks import ChunkCache, ChunkTable
 from reelpulse.llm.exact_copies import exact_copies
@@ -103,6 +104,27 @@ def test_near_copies_are_the_components_of_all_links(spark):
     assert {r["id"]: (r["n_shingles"], r["component_id"]) for r in found} == {i: (len(sets[i]), root[i]) for i in texts}
 
 
+def test_texts_just_short_of_a_large_groups_overlap_make_no_pairs_with_its_members(spark, monkeypatch):
+    rng = np.random.default_rng(5)
+    rows = []
+    for i in range(240):
+        # Made-up versions of one text: most differ in few words, some in more.
+        words = [f"w{k}" for k in range(200)]
+        for k in rng.choice(200, 4 if i % 6 else 9, replace=False):
+            words[k] = f"x{i}.{k}"
+        rows.append((i, " ".join(words)))
+    sets = [{tuple(t.split()[k : k + 5]) for k in range(196)} for _, t in rows]
+    linked = [[100 * len(a & b) >= 80 * len(a | b) for b in sets] for a in sets]
+    root = [*range(len(sets))]
+    for _ in range(8):
+        root = [min(root[j] for j in range(len(sets)) if row[j]) for row in linked]
+    pairs, confirmed = [], near._confirmed
+    monkeypatch.setattr(near, "_confirmed", lambda found, *rest: pairs.append(found.count()) or confirmed(found, *rest))
+    found = {r["id"]: r["component_id"] for r in near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == dict(enumerate(root))
+    assert pairs[-1] <= len(rows)
+
+
 def test_mix_comes_near_its_targets(spark):
     rows = [(i, " ".join(["w"] * (i % 40)), None if i % 5 == 4 else f"s{i % 5}") for i in range(2000)]
     df = spark.createDataFrame(rows, "doc_id long, text string, source string")
